@@ -34,7 +34,7 @@ def classify_lines(lines: DataFrame, keep_object: bool = False) -> DataFrame:
     error_type labels dead letters. Text fields keep JSON strings exactly;
     heart_rate accepts a number or a decimal number written as a string.
     """
-    base = [c for c in LINE_COLUMNS if c in lines.columns]
+    base = list(lines.columns)
     stripped = lines.select(*base, strip_ws(F.col("line")).alias("_text"))
     parsed = stripped.select(*base, "_text", J.single_object(F.col("_text")).alias("_obj"))
     o = F.col("_obj")

@@ -289,3 +289,260 @@ def erasure_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def audit_steps(spark: SparkSession, root: str) -> DataFrame:
     """Stored audit logs as one row per step with count and duration."""
     return FD.audit_steps(state(spark, root))
+
+
+# --- monitoring --------------------------------------------------------------------------
+
+from vitalake.operators import monitoring as MON  # noqa: E402
+
+
+def outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return FD.erasure_outcomes(state(spark, root))
+
+
+def erasure_metrics(spark: SparkSession, root: str, environment: str = "test") -> DataFrame:
+    """Daily erasure metrics in long form per environment."""
+    from vitalake.plans.erase import daily_metrics, metric_samples
+
+    return daily_metrics(metric_samples(outcomes(spark, root), environment))
+
+
+def erasure_window_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Erasure invocations, errors and durations per five-minute window."""
+    return MON.window_stats(outcomes(spark, root))
+
+
+def sla_report(spark: SparkSession, root: str) -> DataFrame:
+    """Share of completed erasures within 120 seconds."""
+    return MON.sla_report(outcomes(spark, root))
+
+
+def failure_alarm(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute windows with at least one failed erasure."""
+    return MON.failure_alarm(outcomes(spark, root))
+
+
+def duration_alarm(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute windows whose mean erasure duration is above 120 seconds."""
+    return MON.duration_alarm(outcomes(spark, root))
+
+
+def etl_run_costs(spark: SparkSession, root: str) -> DataFrame:
+    """Throughput and cost of each successful curation run."""
+    return MON.etl_run_costs(TB.etl_runs_table(spark, table(root, "etl_runs")))
+
+
+def erasure_cost_report(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated cost of each completed erasure."""
+    return MON.erasure_costs(outcomes(spark, root))
+
+
+# --- erasure, read-only ---------------------------------------------------------------------
+
+from vitalake.operators import erasure as E  # noqa: E402
+
+
+def affected_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Lake partitions holding rows of any actionable request's patient."""
+    return E.affected_partitions(curated(spark, root), E.requested_hashes(requests(spark, root)))
+
+
+def affected_partitions_per_request(spark: SparkSession, root: str) -> DataFrame:
+    """Per actionable request, the lake partitions holding its patient and the rows there."""
+    return E.partitions_per_request(curated(spark, root), requests(spark, root))
+
+
+def surviving_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the affected lake partitions left after removing every requested patient."""
+    return E.surviving_rows(curated(spark, root), E.requested_hashes(requests(spark, root)))
+
+
+def subject_footprint(spark: SparkSession, root: str) -> DataFrame:
+    """Per actionable request: rows of its patient in raw lines, quarantine, lake and warehouse."""
+    reqs = requests(spark, root)
+    hashes = E.requested_hashes(reqs)
+    raw = validated(spark, root)
+    raw_counts = (
+        E.matching_rows(raw.select(E.HASH, "is_valid"), hashes)
+        .groupBy(E.HASH)
+        .agg(F.count(F.lit(1)).alias("raw_readings"), F.count_if(~F.col("is_valid")).alias("quarantine_rows"))
+    )
+    lake_counts = E.per_hash_counts(curated(spark, root), hashes, "curated_rows")
+    wh_counts = E.per_hash_counts(warehouse(spark, root), hashes, "warehouse_rows")
+    cols = ["raw_readings", "quarantine_rows", "curated_rows", "warehouse_rows"]
+    return (
+        reqs.select("request_id", E.HASH)
+        .join(raw_counts, E.HASH, "left")
+        .join(lake_counts, E.HASH, "left")
+        .join(wh_counts, E.HASH, "left")
+        .select("request_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+    )
+
+
+def suppress_erased_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day: valid readings a rerun of curation leaves out because of an erasure, and the rest."""
+    all_days = lines(spark, root).select("year", "month", "day").distinct()
+    marked = E.mark_suppressed(validated(spark, root).where("is_valid"), requests(spark, root))
+    counts = marked.groupBy("year", "month", "day").agg(
+        F.count_if("suppressed").alias("suppressed_records"), F.count_if(~F.col("suppressed")).alias("kept_records")
+    )
+    return all_days.join(counts, ["year", "month", "day"], "left").select(
+        "year",
+        "month",
+        "day",
+        F.coalesce("suppressed_records", F.lit(0)).cast("bigint").alias("suppressed_records"),
+        F.coalesce("kept_records", F.lit(0)).cast("bigint").alias("kept_records"),
+    )
+
+
+# --- jobs that write ------------------------------------------------------------------------
+
+from vitalake import schemas  # noqa: E402
+from vitalake.plans import curate as CU  # noqa: E402
+from vitalake.plans import erase as ER  # noqa: E402
+from vitalake.plans import swap as SW  # noqa: E402
+from vitalake.session import work_dir  # noqa: E402
+from vitalake.sources import lake as LK  # noqa: E402
+
+
+def _stores(spark: SparkSession, root: str, base: str, with_quarantine: bool = False) -> ER.Stores:
+    """Copy the lake and warehouse tables into ``base`` as partitioned tables."""
+    LK.import_table(curated(spark, root), f"{base}/curated")
+    LK.import_table(warehouse(spark, root), f"{base}/warehouse")
+    stores = ER.Stores(
+        curated=f"{base}/curated",
+        warehouse=f"{base}/warehouse",
+        ledger=f"{base}/ledger",
+        results=f"{base}/results",
+        metrics=f"{base}/metrics",
+    )
+    if with_quarantine:
+        sinks = CU.Sinks.under(f"{base}/curation")
+        CU.curate_days(spark, table(root, "vital_lines"), sinks, TABLE_SALT, instant_literal(RUN_CLOCK))
+        stores.quarantine = sinks.quarantine
+    return stores
+
+
+def dead_letter_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines that are not exactly one JSON object, stored by error type and arrival day."""
+    base = work_dir(spark, "dead_letters")
+    dead = R.dead_letters(lines(spark, root))
+    dead.write.mode("overwrite").partitionBy("error_type", "year", "month", "day").parquet(base)
+    return TB.read_parquet(spark, base, schemas.DEAD_LETTER).select(
+        "delivery_file", "line_no", "year", "month", "day", "line", "error_type"
+    )
+
+
+def curate_days(spark: SparkSession, root: str, days=None) -> DataFrame:
+    """Daily curation of every landed day into lake, quarantine, warehouse and dead-letter sinks."""
+    base = work_dir(spark, "curate_days")
+    LK.import_table(warehouse(spark, root), f"{base}/warehouse")
+    return CU.curate_days(spark, table(root, "vital_lines"), CU.Sinks.under(base), TABLE_SALT, instant_literal(RUN_CLOCK), days)
+
+
+def load_warehouse_days(spark: SparkSession, root: str, days=None) -> DataFrame:
+    """The warehouse table after replacing the landed days with conformed curated rows."""
+    base = work_dir(spark, "load_warehouse")
+    sinks = CU.Sinks.under(base)
+    LK.import_table(warehouse(spark, root), sinks.warehouse)
+    CU.curate_days(spark, table(root, "vital_lines"), sinks, TABLE_SALT, instant_literal(RUN_CLOCK), days)
+    return TB.warehouse_table(spark, sinks.warehouse)
+
+
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day: raw lines against warehouse rows before and after a load."""
+    before = RP.rows_per_partition(warehouse(spark, root)).withColumnRenamed("rows", "rows_before")
+    after_rows = RP.rows_per_partition(load_warehouse_days(spark, root)).withColumnRenamed("rows", "rows_after")
+    after = spark.createDataFrame(after_rows.collect(), "year string, month string, day string, rows_after bigint")
+    raw = (
+        lines(spark, root)
+        .groupBy("year", "month", "day")
+        .agg(F.count_if(__import__("vitalake.functions.text", fromlist=["x"]).has_visible_char(F.col("line"))).alias("raw_lines"))
+    )
+    keys = ["year", "month", "day"]
+    joined = raw.join(before, keys, "full").join(after, keys, "full")
+    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    return joined.select(*keys, z("raw_lines").alias("raw_lines"), z("rows_before").alias("rows_before"),
+                         z("rows_after").alias("rows_after"), (z("rows_after") - z("rows_before")).alias("rows_added"))
+
+
+def rewrite_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite each affected lake partition without the requested patients; rows and files before and after."""
+    base = work_dir(spark, "rewrite_partitions")
+    lake_root = LK.import_table(curated(spark, root), f"{base}/curated")
+    parts = SW.rewrite_without(spark, lake_root, schemas.CURATED, E.requested_hashes(requests(spark, root)))
+    return SW.report_frame(spark, parts)
+
+
+def erase_warehouse_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Delete the requested patients from the warehouse table; rows deleted per request."""
+    base = work_dir(spark, "erase_warehouse")
+    wh_root = LK.import_table(warehouse(spark, root), f"{base}/warehouse")
+    return ER.erase_from_table(spark, wh_root, schemas.WAREHOUSE, requests(spark, root)).select(
+        "request_id", "rows_deleted"
+    )
+
+
+def erase_quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Erase the requested patients from the quarantine store too."""
+    base = work_dir(spark, "erase_quarantine")
+    sinks = CU.Sinks.under(base)
+    CU.curate_days(spark, table(root, "vital_lines"), sinks, TABLE_SALT, instant_literal(RUN_CLOCK))
+    return ER.erase_from_table(
+        spark, sinks.quarantine, schemas.QUARANTINE, requests(spark, root), "rows_deleted", "partitions_affected"
+    ).select("request_id", "rows_deleted", "partitions_affected")
+
+
+def erase_raw_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Erase the requested patients from the raw landed lines, hashing raw ids on the fly."""
+    base = work_dir(spark, "erase_raw")
+    raw_root = LK.import_table(lines(spark, root), f"{base}/raw")
+    return ER.erase_raw_lines(spark, raw_root, requests(spark, root), TABLE_SALT).select(
+        "year", "month", "day", "lines_before", "lines_removed", "lines_after"
+    )
+
+
+def run_erasure_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Carry out all actionable requests against lake and warehouse; one result per request."""
+    stores = _stores(spark, root, work_dir(spark, "erasure_batch"))
+    return ER.run_erasure(spark, requests(spark, root), stores)
+
+
+def erasure_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    """Each erasure's ordered audit steps with their counts, as stored on the request."""
+    stores = _stores(spark, root, work_dir(spark, "erasure_audit"))
+    ER.run_erasure(spark, requests(spark, root), stores)
+    ledger = ER.ledger_state(spark, stores.ledger)
+    audit = FD.parsed_audit(F.col("audit_log"))
+    steps = F.transform(
+        audit["steps"],
+        lambda s: F.struct(
+            s["step"].alias("step"),
+            F.coalesce(s["partitions_found"], s["partitions_rewritten"], s["rows_deleted"]).alias("count"),
+        ),
+    )
+    return ledger.select("request_id", steps.alias("steps"), F.col("audit_log").alias("audit_json"))
+
+
+def verify_erasure(spark: SparkSession, root: str) -> DataFrame:
+    """After erasing lake, warehouse and quarantine: rows left per request and store (all 0)."""
+    stores = _stores(spark, root, work_dir(spark, "verify_erasure"), with_quarantine=True)
+    reqs = requests(spark, root)
+    ER.run_erasure(spark, reqs, stores)
+    targets = {
+        "curated": TB.curated_table(spark, stores.curated),
+        "warehouse": TB.warehouse_table(spark, stores.warehouse),
+        "quarantine": TB.quarantine_table(spark, stores.quarantine),
+    }
+    return E.remaining_per_target(targets, reqs)
+
+
+def submit_requests(spark: SparkSession, root: str) -> DataFrame:
+    """New erasure submissions turned into pseudonymous ledger requests, appended to the ledger."""
+    base = work_dir(spark, "submit_requests")
+    subs = TB.submissions_table(spark, table(root, "erasure_submissions"))
+    reqs = FD.submissions_to_requests(subs, require_salt(TABLE_SALT))
+    ER.append_ledger(spark, f"{base}/ledger", reqs, FD.APPROVED, "submissions")
+    return TB.read_parquet(spark, f"{base}/ledger/status=APPROVED/batch=submissions").select(
+        "request_id", "patient_id_hash", "status", "requested_at", "updated_at", "requester"
+    )

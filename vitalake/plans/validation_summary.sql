@@ -1,0 +1,28 @@
+-- Total, valid and quarantined readings over all landed lines (DuckDB).
+WITH stripped AS (
+    SELECT regexp_replace(line,
+        '^[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$',
+        '', 'g') AS t
+    FROM vital_lines
+),
+readings AS (
+    SELECT t::JSON AS j FROM stripped
+    WHERE CASE WHEN json_valid(t) THEN json_type(t::JSON) = 'OBJECT' ELSE false END
+),
+typed AS (
+    SELECT
+        CASE
+            WHEN json_type(j, '$.data.heart_rate') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+                THEN CAST(json_extract(j, '$.data.heart_rate') AS DOUBLE)
+            WHEN json_type(j, '$.data.heart_rate') = 'VARCHAR'
+                 AND regexp_full_match(trim(json_extract_string(j, '$.data.heart_rate')), '[+-]?(\d+(\.\d*)?|\.\d+)')
+                THEN CAST(trim(json_extract_string(j, '$.data.heart_rate')) AS DOUBLE)
+        END AS heart_rate
+    FROM readings
+)
+SELECT
+    count(*) AS total_records,
+    count(*) FILTER (WHERE heart_rate BETWEEN 0 AND 300) AS valid_records,
+    count(*) FILTER (WHERE heart_rate IS NULL OR heart_rate < 0 OR heart_rate > 300) AS quarantined_records,
+    round(100.0 * count(*) FILTER (WHERE heart_rate BETWEEN 0 AND 300) / nullif(count(*), 0), 2) AS valid_percentage
+FROM typed

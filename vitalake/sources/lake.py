@@ -95,6 +95,7 @@ def replace_days(
     days: Iterable,
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
+    present: set | None = None,
 ) -> None:
     """Replace the given arrival days of a partitioned table with ``df``'s rows.
 
@@ -106,7 +107,9 @@ def replace_days(
     partition_by = partition_by or ["year", "month", "day"]
     wanted = {day_tuple(d) for d in days}
     # Partition keys written by this run: bounded by the days times the extra keys.
-    written = {tuple(r) for r in df.select(*partition_by).distinct().collect()}
+    if present is None:
+        present = {tuple(r) for r in df.select(*partition_by).distinct().collect()}
+    written = present
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
