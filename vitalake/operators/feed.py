@@ -82,9 +82,14 @@ def _attr(image: str, name: str) -> Column:
     return F.col(image).getItem(name).getField("S")
 
 
-def decode_events(feed: DataFrame) -> DataFrame:
-    """One typed row per change event (deduplicated by seq), with all image attributes."""
-    records = first_deliveries(feed).select(
+def decode_events(feed: DataFrame, first_only: bool = True) -> DataFrame:
+    """One typed row per change event, with all image attributes.
+
+    Repeated deliveries of a seq are reduced to the first: by earliest
+    received_at in batch, by arrival order (streaming deduplication) on a stream.
+    """
+    deduped = first_deliveries(feed) if first_only else feed.dropDuplicates(["seq"])
+    records = deduped.select(
         "seq", "received_at", F.explode(F.from_json("payload", PAYLOAD)["Records"]).alias("r")
     )
     flat = records.select(

@@ -59,11 +59,22 @@ def classify(lines: DataFrame, salt: str) -> DataFrame:
     return R.with_validation(R.pseudonymize(R.classify_lines(lines), salt))
 
 
-def curate_frame(
-    classified: DataFrame, sinks: Sinks, days: list, clock: Column, requests: DataFrame | None = None
-) -> DataFrame:
-    """Write all sinks for ``days`` from an already classified frame; return counts per day."""
-    spark = classified.sparkSession
+@dataclass
+class SinkFrames:
+    curated: DataFrame
+    quarantine: DataFrame
+    accepted: DataFrame
+    rejected: DataFrame
+    dead: DataFrame
+    judged: DataFrame
+
+
+def sink_frames(classified: DataFrame, clock: Column, requests: DataFrame | None = None) -> SinkFrames:
+    """The rows each sink receives from a classified frame.
+
+    Curation is row by row, so the same frames serve a whole-day batch run and
+    a streaming micro-batch alike.
+    """
     is_reading = F.col("kind") == R.READING
     valid = classified.where(is_reading & F.col("is_valid"))
     if requests is not None:
@@ -74,29 +85,43 @@ def curate_frame(
     accepted = judged.where(F.col("reject_reason").isNull()).select(*W.to_warehouse_columns(clock))
     rejected = judged.where(F.col("reject_reason").isNotNull())
     dead = classified.where(F.col("kind") == R.DEAD_LETTER).select(*schemas.DEAD_LETTER_COLUMNS)
+    return SinkFrames(curated, quarantine, accepted, rejected, dead, judged)
 
-    # One aggregate tells which days each sink holds, so the writers need no extra pass.
-    per_day = judged.groupBy("year", "month", "day").agg(
-        F.count(F.lit(1)).alias("curated"), F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
-    ).collect()
-    q_days = {tuple(r) for r in quarantine.select("year", "month", "day").distinct().collect()}
-    replace_days(curated, sinks.curated, days, present={(r[0], r[1], r[2]) for r in per_day})
-    replace_days(accepted, sinks.warehouse, days, present={(r[0], r[1], r[2]) for r in per_day if r["accepted"]})
-    replace_days(rejected, sinks.warehouse_rejects, days, present={(r[0], r[1], r[2]) for r in per_day if r["rejected"]})
-    replace_days(quarantine, sinks.quarantine, days, present=q_days)
-    replace_days(dead, sinks.dead_letters, days, partition_by=["error_type", "year", "month", "day"])
 
+def day_report(classified: DataFrame, days: list) -> DataFrame:
+    """Per requested day: readings, valid, quarantined, dead letters (zeros for empty days)."""
     counts = RP.day_counts(classified)
-    wanted = RP.days_frame(spark, days)
-    report = wanted.join(counts, ["year", "month", "day"], "left").select(
+    wanted = RP.days_frame(classified.sparkSession, days)
+    return wanted.join(counts, ["year", "month", "day"], "left").select(
         "year",
         "month",
         "day",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("total_records", "valid_records", "quarantined_records", "dead_letters")],
-    )
-    rows = report.withColumn("valid_percentage", percentage(F.col("valid_records"), F.col("total_records"))).collect()
-    return spark.createDataFrame(rows, report_schema())
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+            for c in ("total_records", "valid_records", "quarantined_records", "dead_letters")
+        ],
+    ).withColumn("valid_percentage", percentage(F.col("valid_records"), F.col("total_records")))
+
+
+def curate_frame(
+    classified: DataFrame, sinks: Sinks, days: list, clock: Column, requests: DataFrame | None = None
+) -> DataFrame:
+    """Write all sinks for ``days`` from an already classified frame; return counts per day."""
+    spark = classified.sparkSession
+    f = sink_frames(classified, clock, requests)
+    # One aggregate tells which days each sink holds, so the writers need no extra pass.
+    per_day = f.judged.groupBy("year", "month", "day").agg(
+        F.count(F.lit(1)).alias("curated"),
+        F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+    ).collect()
+    q_days = {tuple(r) for r in f.quarantine.select("year", "month", "day").distinct().collect()}
+    replace_days(f.curated, sinks.curated, days, present={(r[0], r[1], r[2]) for r in per_day})
+    replace_days(f.accepted, sinks.warehouse, days, present={(r[0], r[1], r[2]) for r in per_day if r["accepted"]})
+    replace_days(f.rejected, sinks.warehouse_rejects, days, present={(r[0], r[1], r[2]) for r in per_day if r["rejected"]})
+    replace_days(f.quarantine, sinks.quarantine, days, present=q_days)
+    replace_days(f.dead, sinks.dead_letters, days, partition_by=["error_type", "year", "month", "day"])
+    return spark.createDataFrame(day_report(classified, days).collect(), report_schema())
 
 
 def report_schema() -> str:

@@ -131,7 +131,13 @@ def run_erasure(
     started_at = _now()
     run_dir = f"{stores.results}/_runs/batch={batch}"
     reqs_path = f"{run_dir}/requests"
-    requests.select("request_id", HASH, "requested_at").write.mode("overwrite").parquet(reqs_path)
+    counts_path = f"{run_dir}/counts"
+    fs = FileSystem(spark)
+    # A replayed batch reuses what it recorded before rewriting: recounting after
+    # a partial rewrite would credit the requests with too few rows.
+    replay = fs.exists(f"{counts_path}/_SUCCESS")
+    if not replay:
+        requests.select("request_id", HASH, "requested_at").write.mode("overwrite").parquet(reqs_path)
     reqs = spark.read.parquet(reqs_path)
     hashes = E.requested_hashes(reqs)
     append_ledger(
@@ -143,31 +149,34 @@ def run_erasure(
     )
 
     # Counts before any rewrite, materialized so the swap cannot change them.
-    fs = FileSystem(spark)
     lake_roots = [r for r in [stores.curated, *stores.extra_lake] if fs.exists(r)]
-    lake = None
-    for r in lake_roots:
-        t = spark.read.schema(schemas.CURATED).parquet(r).select(HASH, "year", "month", "day")
-        lake = t if lake is None else lake.unionByName(t)
-    counts_path = f"{run_dir}/counts"
-    lake_counts = (
-        E.matching_rows(lake, hashes)
-        .groupBy(HASH)
-        .agg(
-            F.count(F.lit(1)).alias("curated_rows_deleted"),
-            F.count_distinct("year", "month", "day").cast("int").alias("partitions_affected"),
-            F.sort_array(F.collect_set(F.struct("year", "month", "day"))).alias("partitions"),
-        )
-        if lake is not None
-        else spark.createDataFrame([], f"{HASH} string, curated_rows_deleted bigint, partitions_affected int, partitions array<struct<year:string,month:string,day:string>>")
-    )
     wh = spark.read.schema(schemas.WAREHOUSE).parquet(stores.warehouse) if fs.exists(stores.warehouse) else None
-    wh_counts = (
-        E.per_hash_counts(wh, hashes, "warehouse_rows_deleted")
-        if wh is not None
-        else spark.createDataFrame([], f"{HASH} string, warehouse_rows_deleted bigint")
-    )
-    lake_counts.join(wh_counts, HASH, "full").write.mode("overwrite").parquet(counts_path)
+    if not replay:
+        lake = None
+        for r in lake_roots:
+            t = spark.read.schema(schemas.CURATED).parquet(r).select(HASH, "year", "month", "day")
+            lake = t if lake is None else lake.unionByName(t)
+        empty_lake = (
+            f"{HASH} string, curated_rows_deleted bigint, partitions_affected int, "
+            "partitions array<struct<year:string,month:string,day:string>>"
+        )
+        lake_counts = (
+            E.matching_rows(lake, hashes)
+            .groupBy(HASH)
+            .agg(
+                F.count(F.lit(1)).alias("curated_rows_deleted"),
+                F.count_distinct("year", "month", "day").cast("int").alias("partitions_affected"),
+                F.sort_array(F.collect_set(F.struct("year", "month", "day"))).alias("partitions"),
+            )
+            if lake is not None
+            else spark.createDataFrame([], empty_lake)
+        )
+        wh_counts = (
+            E.per_hash_counts(wh, hashes, "warehouse_rows_deleted")
+            if wh is not None
+            else spark.createDataFrame([], f"{HASH} string, warehouse_rows_deleted bigint")
+        )
+        lake_counts.join(wh_counts, HASH, "full").write.mode("overwrite").parquet(counts_path)
     counts = spark.read.parquet(counts_path)
     steps_done = {"find_partitions": _iso(_now())}
 
@@ -184,6 +193,8 @@ def run_erasure(
         targets = {f"lake{i}": spark.read.schema(schemas.CURATED).parquet(r) for i, r in enumerate(lake_roots) if fs.exists(r)}
         if wh is not None and fs.exists(stores.warehouse):
             targets["warehouse"] = spark.read.schema(schemas.WAREHOUSE).parquet(stores.warehouse)
+        if stores.quarantine and fs.exists(stores.quarantine):
+            targets["quarantine"] = spark.read.schema(schemas.QUARANTINE).parquet(stores.quarantine)
         if targets:
             left = E.remaining_per_target(targets, reqs).where("remaining_rows > 0").count()
             if left:

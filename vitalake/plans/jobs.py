@@ -546,3 +546,77 @@ def submit_requests(spark: SparkSession, root: str) -> DataFrame:
     return TB.read_parquet(spark, f"{base}/ledger/status=APPROVED/batch=submissions").select(
         "request_id", "patient_id_hash", "status", "requested_at", "updated_at", "requester"
     )
+
+
+# --- upkeep ---------------------------------------------------------------------------------
+
+from pyspark.sql import types as T  # noqa: E402
+
+from vitalake.functions.timeparts import date_parts, utc_date  # noqa: E402
+from vitalake.plans import upkeep as UP  # noqa: E402
+
+FEED_BY_DAY = T.StructType(schemas.FEED.fields + [T.StructField(c, T.StringType()) for c in ("year", "month", "day")])
+
+# Retention in days of each data set swept by expire_partitions.
+RETENTION_DAYS = {"quarantine": 90, "erasure_log": 365, "delivery_log": 30}
+
+
+def expire_partitions(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Retention sweep over quarantine (90 days), the request log (365) and dead letters (30)."""
+    base = work_dir(spark, "expire")
+    sinks = CU.Sinks.under(f"{base}/curation")
+    CU.curate_days(spark, table(root, "vital_lines"), sinks, TABLE_SALT, instant_literal(RUN_CLOCK))
+    log_root = f"{base}/request_log"
+    LK.import_table(feed(spark, root).select("*", *date_parts(utc_date(F.col("received_at")))), log_root)
+    datasets = {
+        "quarantine": (sinks.quarantine, schemas.QUARANTINE, RETENTION_DAYS["quarantine"], []),
+        "erasure_log": (log_root, FEED_BY_DAY, RETENTION_DAYS["erasure_log"], []),
+        "delivery_log": (sinks.dead_letters, schemas.DEAD_LETTER, RETENTION_DAYS["delivery_log"], ["error_type"]),
+    }
+    return UP.expire_partitions(spark, datasets, as_of)
+
+
+def archive_partitions(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 90) -> DataFrame:
+    """Move lake partitions at least 90 days old to a cold root, keeping them readable and erasable."""
+    base = work_dir(spark, "archive")
+    hot = LK.import_table(curated(spark, root), f"{base}/hot")
+    return UP.archive_partitions(spark, hot, f"{base}/cold", as_of, days)
+
+
+def register_curated_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Register the lake as a partitioned catalog table and count rows per partition through it."""
+    base = work_dir(spark, "catalog")
+    lake_root = LK.import_table(curated(spark, root), f"{base}/curated")
+    registered = UP.register_table(spark, UP.unique_table_name("curated_vitals"), lake_root)
+    return RP.rows_per_partition(registered)
+
+
+def cluster_warehouse(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
+    """Store the warehouse bucketed by pseudonym and sorted by time; rows with their bucket."""
+    base = work_dir(spark, "cluster")
+    name = UP.unique_table_name("warehouse_clustered")
+    df = warehouse(spark, root)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    (
+        df.repartition(buckets, "patient_id_hash")
+        .write.option("path", f"{base}/{name}")
+        .bucketBy(buckets, "patient_id_hash")
+        .sortBy("timestamp", "patient_id_hash")
+        .format("parquet")
+        .saveAsTable(name)
+    )
+    stored = spark.table(name)
+    bucket = F.regexp_extract(F.col("_metadata.file_name"), r"_(\d{5})(\.c\d+)?\.", 1).cast("int")
+    return stored.select("record_id", "patient_id_hash", "timestamp", bucket.alias("bucket"))
+
+
+def encrypt_identifiers(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """Quarantined readings' raw ids encrypted with a 32-byte key, and decrypted back."""
+    import os
+
+    key = key or os.urandom(32)
+    q = validated(spark, root).where(~F.col("is_valid")).select("delivery_file", "line_no", "patient_id")
+    enc = UP.encrypt_column(q, "patient_id", key, "patient_id_encrypted")
+    return UP.decrypt_column(enc, "patient_id_encrypted", key, "patient_id_decrypted").select(
+        "delivery_file", "line_no", "patient_id_encrypted", "patient_id_decrypted"
+    )

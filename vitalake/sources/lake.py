@@ -134,3 +134,53 @@ def import_table(df: DataFrame, root: str, partition_by: list[str] | None = None
     # execution still splits a day that is too large for one task.
     df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(root)
     return root
+
+
+def write_batch_files(
+    df: DataFrame,
+    root: str,
+    batch_id: int,
+    partition_by: list[str],
+    fmt: str = "parquet",
+    replace_foreign: bool = False,
+) -> int:
+    """Add one micro-batch's rows to a partitioned folder, safe to replay.
+
+    The batch is written to a staging folder, then each file is moved into its
+    partition under a name made from the batch id. Replaying the same batch
+    first removes files of that batch, so a line is stored exactly once. With
+    ``replace_foreign``, files in a touched partition that no batch wrote (an
+    earlier bulk load) are removed too, so the stream rewrites the days it
+    touches. Returns the number of files moved.
+    """
+    fs = FileSystem(df.sparkSession)
+    tag = f"batch-{batch_id:010d}-"
+    staging = f"{root.rstrip('/')}/_staging/batch={batch_id}"
+    df.write.mode("overwrite").partitionBy(*partition_by).format(fmt).save(staging)
+    depth = "/".join("*" for _ in partition_by)
+    moved = 0
+    touched = {}
+    for path in fs.glob(f"{staging}/{depth}/part-*"):
+        rel = "/".join(path.split("/")[-len(partition_by) - 1 : -1])
+        touched.setdefault(rel, []).append(path)
+    for rel, files in touched.items():
+        target = f"{root.rstrip('/')}/{rel}"
+        for old in fs.glob(f"{target}/*"):
+            name = old.rsplit("/", 1)[1]
+            if name.startswith(tag) or (replace_foreign and not name.startswith("batch-")):
+                fs.delete(old)
+        for i, path in enumerate(sorted(files)):
+            ext = path.rsplit("/", 1)[1].split(".", 1)[1] if "." in path.rsplit("/", 1)[1] else fmt
+            fs.rename(path, f"{target}/{tag}{i:05d}.{ext}")
+            moved += 1
+    fs.delete(staging)
+    return moved
+
+
+def drop_foreign_files(spark: SparkSession, root: str, days: Iterable) -> None:
+    """Remove files of the given day partitions that no streaming batch wrote."""
+    fs = FileSystem(spark)
+    for day in days:
+        for old in fs.glob(f"{partition_dir(root, day)}/*"):
+            if not old.rsplit("/", 1)[1].startswith("batch-"):
+                fs.delete(old)
