@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 # Characters treated as white space around a line or a value: ASCII white
 # space, the information separators U+001C..U+001F and the Unicode spaces.
-_UNICODE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-WHITE_SPACE = "[\\s\\x1c-\\x1f" + "".join(chr(c) for c in _UNICODE_SPACES) + "]"
+_SPACE_CODES = (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+    *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+)
+WHITE_SPACE_CHARS = "".join(chr(c) for c in _SPACE_CODES)
 
 # A plain decimal number written as text: optional sign, digits, optional fraction.
 DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing white space."""
-    return F.regexp_replace(col, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    """Remove leading and trailing white space (a character-set trim, linear in the text)."""
+    return F.trim(col, F.lit(WHITE_SPACE_CHARS))
 
 
 def is_blank(col: Column) -> Column:

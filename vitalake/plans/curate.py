@@ -17,8 +17,8 @@ from vitalake.operators import erasure as E
 from vitalake.operators import readings as R
 from vitalake.operators import reports as RP
 from vitalake.operators import warehouse as W
-from vitalake.sources.lake import replace_days
-from vitalake.sources.tables import day_tuple, landed_lines
+from vitalake.sources.lake import in_parallel, replace_days
+from vitalake.sources.tables import day_tuple, landed_lines, spread
 
 REPORT_COLUMNS = [
     "year",
@@ -116,11 +116,17 @@ def curate_frame(
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
     ).collect()
     q_days = {tuple(r) for r in f.quarantine.select("year", "month", "day").distinct().collect()}
-    replace_days(f.curated, sinks.curated, days, present={(r[0], r[1], r[2]) for r in per_day})
-    replace_days(f.accepted, sinks.warehouse, days, present={(r[0], r[1], r[2]) for r in per_day if r["accepted"]})
-    replace_days(f.rejected, sinks.warehouse_rejects, days, present={(r[0], r[1], r[2]) for r in per_day if r["rejected"]})
-    replace_days(f.quarantine, sinks.quarantine, days, present=q_days)
-    replace_days(f.dead, sinks.dead_letters, days, partition_by=["error_type", "year", "month", "day"])
+    writes = [
+        lambda: replace_days(f.curated, sinks.curated, days, present={(r[0], r[1], r[2]) for r in per_day}),
+        lambda: replace_days(f.accepted, sinks.warehouse, days, present={(r[0], r[1], r[2]) for r in per_day if r["accepted"]}),
+        lambda: replace_days(
+            f.rejected, sinks.warehouse_rejects, days, present={(r[0], r[1], r[2]) for r in per_day if r["rejected"]}
+        ),
+        lambda: replace_days(f.quarantine, sinks.quarantine, days, present=q_days),
+        lambda: replace_days(f.dead, sinks.dead_letters, days, partition_by=["error_type", "year", "month", "day"]),
+    ]
+    # The sinks are independent: their Spark jobs and folder commits run side by side.
+    in_parallel(lambda write: write(), writes)
     return spark.createDataFrame(day_report(classified, days).collect(), report_schema())
 
 
@@ -153,7 +159,7 @@ def curate_days(
     if days is None:
         days = [tuple(r) for r in lines.select("year", "month", "day").distinct().collect()]
     days = sorted({day_tuple(d) for d in days})
-    classified = classify(lines, salt).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify(spread(lines), salt).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return curate_frame(classified, sinks, days, clock, requests)
     finally:

@@ -37,6 +37,11 @@ def lines(spark: SparkSession, root: str, days=None) -> DataFrame:
     return TB.landed_lines(spark, table(root, "vital_lines"), days)
 
 
+def parsed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines spread over all cores, ready for JSON parsing."""
+    return TB.spread(lines(spark, root))
+
+
 def curated(spark: SparkSession, root: str) -> DataFrame:
     return TB.curated_table(spark, table(root, "curated_vitals"))
 
@@ -51,7 +56,7 @@ def feed(spark: SparkSession, root: str) -> DataFrame:
 
 def validated(spark: SparkSession, root: str, salt: str = TABLE_SALT, keep_object: bool = False) -> DataFrame:
     """Readings with pseudonym, validity and quarantine reason."""
-    return R.with_validation(R.pseudonymize(R.readings(lines(spark, root), keep_object), require_salt(salt)))
+    return R.with_validation(R.pseudonymize(R.readings(parsed_lines(spark, root), keep_object), require_salt(salt)))
 
 
 def state(spark: SparkSession, root: str) -> DataFrame:
@@ -71,21 +76,21 @@ def flatten_readings(spark: SparkSession, root: str) -> DataFrame:
     """Each landed line that is exactly one JSON object as a flat row of twelve typed fields."""
     from vitalake.schemas import READING_FIELDS
 
-    return R.readings(lines(spark, root)).select(
+    return R.readings(parsed_lines(spark, root)).select(
         "delivery_file", "line_no", "year", "month", "day", *READING_FIELDS
     )
 
 
 def parse_event_times(spark: SparkSession, root: str) -> DataFrame:
     """Event time of each reading as a UTC instant, and how many seconds later it arrived."""
-    return R.with_event_lag(R.readings(lines(spark, root))).select(
+    return R.with_event_lag(R.readings(parsed_lines(spark, root))).select(
         "delivery_file", "line_no", "timestamp_text", F.col("timestamp").alias("event_time"), "arrival_lag_seconds"
     )
 
 
 def pseudonymize_readings(spark: SparkSession, root: str) -> DataFrame:
     """Each reading's patient id next to its salted SHA-256 pseudonym."""
-    return R.pseudonymize(R.readings(lines(spark, root)), TABLE_SALT).select(
+    return R.pseudonymize(R.readings(parsed_lines(spark, root)), TABLE_SALT).select(
         "delivery_file", "line_no", "patient_id", "patient_id_hash"
     )
 
@@ -147,18 +152,18 @@ def raw_line_counts(spark: SparkSession, root: str, start="2024-01-01", end="202
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Readings filed under a later arrival date than their event date, by days late."""
-    return RP.late_arrival_histogram(R.readings(lines(spark, root)))
+    return RP.late_arrival_histogram(R.readings(parsed_lines(spark, root)))
 
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Record ids landed more than once, telling identical redeliveries from conflicts."""
-    return RP.duplicate_deliveries(R.readings(lines(spark, root)))
+    return RP.duplicate_deliveries(R.readings(parsed_lines(spark, root)))
 
 
 def raw_field_inventory(spark: SparkSession, root: str) -> DataFrame:
     """JSON field paths and value types seen per arrival day."""
     return (
-        R.field_inventory(R.readings(lines(spark, root), keep_object=True))
+        R.field_inventory(R.readings(parsed_lines(spark, root), keep_object=True))
         .groupBy("year", "month", "day", "field", "json_type")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
@@ -426,8 +431,10 @@ def _stores(spark: SparkSession, root: str, base: str, with_quarantine: bool = F
 def dead_letter_lines(spark: SparkSession, root: str) -> DataFrame:
     """Landed lines that are not exactly one JSON object, stored by error type and arrival day."""
     base = work_dir(spark, "dead_letters")
-    dead = R.dead_letters(lines(spark, root))
-    dead.write.mode("overwrite").partitionBy("error_type", "year", "month", "day").parquet(base)
+    dead = R.dead_letters(parsed_lines(spark, root))
+    LK.clustered(dead, ["error_type", "year", "month", "day"]).write.mode("overwrite").partitionBy(
+        "error_type", "year", "month", "day"
+    ).parquet(base)
     return TB.read_parquet(spark, base, schemas.DEAD_LETTER).select(
         "delivery_file", "line_no", "year", "month", "day", "line", "error_type"
     )

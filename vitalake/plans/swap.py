@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.sources.lake import FileSystem
+from vitalake.sources.lake import FileSystem, clustered, in_parallel
 
 PARTS = ["year", "month", "day"]
 
@@ -45,6 +45,10 @@ class SwapFolders:
     def journal(self) -> str:
         return f"{self.base}/journal/{self.run_id}.json"
 
+    @property
+    def history(self) -> str:
+        return f"{self.base}/history/{self.run_id}.json"
+
     @property
     def staging(self) -> str:
         return f"{self.base}/staging/{self.run_id}"
@@ -76,26 +80,33 @@ def recover(spark: SparkSession, root: str) -> list[str]:
 
 
 def _swap(fs: FileSystem, folders: SwapFolders, partitions: list[dict]) -> None:
-    """Idempotent per-partition swap: every step checks what is already done."""
-    for p in partitions:
-        key = tuple(p[c] for c in PARTS)
-        live = _part_path(folders.root, key)
-        staged = _part_path(folders.staging, key)
-        backup = _part_path(folders.backup, key)
-        if p["rows_after"] > 0:
-            if fs.exists(staged):
-                if fs.exists(live) and not fs.exists(backup):
-                    fs.rename(live, backup)
-                fs.rename(staged, live)
-        elif fs.exists(live) and not fs.exists(backup):
-            fs.rename(live, backup)
+    """Idempotent per-partition swap: every step checks what is already done.
+
+    Partitions are independent, so their renames are issued side by side.
+    """
+    in_parallel(lambda p: _swap_one(fs, folders, p), partitions)
+
+
+def _swap_one(fs: FileSystem, folders: SwapFolders, p: dict) -> None:
+    key = tuple(p[c] for c in PARTS)
+    live = _part_path(folders.root, key)
+    staged = _part_path(folders.staging, key)
+    backup = _part_path(folders.backup, key)
+    if p["rows_after"] > 0:
+        if fs.exists(staged):
+            if fs.exists(live) and not fs.exists(backup):
+                fs.rename(live, backup)
+            fs.rename(staged, live)
+    elif fs.exists(live) and not fs.exists(backup):
+        fs.rename(live, backup)
 
 
 def _finish(spark: SparkSession, fs: FileSystem, folders: SwapFolders, journal: dict) -> None:
     fs.delete(folders.backup)
     fs.delete(folders.staging)
     journal["state"] = "done"
-    fs.write_text(folders.journal, json.dumps(journal))
+    fs.write_text(folders.history, json.dumps(journal))
+    fs.delete(folders.journal)
     spark.catalog.refreshByPath(folders.root)
 
 
@@ -161,7 +172,7 @@ def rewrite_without(
     )
     fs.write_text(folders.journal, json.dumps({"run_id": folders.run_id, "state": "staging", "partitions": []}))
     survivors = flagged.where(~F.col("_hit")).select(*schema.fieldNames())
-    survivors.write.mode("overwrite").partitionBy(*PARTS).parquet(folders.staging)
+    clustered(survivors, PARTS).write.mode("overwrite").partitionBy(*PARTS).parquet(folders.staging)
     staged_counts = {}
     if fs.exists(folders.staging):
         staged = spark.read.schema(schema).parquet(folders.staging)
@@ -198,9 +209,9 @@ def rewrite_without(
         raise RuntimeError("stopped during swap")
     _swap(fs, folders, partitions)
     _finish(spark, fs, folders, journal)
-    for p in partitions:
-        live = _part_path(root, (p["year"], p["month"], p["day"]))
-        p["files_after"] = len(fs.list_files(live))
+    after = in_parallel(lambda p: len(fs.list_files(_part_path(root, (p["year"], p["month"], p["day"])))), partitions)
+    for p, n in zip(partitions, after):
+        p["files_after"] = n
         p["partition_removed"] = p["rows_after"] == 0
     return partitions
 

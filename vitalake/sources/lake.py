@@ -7,7 +7,8 @@ partition lists (bounded by the number of days) ever reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,6 +85,30 @@ class FileSystem:
             stream.close()
 
 
+# Folder operations issued at once from the driver. Each is a metadata call to
+# the file system, so running them side by side hides their latency.
+PARALLEL_FILE_OPS = 16
+
+
+def in_parallel(fn: Callable, items: Iterable, workers: int = PARALLEL_FILE_OPS) -> list:
+    """Apply ``fn`` to each item from a small thread pool; results in item order."""
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
+def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    Without it every task writes a file into every day it holds rows for. The
+    REBALANCE hint shuffles by the partition columns, and adaptive execution
+    both merges small days into one task and splits a day too large for one.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def partition_dir(root: str, day: Day, prefix: str = "") -> str:
     y, m, d = day_tuple(day)
     return f"{root}/{prefix}year={y}/month={m}/day={d}"
@@ -111,28 +136,29 @@ def replace_days(
         present = {tuple(r) for r in df.select(*partition_by).distinct().collect()}
     written = present
     (
-        df.write.mode("overwrite")
+        clustered(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .format(fmt)
         .save(root)
     )
     fs = FileSystem(df.sparkSession)
-    extra = partition_by[:-3]
-    for y, m, d in wanted:
-        pattern = "/".join([root] + [f"{c}=*" for c in extra] + [f"year={y}", f"month={m}", f"day={d}"])
-        for path in fs.glob(pattern):
-            key = tuple(part.split("=", 1)[1] for part in path.split("/")[-len(partition_by):])
-            if key not in written:
-                fs.delete(path)
+    # One listing of the table's day folders, then removal of the requested
+    # days this run wrote nothing to.
+    pattern = "/".join([root] + [f"{c}=*" for c in partition_by])
+    stale = []
+    for path in fs.glob(pattern):
+        key = tuple(part.split("=", 1)[1] for part in path.split("/")[-len(partition_by):])
+        if key[-3:] in wanted and key not in written:
+            stale.append(path)
+    in_parallel(fs.delete, stale)
 
 
 def import_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Store a DataFrame as a partitioned Parquet table at ``root`` and return it."""
     partition_by = partition_by or ["year", "month", "day"]
-    # REBALANCE clusters rows by partition for few files per day, while adaptive
-    # execution still splits a day that is too large for one task.
-    df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(root)
+    clustered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(root)
     return root
 
 
@@ -156,14 +182,14 @@ def write_batch_files(
     fs = FileSystem(df.sparkSession)
     tag = f"batch-{batch_id:010d}-"
     staging = f"{root.rstrip('/')}/_staging/batch={batch_id}"
-    df.write.mode("overwrite").partitionBy(*partition_by).format(fmt).save(staging)
+    clustered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).format(fmt).save(staging)
     depth = "/".join("*" for _ in partition_by)
-    moved = 0
     touched = {}
     for path in fs.glob(f"{staging}/{depth}/part-*"):
         rel = "/".join(path.split("/")[-len(partition_by) - 1 : -1])
         touched.setdefault(rel, []).append(path)
-    for rel, files in touched.items():
+    def place(item) -> int:
+        rel, files = item
         target = f"{root.rstrip('/')}/{rel}"
         for old in fs.glob(f"{target}/*"):
             name = old.rsplit("/", 1)[1]
@@ -172,7 +198,9 @@ def write_batch_files(
         for i, path in enumerate(sorted(files)):
             ext = path.rsplit("/", 1)[1].split(".", 1)[1] if "." in path.rsplit("/", 1)[1] else fmt
             fs.rename(path, f"{target}/{tag}{i:05d}.{ext}")
-            moved += 1
+        return len(files)
+
+    moved = sum(in_parallel(place, touched.items()))
     fs.delete(staging)
     return moved
 
@@ -180,7 +208,10 @@ def write_batch_files(
 def drop_foreign_files(spark: SparkSession, root: str, days: Iterable) -> None:
     """Remove files of the given day partitions that no streaming batch wrote."""
     fs = FileSystem(spark)
-    for day in days:
+
+    def clear(day) -> None:
         for old in fs.glob(f"{partition_dir(root, day)}/*"):
             if not old.rsplit("/", 1)[1].startswith("batch-"):
                 fs.delete(old)
+
+    in_parallel(clear, days)

@@ -75,3 +75,14 @@ def submissions_table(spark: SparkSession, path: str) -> DataFrame:
 
 def etl_runs_table(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.ETL_RUN)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy work (JSON parsing) at least one partition per core.
+
+    A large lake yields far more splits than cores, and nothing changes; a
+    small input that Parquet cannot split (few row groups) is spread evenly
+    with a round-robin repartition so every core parses.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
