@@ -9,16 +9,29 @@ folder under the session's checkpoint folder, so the inputs stay untouched.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from vitalake import schemas
 from vitalake.functions.hashing import require_salt
-from vitalake.functions.timeparts import instant_literal
+from vitalake.functions.text import has_visible_char
+from vitalake.functions.timeparts import date_parts, instant_literal, utc_date
+from vitalake.operators import erasure as E
 from vitalake.operators import feed as FD
+from vitalake.operators import monitoring as MON
 from vitalake.operators import quality as Q
 from vitalake.operators import readings as R
 from vitalake.operators import reports as RP
 from vitalake.operators import warehouse as W
+from vitalake.plans import curate as CU
+from vitalake.plans import erase as ER
+from vitalake.plans import swap as SW
+from vitalake.plans import upkeep as UP
+from vitalake.session import work_dir
+from vitalake.sources import lake as LK
 from vitalake.sources import tables as TB
 
 # Salt the standard tables were pseudonymized with.
@@ -70,14 +83,10 @@ def requests(spark: SparkSession, root: str) -> DataFrame:
 # --- readings -------------------------------------------------------------------------
 
 
-
-
 def flatten_readings(spark: SparkSession, root: str) -> DataFrame:
     """Each landed line that is exactly one JSON object as a flat row of twelve typed fields."""
-    from vitalake.schemas import READING_FIELDS
-
     return R.readings(parsed_lines(spark, root)).select(
-        "delivery_file", "line_no", "year", "month", "day", *READING_FIELDS
+        "delivery_file", "line_no", "year", "month", "day", *schemas.READING_FIELDS
     )
 
 
@@ -298,8 +307,6 @@ def audit_steps(spark: SparkSession, root: str) -> DataFrame:
 
 # --- monitoring --------------------------------------------------------------------------
 
-from vitalake.operators import monitoring as MON  # noqa: E402
-
 
 def outcomes(spark: SparkSession, root: str) -> DataFrame:
     return FD.erasure_outcomes(state(spark, root))
@@ -307,9 +314,7 @@ def outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def erasure_metrics(spark: SparkSession, root: str, environment: str = "test") -> DataFrame:
     """Daily erasure metrics in long form per environment."""
-    from vitalake.plans.erase import daily_metrics, metric_samples
-
-    return daily_metrics(metric_samples(outcomes(spark, root), environment))
+    return ER.daily_metrics(ER.metric_samples(outcomes(spark, root), environment))
 
 
 def erasure_window_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -344,8 +349,6 @@ def erasure_cost_report(spark: SparkSession, root: str) -> DataFrame:
 
 # --- erasure, read-only ---------------------------------------------------------------------
 
-from vitalake.operators import erasure as E  # noqa: E402
-
 
 def affected_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Lake partitions holding rows of any actionable request's patient."""
@@ -402,13 +405,6 @@ def suppress_erased_readings(spark: SparkSession, root: str) -> DataFrame:
 
 # --- jobs that write ------------------------------------------------------------------------
 
-from vitalake import schemas  # noqa: E402
-from vitalake.plans import curate as CU  # noqa: E402
-from vitalake.plans import erase as ER  # noqa: E402
-from vitalake.plans import swap as SW  # noqa: E402
-from vitalake.session import work_dir  # noqa: E402
-from vitalake.sources import lake as LK  # noqa: E402
-
 
 def _stores(spark: SparkSession, root: str, base: str, with_quarantine: bool = False) -> ER.Stores:
     """Copy the lake and warehouse tables into ``base`` as partitioned tables."""
@@ -464,7 +460,7 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     raw = (
         lines(spark, root)
         .groupBy("year", "month", "day")
-        .agg(F.count_if(__import__("vitalake.functions.text", fromlist=["x"]).has_visible_char(F.col("line"))).alias("raw_lines"))
+        .agg(F.count_if(has_visible_char(F.col("line"))).alias("raw_lines"))
     )
     keys = ["year", "month", "day"]
     joined = raw.join(before, keys, "full").join(after, keys, "full")
@@ -557,10 +553,6 @@ def submit_requests(spark: SparkSession, root: str) -> DataFrame:
 
 # --- upkeep ---------------------------------------------------------------------------------
 
-from pyspark.sql import types as T  # noqa: E402
-
-from vitalake.functions.timeparts import date_parts, utc_date  # noqa: E402
-from vitalake.plans import upkeep as UP  # noqa: E402
 
 FEED_BY_DAY = T.StructType(schemas.FEED.fields + [T.StructField(c, T.StringType()) for c in ("year", "month", "day")])
 
@@ -619,8 +611,6 @@ def cluster_warehouse(spark: SparkSession, root: str, buckets: int = 16) -> Data
 
 def encrypt_identifiers(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
     """Quarantined readings' raw ids encrypted with a 32-byte key, and decrypted back."""
-    import os
-
     key = key or os.urandom(32)
     q = validated(spark, root).where(~F.col("is_valid")).select("delivery_file", "line_no", "patient_id")
     enc = UP.encrypt_column(q, "patient_id", key, "patient_id_encrypted")
