@@ -14,11 +14,17 @@ SQL = reference_sql()
 # Queries whose SQL states only some columns: the columns compared.
 PARTIAL = {"run_erasure_batch_counts": ("run_erasure_batch", ["request_id", "status", "partitions_affected", "curated_rows_deleted", "warehouse_rows_deleted"])}
 # Jobs that write are slower; they are checked on one folder.
-SLOW = {"run_erasure_batch_counts", "erase_quarantine_rows", "erase_warehouse_rows", "curate_days", "verify_erasure", "erase_raw_lines"}
+SLOW = {
+    "run_erasure_batch_counts", "erase_quarantine_rows", "erase_warehouse_rows", "curate_days", "verify_erasure",
+    "erase_raw_lines", "expire_partitions", "archive_partitions", "register_curated_catalog", "load_warehouse_days",
+    "load_reconciliation", "submit_requests",
+}
+# Stream queries live with their stream drivers; they are compared in the driver-side tests.
+STREAMS = {"stream_request_state", "curate_stream", "stream_validation_counts", "land_reading_stream"}
 
 
 def cases():
-    for name in sorted(SQL):
+    for name in sorted(set(SQL) - STREAMS):
         for folder in ("sf0.001", "odd"):
             if name in SLOW and folder == "odd":
                 continue
