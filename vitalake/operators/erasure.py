@@ -18,6 +18,9 @@ PARTS = ["year", "month", "day"]
 
 # Largest request set (distinct pseudonyms) that is broadcast: about 100 bytes a row.
 BROADCAST_ROW_LIMIT = 1_000_000
+# Largest request set matched with a literal IN list pushed to the Parquet scan,
+# where row-group statistics and bloom filters skip data without the pseudonyms.
+PUSHDOWN_LIST_LIMIT = 2_000
 
 
 def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -25,6 +28,36 @@ def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(small) if small.count() <= limit else small
 
 
+def select_requested(table: DataFrame, hashes: DataFrame, column: str = HASH) -> DataFrame:
+    """Rows of ``table`` whose pseudonym is among ``hashes`` (exact match; null never matches).
+
+    A small request set becomes an IN list that Spark pushes into the Parquet
+    scan, so row groups whose statistics or bloom filter exclude every requested
+    pseudonym are not read. A large one is a semi join against the broadcast
+    (bounded) or shuffled request set.
+    """
+    few = hashes.limit(PUSHDOWN_LIST_LIMIT + 1).collect()
+    if len(few) <= PUSHDOWN_LIST_LIMIT:
+        values = [r[0] for r in few if r[0] is not None]
+        return table.where(F.col(column).isin(values)) if values else table.where(F.lit(False))
+    keys = hashes.select(F.col(hashes.columns[0]).alias(column))
+    return table.join(bounded_broadcast(keys), column, "left_semi")
+
+
+def footprint(table: DataFrame, hashes: DataFrame, parts: list[str] = PARTS) -> DataFrame:
+    """Rows per requested pseudonym and date partition: the one discovery scan of a store.
+
+    Reads only the pseudonym and partition columns. Everything an erasure needs
+    before rewriting (per-request counts, the partitions to rewrite) follows
+    from this small result.
+    """
+    return (
+        select_requested(table.select(HASH, *parts), hashes)
+        .groupBy(HASH, *parts)
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
 def requested_hashes(requests: DataFrame) -> DataFrame:
     """Distinct, non-null requested pseudonyms."""
     return requests.select(HASH).where(F.col(HASH).isNotNull()).distinct()
@@ -54,7 +87,7 @@ def credit(requests: DataFrame, per_hash: DataFrame, count_columns: list[str]) -
 
 def matching_rows(table: DataFrame, hashes: DataFrame) -> DataFrame:
     """Rows whose pseudonym equals a requested one exactly; null pseudonyms never match."""
-    return table.join(bounded_broadcast(hashes), HASH, "left_semi")
+    return select_requested(table, hashes)
 
 
 def affected_partitions(table: DataFrame, hashes: DataFrame, parts: list[str] = PARTS) -> DataFrame:
@@ -93,6 +126,16 @@ def surviving_rows(table: DataFrame, hashes: DataFrame, parts: list[str] = PARTS
     return in_affected.join(bounded_broadcast(hashes), HASH, "left_anti").select(*table.columns)
 
 
+def day_key(parts: list[str] = PARTS):
+    """'YYYY-MM-DD' of the partition columns; a filter on it prunes partitions."""
+    return F.concat_ws("-", *[F.col(c) for c in parts])
+
+
+def in_days(days, parts: list[str] = PARTS):
+    """Partition filter for a list of (year, month, day) tuples."""
+    return day_key(parts).isin(["-".join(d) for d in days])
+
+
 def remaining_per_target(targets: dict[str, DataFrame], requests: DataFrame) -> DataFrame:
     """Per request and target: rows still holding its pseudonym (0 when erased)."""
     hashes = requested_hashes(requests)

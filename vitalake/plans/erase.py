@@ -131,11 +131,11 @@ def run_erasure(
     started_at = _now()
     run_dir = f"{stores.results}/_runs/batch={batch}"
     reqs_path = f"{run_dir}/requests"
-    counts_path = f"{run_dir}/counts"
+    recorded = f"{run_dir}/footprint_recorded"
     fs = FileSystem(spark)
     # A replayed batch reuses what it recorded before rewriting: recounting after
     # a partial rewrite would credit the requests with too few rows.
-    replay = fs.exists(f"{counts_path}/_SUCCESS")
+    replay = fs.exists(f"{recorded}/_SUCCESS")
     if not replay:
         requests.select("request_id", HASH, "requested_at").write.mode("overwrite").parquet(reqs_path)
     reqs = spark.read.parquet(reqs_path)
@@ -148,53 +148,55 @@ def run_erasure(
         batch,
     )
 
-    # Counts before any rewrite, materialized so the swap cannot change them.
-    lake_roots = [r for r in [stores.curated, *stores.extra_lake] if fs.exists(r)]
-    wh = spark.read.schema(schemas.WAREHOUSE).parquet(stores.warehouse) if fs.exists(stores.warehouse) else None
+    # One discovery scan per store, materialized before any rewrite: it gives the
+    # per-request counts and the partitions to rewrite, and a replayed batch reuses it.
+    stores_in_use = {f"lake{i}": (r, schemas.CURATED) for i, r in enumerate([stores.curated, *stores.extra_lake])}
+    stores_in_use["warehouse"] = (stores.warehouse, schemas.WAREHOUSE)
+    if stores.quarantine:
+        stores_in_use["quarantine"] = (stores.quarantine, schemas.QUARANTINE)
+    stores_in_use = {k: v for k, v in stores_in_use.items() if fs.exists(v[0])}
+    footprint_path = f"{run_dir}/footprint"
     if not replay:
-        lake = None
-        for r in lake_roots:
-            t = spark.read.schema(schemas.CURATED).parquet(r).select(HASH, "year", "month", "day")
-            lake = t if lake is None else lake.unionByName(t)
-        empty_lake = (
-            f"{HASH} string, curated_rows_deleted bigint, partitions_affected int, "
-            "partitions array<struct<year:string,month:string,day:string>>"
-        )
-        lake_counts = (
-            E.matching_rows(lake, hashes)
-            .groupBy(HASH)
-            .agg(
-                F.count(F.lit(1)).alias("curated_rows_deleted"),
-                F.count_distinct("year", "month", "day").cast("int").alias("partitions_affected"),
-                F.sort_array(F.collect_set(F.struct("year", "month", "day"))).alias("partitions"),
-            )
-            if lake is not None
-            else spark.createDataFrame([], empty_lake)
-        )
-        wh_counts = (
-            E.per_hash_counts(wh, hashes, "warehouse_rows_deleted")
-            if wh is not None
-            else spark.createDataFrame([], f"{HASH} string, warehouse_rows_deleted bigint")
-        )
-        lake_counts.join(wh_counts, HASH, "full").write.mode("overwrite").parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
+        parts = [
+            E.footprint(spark.read.schema(schema).parquet(root), hashes).withColumn("store", F.lit(name))
+            for name, (root, schema) in stores_in_use.items()
+        ]
+        empty = spark.createDataFrame([], f"{HASH} string, year string, month string, day string, rows bigint, store string")
+        fp_all = empty
+        for p in parts:
+            fp_all = fp_all.unionByName(p)
+        fp_all.write.mode("overwrite").parquet(footprint_path)
+        spark.createDataFrame([(batch,)], "batch string").write.mode("overwrite").parquet(recorded)
+    fp = spark.read.schema(f"{HASH} string, year string, month string, day string, rows bigint, store string").parquet(footprint_path)
+    in_lake = F.col("store").startswith("lake")
+    counts = fp.groupBy(HASH).agg(
+        F.sum(F.when(in_lake, F.col("rows"))).alias("curated_rows_deleted"),
+        F.count_distinct(F.when(in_lake, F.struct("year", "month", "day"))).cast("int").alias("partitions_affected"),
+        F.sort_array(F.collect_set(F.when(in_lake, F.struct("year", "month", "day")))).alias("partitions"),
+        F.sum(F.when(F.col("store") == "warehouse", F.col("rows"))).alias("warehouse_rows_deleted"),
+    )
+    # Affected days per store: bounded by the number of days.
+    affected: dict[str, list] = {}
+    for r in fp.select("store", "year", "month", "day").distinct().collect():
+        affected.setdefault(r["store"], []).append((r["year"], r["month"], r["day"]))
     steps_done = {"find_partitions": _iso(_now())}
 
     error = None
     try:
-        for r in lake_roots:
-            swap.rewrite_without(spark, r, schemas.CURATED, hashes, fail_after=fail_after)
-        if stores.quarantine and fs.exists(stores.quarantine):
-            swap.rewrite_without(spark, stores.quarantine, schemas.QUARANTINE, hashes)
+        for name, (root, schema) in stores_in_use.items():
+            if name != "warehouse":
+                swap.rewrite_without(spark, root, schema, hashes, fail_after=fail_after, affected=affected.get(name, []))
         steps_done["rewrite_partitions"] = _iso(_now())
-        if wh is not None:
-            swap.rewrite_without(spark, stores.warehouse, schemas.WAREHOUSE, hashes)
+        if "warehouse" in stores_in_use:
+            root, schema = stores_in_use["warehouse"]
+            swap.rewrite_without(spark, root, schema, hashes, affected=affected.get("warehouse", []))
         steps_done["warehouse_delete"] = _iso(_now())
-        targets = {f"lake{i}": spark.read.schema(schemas.CURATED).parquet(r) for i, r in enumerate(lake_roots) if fs.exists(r)}
-        if wh is not None and fs.exists(stores.warehouse):
-            targets["warehouse"] = spark.read.schema(schemas.WAREHOUSE).parquet(stores.warehouse)
-        if stores.quarantine and fs.exists(stores.quarantine):
-            targets["quarantine"] = spark.read.schema(schemas.QUARANTINE).parquet(stores.quarantine)
+        # Verification reads only the partitions that held the pseudonyms.
+        targets = {
+            name: spark.read.schema(schema).parquet(root).where(E.in_days(affected[name]))
+            for name, (root, schema) in stores_in_use.items()
+            if affected.get(name)
+        }
         if targets:
             left = E.remaining_per_target(targets, reqs).where("remaining_rows > 0").count()
             if left:

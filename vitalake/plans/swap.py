@@ -27,7 +27,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.sources.lake import FileSystem, clustered, in_parallel
+from vitalake.operators.erasure import bounded_broadcast, in_days, select_requested
+from vitalake.sources.lake import FileSystem, in_parallel, lake_writer
 
 PARTS = ["year", "month", "day"]
 
@@ -62,6 +63,11 @@ def _part_path(base: str, key: tuple) -> str:
     return base.rstrip("/") + "/" + "/".join(f"{c}={v}" for c, v in zip(PARTS, key))
 
 
+def _backup_path(base: str, key: tuple) -> str:
+    """Backups sit side by side in one folder, so moving a partition there needs no new folders."""
+    return base.rstrip("/") + "/" + "-".join(f"{c}={v}" for c, v in zip(PARTS, key))
+
+
 def recover(spark: SparkSession, root: str) -> list[str]:
     """Finish or discard the unfinished rewrites of a table; returns the run ids handled."""
     fs = FileSystem(spark)
@@ -91,7 +97,7 @@ def _swap_one(fs: FileSystem, folders: SwapFolders, p: dict) -> None:
     key = tuple(p[c] for c in PARTS)
     live = _part_path(folders.root, key)
     staged = _part_path(folders.staging, key)
-    backup = _part_path(folders.backup, key)
+    backup = _backup_path(folders.backup, key)
     if p["rows_after"] > 0:
         if fs.exists(staged):
             if fs.exists(live) and not fs.exists(backup):
@@ -118,6 +124,7 @@ def rewrite_without(
     hash_col: str = "patient_id_hash",
     fail_after: str | None = None,
     key_of=None,
+    affected: list[tuple] | None = None,
 ) -> list[dict]:
     """Rewrite the partitions of ``root`` holding any of ``hashes`` without those rows.
 
@@ -125,8 +132,11 @@ def rewrite_without(
     rows_after, rows_removed, partition_removed, files_before, files_after.
     ``key_of`` maps the table to the same rows with a ``hash_col`` column when
     the table does not store the pseudonym (raw lines hash their ids on the
-    fly). ``fail_after`` ('stage', 'journal' or 'swap') stops the run at that
-    point, to test that a rerun completes the work.
+    fly). ``affected`` lists the (year, month, day) partitions already known to
+    hold the pseudonyms, from an earlier scan; without it one discovery scan of
+    the pseudonym and partition columns finds them. ``fail_after`` ('stage',
+    'journal' or 'swap') stops the run at that point, to test that a rerun
+    completes the work.
     """
     recover(spark, root)
     fs = FileSystem(spark)
@@ -135,44 +145,43 @@ def rewrite_without(
     folders = SwapFolders(root, f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}")
     table = spark.read.schema(schema).parquet(root)
     keyed = key_of(table) if key_of else table
-    # Small request sets are broadcast; beyond the bound the join shuffles on the pseudonym.
-    from vitalake.operators.erasure import bounded_broadcast
-
-    keys = bounded_broadcast(hashes.select(F.col(hash_col).alias("_h")).where("_h IS NOT NULL").distinct())
-    # Discovery reads only the pseudonym and the partition values; the list of
-    # affected days is small (bounded by the number of days) and reaches the driver.
-    affected = [
-        tuple(r)
-        for r in keyed.select(hash_col, *PARTS)
-        .join(keys, F.col(hash_col) == F.col("_h"), "left_semi")
-        .select(*PARTS)
-        .distinct()
-        .collect()
-    ]
+    wanted = hashes.select(F.col(hash_col).alias("_h")).where("_h IS NOT NULL").distinct()
+    if affected is None:
+        # Discovery reads only the pseudonym and the partition values; the list of
+        # affected days is small (bounded by the number of days) and reaches the driver.
+        affected = [
+            tuple(r)
+            for r in select_requested(keyed.select(hash_col, *PARTS), wanted, hash_col).select(*PARTS).distinct().collect()
+        ]
+    affected = sorted({tuple(d) for d in affected})
     if not affected:
         return []
-    in_affected = F.lit(False)
-    for y, m, d in affected:
-        in_affected = in_affected | ((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
+    # Small request sets are broadcast; beyond the bound the join shuffles on the pseudonym.
+    keys = bounded_broadcast(wanted)
     # Only the affected partitions are read from here on (partition pruning).
-    scoped = table.where(in_affected).select("*", F.col("_metadata.file_path").alias("_file"))
+    scoped = table.where(in_days(affected)).select("*", F.col("_metadata.file_path").alias("_file"))
     flagged = (
         (key_of(scoped).select(*scoped.columns, hash_col) if key_of else scoped)
         .join(keys, F.col(hash_col) == F.col("_h"), "left")
         .withColumn("_hit", F.col("_h").isNotNull())
     )
-    stats = (
-        flagged.groupBy(*PARTS)
+    stats = [
+        r
+        for r in flagged.groupBy(*PARTS)
         .agg(
             F.count(F.lit(1)).alias("rows_before"),
             F.count_if("_hit").alias("rows_removed"),
             F.count_distinct("_file").alias("files_before"),
         )
         .collect()
-    )
+        if r["rows_removed"] > 0
+    ]
+    if not stats:
+        return []
+    hit_days = [tuple(r[c] for c in PARTS) for r in stats]
     fs.write_text(folders.journal, json.dumps({"run_id": folders.run_id, "state": "staging", "partitions": []}))
-    survivors = flagged.where(~F.col("_hit")).select(*schema.fieldNames())
-    clustered(survivors, PARTS).write.mode("overwrite").partitionBy(*PARTS).parquet(folders.staging)
+    survivors = flagged.where(in_days(hit_days) & ~F.col("_hit")).select(*schema.fieldNames())
+    lake_writer(survivors, PARTS).mode("overwrite").save(folders.staging)
     staged_counts = {}
     if fs.exists(folders.staging):
         staged = spark.read.schema(schema).parquet(folders.staging)

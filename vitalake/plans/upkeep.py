@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vitalake import schemas
 from vitalake.functions.timeparts import partition_date
-from vitalake.sources.lake import FileSystem, clustered, partition_dir
+from vitalake.sources.lake import FileSystem, lake_writer, partition_dir
 
 PARTS = ["year", "month", "day"]
 
@@ -63,7 +63,7 @@ def archive_partitions(spark: SparkSession, hot_root: str, cold_root: str, as_of
     for r in old:
         pred = pred | ((F.col("year") == r["year"]) & (F.col("month") == r["month"]) & (F.col("day") == r["day"]))
     moving = hot.where(pred)
-    clustered(moving, PARTS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTS).parquet(cold_root)
+    lake_writer(moving, PARTS).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(cold_root)
     cold = spark.read.schema(schemas.CURATED).parquet(cold_root).where(pred)
     copied = {tuple(r[:3]): r[3] for r in cold.groupBy(*PARTS).agg(F.count(F.lit(1))).collect()}
     for r in old:

@@ -99,14 +99,32 @@ def in_parallel(fn: Callable, items: Iterable, workers: int = PARALLEL_FILE_OPS)
         return list(pool.map(fn, items))
 
 
+PSEUDONYM = "patient_id_hash"
+
+
 def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Group rows by output partition before a partitioned write.
 
     Without it every task writes a file into every day it holds rows for. The
     REBALANCE hint shuffles by the partition columns, and adaptive execution
     both merges small days into one task and splits a day too large for one.
+    Tables keyed by a pseudonym are also sorted by it inside each file, so the
+    Parquet min/max statistics of a row group cover a narrow range of
+    pseudonyms and an erasure's pushed-down IN list skips most row groups.
     """
-    return df.hint("rebalance", *partition_by)
+    out = df.hint("rebalance", *partition_by)
+    if PSEUDONYM in df.columns:
+        out = out.sortWithinPartitions(*partition_by, PSEUDONYM)
+    return out
+
+
+def lake_writer(df: DataFrame, partition_by: list[str], fmt: str = "parquet"):
+    """Writer for a partitioned lake table: clustered by partition, and with a
+    Parquet bloom filter on the pseudonym when the table has one."""
+    writer = clustered(df, partition_by).write.partitionBy(*partition_by).format(fmt)
+    if fmt == "parquet" and PSEUDONYM in df.columns:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{PSEUDONYM}", "true")
+    return writer
 
 
 def partition_dir(root: str, day: Day, prefix: str = "") -> str:
@@ -135,14 +153,7 @@ def replace_days(
     if present is None:
         present = {tuple(r) for r in df.select(*partition_by).distinct().collect()}
     written = present
-    (
-        clustered(df, partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .format(fmt)
-        .save(root)
-    )
+    lake_writer(df, partition_by, fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(root)
     fs = FileSystem(df.sparkSession)
     # One listing of the table's day folders, then removal of the requested
     # days this run wrote nothing to.
@@ -158,7 +169,7 @@ def replace_days(
 def import_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Store a DataFrame as a partitioned Parquet table at ``root`` and return it."""
     partition_by = partition_by or ["year", "month", "day"]
-    clustered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(root)
+    lake_writer(df, partition_by).mode("overwrite").save(root)
     return root
 
 
@@ -182,7 +193,7 @@ def write_batch_files(
     fs = FileSystem(df.sparkSession)
     tag = f"batch-{batch_id:010d}-"
     staging = f"{root.rstrip('/')}/_staging/batch={batch_id}"
-    clustered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).format(fmt).save(staging)
+    lake_writer(df, partition_by, fmt).mode("overwrite").save(staging)
     depth = "/".join("*" for _ in partition_by)
     touched = {}
     for path in fs.glob(f"{staging}/{depth}/part-*"):
