@@ -594,19 +594,8 @@ def cluster_warehouse(spark: SparkSession, root: str, buckets: int = 16) -> Data
     """Store the warehouse bucketed by pseudonym and sorted by time; rows with their bucket."""
     base = work_dir(spark, "cluster")
     name = UP.unique_table_name("warehouse_clustered")
-    df = warehouse(spark, root)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    (
-        df.repartition(buckets, "patient_id_hash")
-        .write.option("path", f"{base}/{name}")
-        .bucketBy(buckets, "patient_id_hash")
-        .sortBy("timestamp", "patient_id_hash")
-        .format("parquet")
-        .saveAsTable(name)
-    )
-    stored = spark.table(name)
-    bucket = F.regexp_extract(F.col("_metadata.file_name"), r"_(\d{5})(\.c\d+)?\.", 1).cast("int")
-    return stored.select("record_id", "patient_id_hash", "timestamp", bucket.alias("bucket"))
+    stored = UP.cluster_by_pseudonym(spark, warehouse(spark, root), name, f"{base}/{name}", buckets)
+    return stored.select("record_id", "patient_id_hash", "timestamp", "bucket")
 
 
 def encrypt_identifiers(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:

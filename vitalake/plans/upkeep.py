@@ -93,6 +93,30 @@ def register_table(spark: SparkSession, name: str, root: str, schema=schemas.CUR
     return spark.table(name)
 
 
+def cluster_by_pseudonym(spark: SparkSession, df: DataFrame, name: str, path: str, buckets: int = 16) -> DataFrame:
+    """Store a table bucketed by pseudonym, each file sorted by (timestamp, pseudonym).
+
+    All rows of a pseudonym land in files of one bucket, so an erasure or a
+    patient lookup reads one bucket. A salt spreads each bucket over several
+    tasks, so a patient holding a large share of the rows is written by many
+    tasks instead of one; each task writes one sorted file per bucket it holds.
+    Returns the stored rows with their bucket, read from the file names.
+    """
+    spread = max(1, spark.sparkContext.defaultParallelism // buckets)
+    salt = F.pmod(F.xxhash64("record_id", "timestamp", "loaded_at"), F.lit(spread))
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    (
+        df.repartition(buckets * spread, F.col("patient_id_hash"), salt)
+        .write.option("path", path)
+        .bucketBy(buckets, "patient_id_hash")
+        .sortBy("timestamp", "patient_id_hash")
+        .format("parquet")
+        .saveAsTable(name)
+    )
+    bucket = F.regexp_extract(F.col("_metadata.file_name"), r"_(\d{5})(\.c\d+)?\.", 1).cast("int")
+    return spark.table(name).select("*", bucket.alias("bucket"))
+
+
 def encrypt_column(df: DataFrame, column: str, key: bytes, out: str) -> DataFrame:
     """AES-GCM encryption of a text column with a 16, 24 or 32-byte key (null stays null)."""
     return df.withColumn(out, F.aes_encrypt(F.col(column), F.unhex(F.lit(key.hex())), F.lit("GCM")))
