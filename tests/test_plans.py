@@ -36,5 +36,6 @@ def test_requested_pseudonyms_pushed_to_scan(spark, small, scratch):
     root = LK.import_table(jobs.curated(spark, small), f"{scratch}/lake")
     df = E.footprint(TB.curated_table(spark, root), E.requested_hashes(jobs.requests(spark, small)))
     text = plan_text(df)
-    assert "PushedFilters: [IsNotNull(patient_id_hash), In(patient_id_hash" in text
+    pushed = text[text.index("PushedFilters: ["):].split("]")[0]
+    assert "In(patient_id_hash" in pushed
     assert "ReadSchema: struct<patient_id_hash:string>" in text

@@ -45,19 +45,23 @@ def window_stats(outcomes: DataFrame, duration: str = WINDOW) -> DataFrame:
 
 
 def failure_alarm(outcomes: DataFrame, duration: str = WINDOW, threshold: int = 1) -> DataFrame:
-    """Windows in which at least ``threshold`` erasures failed."""
+    """Windows in which at least ``threshold`` erasures failed.
+
+    Every outcome is aggregated and the failures counted inside the window, so
+    on a stream the watermark follows all outcomes, not only failed ones.
+    """
     return (
-        _windowed(outcomes.where(F.col("status") == FAILED), duration)
-        .agg(F.count(F.lit(1)).alias("failures"))
+        _windowed(outcomes, duration)
+        .agg(F.count_if(F.col("status") == FAILED).alias("failures"))
         .where(F.col("failures") >= threshold)
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "failures")
     )
 
 
 def duration_alarm(outcomes: DataFrame, duration: str = WINDOW, limit_seconds: float = 120.0) -> DataFrame:
-    """Windows whose mean erasure duration is strictly above the limit."""
+    """Windows whose mean erasure duration (of outcomes that have one) is strictly above the limit."""
     return (
-        _windowed(outcomes.where(F.col("duration_seconds").isNotNull()), duration)
+        _windowed(outcomes, duration)
         .agg(F.avg("duration_seconds").alias("mean_duration"))
         .where(F.col("mean_duration") > limit_seconds)
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "mean_duration")
