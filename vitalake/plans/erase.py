@@ -22,7 +22,6 @@ from vitalake.functions.hashing import pseudonym
 from vitalake.operators import erasure as E
 from vitalake.operators import feed as FD
 from vitalake.operators import readings as R
-from vitalake.operators import reports as RP
 from vitalake.plans import swap
 from vitalake.sources.lake import FileSystem
 
@@ -45,6 +44,17 @@ class Stores:
     metrics: str
     quarantine: str | None = None
     extra_lake: list[str] = field(default_factory=list)
+    raw: str | None = None
+    raw_salt: str | None = None
+
+
+def raw_keyed(salt: str):
+    """Landed lines with the pseudonym of their reading's raw id (null for other lines)."""
+
+    def keyed(df: DataFrame) -> DataFrame:
+        return R.classify_lines(df).select(*df.columns, pseudonym(F.col("patient_id"), salt).alias(HASH))
+
+    return keyed
 
 
 def _now() -> dt.datetime:
@@ -150,17 +160,22 @@ def run_erasure(
 
     # One discovery scan per store, materialized before any rewrite: it gives the
     # per-request counts and the partitions to rewrite, and a replayed batch reuses it.
-    stores_in_use = {f"lake{i}": (r, schemas.CURATED) for i, r in enumerate([stores.curated, *stores.extra_lake])}
-    stores_in_use["warehouse"] = (stores.warehouse, schemas.WAREHOUSE)
+    stores_in_use = {f"lake{i}": (r, schemas.CURATED, None) for i, r in enumerate([stores.curated, *stores.extra_lake])}
+    stores_in_use["warehouse"] = (stores.warehouse, schemas.WAREHOUSE, None)
     if stores.quarantine:
-        stores_in_use["quarantine"] = (stores.quarantine, schemas.QUARANTINE)
+        stores_in_use["quarantine"] = (stores.quarantine, schemas.QUARANTINE, None)
+    if stores.raw:
+        stores_in_use["raw"] = (stores.raw, schemas.LANDED_LINE, raw_keyed(stores.raw_salt))
     stores_in_use = {k: v for k, v in stores_in_use.items() if fs.exists(v[0])}
+
+    def read(name: str) -> DataFrame:
+        root, schema, key_of = stores_in_use[name]
+        table = spark.read.schema(schema).parquet(root)
+        return key_of(table) if key_of else table
+
     footprint_path = f"{run_dir}/footprint"
     if not replay:
-        parts = [
-            E.footprint(spark.read.schema(schema).parquet(root), hashes).withColumn("store", F.lit(name))
-            for name, (root, schema) in stores_in_use.items()
-        ]
+        parts = [E.footprint(read(name), hashes).withColumn("store", F.lit(name)) for name in stores_in_use]
         empty = spark.createDataFrame([], f"{HASH} string, year string, month string, day string, rows bigint, store string")
         fp_all = empty
         for p in parts:
@@ -183,20 +198,18 @@ def run_erasure(
 
     error = None
     try:
-        for name, (root, schema) in stores_in_use.items():
+        for name, (root, schema, key_of) in stores_in_use.items():
             if name != "warehouse":
-                swap.rewrite_without(spark, root, schema, hashes, fail_after=fail_after, affected=affected.get(name, []))
+                swap.rewrite_without(
+                    spark, root, schema, hashes, fail_after=fail_after, key_of=key_of, affected=affected.get(name, [])
+                )
         steps_done["rewrite_partitions"] = _iso(_now())
         if "warehouse" in stores_in_use:
-            root, schema = stores_in_use["warehouse"]
+            root, schema, _ = stores_in_use["warehouse"]
             swap.rewrite_without(spark, root, schema, hashes, affected=affected.get("warehouse", []))
         steps_done["warehouse_delete"] = _iso(_now())
         # Verification reads only the partitions that held the pseudonyms.
-        targets = {
-            name: spark.read.schema(schema).parquet(root).where(E.in_days(affected[name]))
-            for name, (root, schema) in stores_in_use.items()
-            if affected.get(name)
-        }
+        targets = {name: read(name).where(E.in_days(affected[name])) for name in stores_in_use if affected.get(name)}
         if targets:
             left = E.remaining_per_target(targets, reqs).where("remaining_rows > 0").count()
             if left:
@@ -208,9 +221,12 @@ def run_erasure(
 
     finished_at = _now()
     duration = (finished_at - started_at).total_seconds()
-    covered = ["curated", "warehouse"] + (["quarantine"] if stores.quarantine else []) + [
-        f"lake_copy_{i}" for i, _ in enumerate(stores.extra_lake)
-    ]
+    covered = (
+        ["curated", "warehouse"]
+        + (["quarantine"] if stores.quarantine else [])
+        + (["raw"] if stores.raw else [])
+        + [f"lake_copy_{i}" for i, _ in enumerate(stores.extra_lake)]
+    )
     credited = E.credit(
         reqs,
         counts.select(HASH, "partitions_affected", "curated_rows_deleted", "warehouse_rows_deleted"),
@@ -307,21 +323,26 @@ def erase_from_table(
     return spark.read.parquet(path)
 
 
-def erase_raw_lines(spark: SparkSession, root: str, requests: DataFrame, salt: str) -> DataFrame:
-    """Remove landed lines whose reading's pseudonym is requested; per-day line counts.
-
-    Pseudonyms are computed on the fly from the raw ids. Blank lines, dead
-    letters and readings with a null id always stay. Only days holding a removed
-    line are rewritten.
-    """
-    hashes = E.requested_hashes(requests)
-    table = spark.read.schema(schemas.LANDED_LINE).parquet(root)
-    keyed = lambda df: R.classify_lines(df).select(*df.columns, pseudonym(F.col("patient_id"), salt).alias(HASH))
-    flagged = keyed(table).join(E.bounded_broadcast(hashes.withColumn("_hit", F.lit(True))), HASH, "left")
-    per_day = flagged.groupBy("year", "month", "day").agg(
+def raw_line_report(spark: SparkSession, root: str, requests: DataFrame, salt: str) -> DataFrame:
+    """Per arrival day of the raw lines: lines before, lines of requested patients, lines after."""
+    hashes = E.requested_hashes(requests).withColumn("_hit", F.lit(True))
+    keyed = raw_keyed(salt)(spark.read.schema(schemas.LANDED_LINE).parquet(root))
+    flagged = keyed.join(E.bounded_broadcast(hashes), HASH, "left")
+    return flagged.groupBy("year", "month", "day").agg(
         F.count(F.lit(1)).alias("lines_before"), F.count_if(F.coalesce("_hit", F.lit(False))).alias("lines_removed")
     ).withColumn("lines_after", F.col("lines_before") - F.col("lines_removed"))
-    path = f"{root.rstrip('/')}.erasure/reports/{uuid.uuid4().hex[:12]}"
-    per_day.write.mode("overwrite").parquet(path)
-    swap.rewrite_without(spark, root, schemas.LANDED_LINE, hashes, key_of=keyed)
+
+
+def erase_raw_lines(spark: SparkSession, requests: DataFrame, stores: Stores) -> DataFrame:
+    """Erase requested patients from the raw landed lines as part of an erasure batch.
+
+    Pseudonyms are computed on the fly from the raw ids; blank lines, dead
+    letters and readings with a null id always stay, and only days holding a
+    removed line are rewritten. The audit of each request lists 'raw' among the
+    covered stores. Returns per-day line counts, measured before the rewrite.
+    """
+    report = raw_line_report(spark, stores.raw, requests, stores.raw_salt)
+    path = f"{stores.results}/_raw_reports/{uuid.uuid4().hex[:12]}"
+    report.write.mode("overwrite").parquet(path)
+    run_erasure(spark, requests, stores)
     return spark.read.parquet(path)

@@ -497,10 +497,12 @@ def erase_quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def erase_raw_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Erase the requested patients from the raw landed lines, hashing raw ids on the fly."""
+    """Erase the requested patients from the raw landed lines too, hashing raw ids on the fly."""
     base = work_dir(spark, "erase_raw")
-    raw_root = LK.import_table(lines(spark, root), f"{base}/raw")
-    return ER.erase_raw_lines(spark, raw_root, requests(spark, root), TABLE_SALT).select(
+    stores = _stores(spark, root, base)
+    stores.raw = LK.import_table(lines(spark, root), f"{base}/raw")
+    stores.raw_salt = TABLE_SALT
+    return ER.erase_raw_lines(spark, requests(spark, root), stores).select(
         "year", "month", "day", "lines_before", "lines_removed", "lines_after"
     )
 
