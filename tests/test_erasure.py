@@ -126,3 +126,30 @@ def test_batch_erasure_end_to_end(spark, scratch):
     metrics = spark.read.parquet(stores.metrics)
     assert metrics.where("metric_name = 'ErasureRequestsProcessed'").count() == 3
     assert metrics.where("metric_name = 'PartitionsRewritten'").count() == 1
+
+
+def test_raw_lines_erased_and_audited(spark, scratch):
+    from vitalake.functions.hashing import pseudonym
+    from vitalake.schemas import LANDED_LINE
+
+    salt = "raw-test-salt-0123456789abcdef-012345"
+    # Made-up landed lines: two readings of one patient, one of another, a blank line and junk.
+    texts = [
+        json.dumps({"patient_id": "p-1", "data": {"heart_rate": 70}}),
+        json.dumps({"patient_id": "p-1", "data": {"heart_rate": 71}}),
+        json.dumps({"patient_id": "p-2", "data": {"heart_rate": 72}}),
+        "   ",
+        '{"patient_id": "p-1"',
+    ]
+    rows = [("f", i, TS, "2024", "01", "01" if i < 2 else "02", t) for i, t in enumerate(texts)]
+    raw = import_table(spark.createDataFrame(rows, LANDED_LINE), f"{scratch}/raw")
+    h1 = spark.createDataFrame([("p-1",)], "p string").select(pseudonym(F.col("p"), salt)).first()[0]
+    stores = ER.Stores(curated=f"{scratch}/none", warehouse=f"{scratch}/none-wh", ledger=f"{scratch}/ledger",
+                       results=f"{scratch}/res", metrics=f"{scratch}/metrics", raw=raw, raw_salt=salt)
+    report = {r["day"]: r for r in ER.erase_raw_lines(spark, requests(spark, [("r1", h1, TS)]), stores).collect()}
+    assert (report["01"]["lines_before"], report["01"]["lines_removed"]) == (2, 2)
+    assert (report["02"]["lines_before"], report["02"]["lines_removed"], report["02"]["lines_after"]) == (3, 0, 3)
+    left = sorted(r["line"] for r in spark.read.schema(LANDED_LINE).parquet(raw).collect())
+    assert left == sorted(texts[2:])
+    audit = json.loads(ER.ledger_state(spark, stores.ledger).first()["audit_log"])
+    assert "raw" in audit["targets"]

@@ -303,3 +303,16 @@ def audit_steps(state: DataFrame) -> DataFrame:
         "completed_at",
         seconds_between(F.col("completed_at"), F.col("previous_at")).alias("step_seconds"),
     )
+
+
+def request_history(events: DataFrame) -> DataFrame:
+    """Every change of every request, in feed order: what the request store went through."""
+    return events.where(F.col("request_id").isNotNull()).select(
+        "request_id",
+        "seq",
+        "event_name",
+        "created_at",
+        F.col("old_status").alias("from_status"),
+        F.col("status").alias("to_status"),
+        utc_time_text(F.col("updated_at_text")).alias("updated_at"),
+    )

@@ -182,6 +182,29 @@ def manifest_totals(curated: DataFrame) -> DataFrame:
     )
 
 
+# Above this a body temperature is taken to be in Fahrenheit (no living patient reaches it in Celsius).
+FAHRENHEIT_ABOVE = 45.0
+
+
+def reading_value_ranges(curated: DataFrame) -> DataFrame:
+    """Per device source and arrival day: ranges of each vital and readings whose
+    temperature looks like Fahrenheit, to catch unit or calibration drift."""
+    return curated.groupBy("source", "year", "month", "day").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("heart_rate").alias("min_heart_rate"),
+        F.max("heart_rate").alias("max_heart_rate"),
+        F.min("blood_pressure_systolic").alias("min_systolic"),
+        F.max("blood_pressure_systolic").alias("max_systolic"),
+        F.min("blood_pressure_diastolic").alias("min_diastolic"),
+        F.max("blood_pressure_diastolic").alias("max_diastolic"),
+        F.min("temperature_celsius").alias("min_temperature"),
+        F.max("temperature_celsius").alias("max_temperature"),
+        F.min("oxygen_saturation").alias("min_oxygen"),
+        F.max("oxygen_saturation").alias("max_oxygen"),
+        F.count_if(F.col("temperature_celsius") > FAHRENHEIT_ABOVE).alias("fahrenheit_suspects"),
+    )
+
+
 def rows_per_partition(df: DataFrame) -> DataFrame:
     return df.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -199,6 +222,7 @@ __all__ = [
     "non_blank_line_counts",
     "patient_day_vitals",
     "quarantine_reason_counts",
+    "reading_value_ranges",
     "rows_per_partition",
     "subject_manifest",
     "validation_by",

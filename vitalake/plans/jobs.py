@@ -206,6 +206,11 @@ def patient_day_vitals(spark: SparkSession, root: str) -> DataFrame:
     return RP.patient_day_vitals(curated(spark, root))
 
 
+def reading_value_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Per source and arrival day: vital ranges and likely Fahrenheit temperatures in the lake."""
+    return RP.reading_value_ranges(curated(spark, root))
+
+
 def subject_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Per pseudonym in the lake: first and last arrival date, partitions and rows."""
     return RP.subject_manifest(curated(spark, root))
@@ -283,6 +288,11 @@ def request_state(spark: SparkSession, root: str) -> DataFrame:
     return state(spark, root)
 
 
+def request_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every status change of every request, in feed order."""
+    return FD.request_history(FD.decode_events(feed(spark, root)))
+
+
 def requests_by_status(
     spark: SparkSession, root: str, status="COMPLETED", since="2024-02-01T00:00:00Z", until="2024-03-01T00:00:00Z"
 ) -> DataFrame:

@@ -14,7 +14,8 @@ from vitalake.functions.hashing import require_salt
 from vitalake.functions.numeric import percentage
 from vitalake.operators import reports as RP
 from vitalake.plans.curate import Sinks, classify, sink_frames
-from vitalake.sources.lake import FileSystem, drop_foreign_files, write_batch_files
+from vitalake.sources.lake import FileSystem, drop_foreign_files, in_parallel, write_batch_files
+from vitalake.sources.tables import spread
 from vitalake.streaming.common import with_trigger
 
 PARTS = ["year", "month", "day"]
@@ -35,18 +36,22 @@ def curate_stream(
     require_salt(salt)
 
     def curate_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify(batch, salt).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classify(spread(batch), salt).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             f = sink_frames(classified, clock, requests)
-            write_batch_files(f.curated, sinks.curated, batch_id, PARTS)
-            write_batch_files(f.quarantine, sinks.quarantine, batch_id, PARTS)
             # The stream owns every day it touches: rows an earlier bulk load put there go.
             touched = [tuple(r) for r in batch.select(*PARTS).distinct().collect()]
             drop_foreign_files(batch.sparkSession, sinks.warehouse, touched)
-            write_batch_files(f.accepted, sinks.warehouse, batch_id, PARTS)
-            write_batch_files(f.rejected, sinks.warehouse_rejects, batch_id, PARTS)
-            write_batch_files(f.dead, sinks.dead_letters, batch_id, ["error_type", *PARTS])
-            RP.day_counts(classified).write.mode("overwrite").parquet(f"{counts_root}/batch_id={batch_id}")
+            writes = [
+                lambda: write_batch_files(f.curated, sinks.curated, batch_id, PARTS),
+                lambda: write_batch_files(f.quarantine, sinks.quarantine, batch_id, PARTS),
+                lambda: write_batch_files(f.accepted, sinks.warehouse, batch_id, PARTS),
+                lambda: write_batch_files(f.rejected, sinks.warehouse_rejects, batch_id, PARTS),
+                lambda: write_batch_files(f.dead, sinks.dead_letters, batch_id, ["error_type", *PARTS]),
+                lambda: RP.day_counts(classified).write.mode("overwrite").parquet(f"{counts_root}/batch_id={batch_id}"),
+            ]
+            # Independent sinks: their jobs and file moves run side by side.
+            in_parallel(lambda write: write(), writes)
         finally:
             classified.unpersist()
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalake.operators import readings as R
-from vitalake.sources.lake import FileSystem, write_batch_files
+from vitalake.sources.lake import FileSystem, in_parallel, write_batch_files
+from vitalake.sources.tables import spread
 from vitalake.streaming.common import with_trigger
 
 PARTS = ["year", "month", "day"]
@@ -31,25 +32,28 @@ def land_stream(
     """Start landing a stream of (line, year, month, day, ...) rows."""
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = R.classify_lines(batch).select("line", "kind", "error_type", *PARTS)
+        classified = R.classify_lines(spread(batch)).select("line", "kind", "error_type", *PARTS)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch_files(
-                classified.where(F.col("kind") == R.READING).select("line", *PARTS), landed_root, batch_id, PARTS, "text"
-            )
-            write_batch_files(
-                classified.where(F.col("kind") == R.DEAD_LETTER).select("line", "error_type", *PARTS),
-                dead_root,
-                batch_id,
-                ["error_type", *PARTS],
-                "text",
-            )
             counts = classified.groupBy(*PARTS).agg(
                 F.count_if(F.col("kind") == R.READING).alias("landed_lines"),
                 F.count_if(F.col("kind") == R.DEAD_LETTER).alias("dead_letter_lines"),
                 F.count_if(F.col("kind") == R.BLANK).alias("blank_lines"),
             )
-            counts.write.mode("overwrite").parquet(f"{counts_root}/batch_id={batch_id}")
+            writes = [
+                lambda: write_batch_files(
+                    classified.where(F.col("kind") == R.READING).select("line", *PARTS), landed_root, batch_id, PARTS, "text"
+                ),
+                lambda: write_batch_files(
+                    classified.where(F.col("kind") == R.DEAD_LETTER).select("line", "error_type", *PARTS),
+                    dead_root,
+                    batch_id,
+                    ["error_type", *PARTS],
+                    "text",
+                ),
+                lambda: counts.write.mode("overwrite").parquet(f"{counts_root}/batch_id={batch_id}"),
+            ]
+            in_parallel(lambda write: write(), writes)
         finally:
             classified.unpersist()
 
