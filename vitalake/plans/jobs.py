@@ -438,7 +438,7 @@ def dead_letter_lines(spark: SparkSession, root: str) -> DataFrame:
     """Landed lines that are not exactly one JSON object, stored by error type and arrival day."""
     base = work_dir(spark, "dead_letters")
     dead = R.dead_letters(parsed_lines(spark, root))
-    LK.clustered(dead, ["error_type", "year", "month", "day"]).write.mode("overwrite").partitionBy(
+    LK.clustered(dead, ["error_type", "year", "month", "day"]).write.mode("errorifexists").partitionBy(
         "error_type", "year", "month", "day"
     ).parquet(base)
     return TB.read_parquet(spark, base, schemas.DEAD_LETTER).select(

@@ -167,9 +167,12 @@ def replace_days(
 
 
 def import_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Store a DataFrame as a partitioned Parquet table at ``root`` and return it."""
+    """Store a DataFrame as a new partitioned Parquet table at ``root`` and return it.
+
+    Refuses to write over an existing folder.
+    """
     partition_by = partition_by or ["year", "month", "day"]
-    lake_writer(df, partition_by).mode("overwrite").save(root)
+    lake_writer(df, partition_by).mode("errorifexists").save(root)
     return root
 
 
