@@ -65,3 +65,23 @@ def test_suppressed_patients_stay_erased(spark, small, scratch):
     assert leaked.count() == 0
     suppressed = jobs.suppress_erased_readings(spark, small).agg(F.sum("suppressed_records"), F.sum("kept_records")).first()
     assert cur.count() == suppressed[1]
+
+
+def test_every_line_is_accounted_for(spark, small, scratch):
+    from vitalake.functions.text import has_visible_char
+
+    sinks = CU.Sinks.under(scratch)
+    reqs = jobs.requests(spark, small)
+    report = CU.curate_days(spark, jobs.table(small, "vital_lines"), sinks, jobs.TABLE_SALT, instant_literal(CLOCK), requests=reqs)
+    totals = report.agg(*[F.sum(c).alias(c) for c in ("total_records", "valid_records", "quarantined_records", "dead_letters")]).first()
+    non_blank = jobs.lines(spark, small).where(has_visible_char(F.col("line"))).count()
+    assert totals["total_records"] + totals["dead_letters"] == non_blank
+    curated = TB.curated_table(spark, sinks.curated).count()
+    quarantined = TB.quarantine_table(spark, sinks.quarantine).count()
+    dead = spark.read.schema(schemas.DEAD_LETTER).parquet(sinks.dead_letters).count()
+    suppressed = jobs.suppress_erased_readings(spark, small).agg(F.sum("suppressed_records")).first()[0]
+    assert curated + suppressed == totals["valid_records"]
+    assert quarantined == totals["quarantined_records"] and dead == totals["dead_letters"]
+    wh = TB.warehouse_table(spark, sinks.warehouse).count()
+    rejects = spark.read.parquet(sinks.warehouse_rejects).count()
+    assert wh + rejects == curated

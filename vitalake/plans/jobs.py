@@ -416,8 +416,9 @@ def suppress_erased_readings(spark: SparkSession, root: str) -> DataFrame:
 # --- jobs that write ------------------------------------------------------------------------
 
 
-def _stores(spark: SparkSession, root: str, base: str, with_quarantine: bool = False) -> ER.Stores:
-    """Copy the lake and warehouse tables into ``base`` as partitioned tables."""
+def erasure_stores(spark: SparkSession, root: str, base: str, with_quarantine: bool = False) -> ER.Stores:
+    """Stores for an erasure run: the lake and warehouse copied into ``base`` as
+    partitioned tables, and optionally a quarantine store curated from the lines."""
     LK.import_table(curated(spark, root), f"{base}/curated")
     LK.import_table(warehouse(spark, root), f"{base}/warehouse")
     stores = ER.Stores(
@@ -509,7 +510,7 @@ def erase_quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
 def erase_raw_lines(spark: SparkSession, root: str) -> DataFrame:
     """Erase the requested patients from the raw landed lines too, hashing raw ids on the fly."""
     base = work_dir(spark, "erase_raw")
-    stores = _stores(spark, root, base)
+    stores = erasure_stores(spark, root, base)
     stores.raw = LK.import_table(lines(spark, root), f"{base}/raw")
     stores.raw_salt = TABLE_SALT
     return ER.erase_raw_lines(spark, requests(spark, root), stores).select(
@@ -519,13 +520,13 @@ def erase_raw_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def run_erasure_batch(spark: SparkSession, root: str) -> DataFrame:
     """Carry out all actionable requests against lake and warehouse; one result per request."""
-    stores = _stores(spark, root, work_dir(spark, "erasure_batch"))
+    stores = erasure_stores(spark, root, work_dir(spark, "erasure_batch"))
     return ER.run_erasure(spark, requests(spark, root), stores)
 
 
 def erasure_audit_log(spark: SparkSession, root: str) -> DataFrame:
     """Each erasure's ordered audit steps with their counts, as stored on the request."""
-    stores = _stores(spark, root, work_dir(spark, "erasure_audit"))
+    stores = erasure_stores(spark, root, work_dir(spark, "erasure_audit"))
     ER.run_erasure(spark, requests(spark, root), stores)
     ledger = ER.ledger_state(spark, stores.ledger)
     audit = FD.parsed_audit(F.col("audit_log"))
@@ -541,7 +542,7 @@ def erasure_audit_log(spark: SparkSession, root: str) -> DataFrame:
 
 def verify_erasure(spark: SparkSession, root: str) -> DataFrame:
     """After erasing lake, warehouse and quarantine: rows left per request and store (all 0)."""
-    stores = _stores(spark, root, work_dir(spark, "verify_erasure"), with_quarantine=True)
+    stores = erasure_stores(spark, root, work_dir(spark, "verify_erasure"), with_quarantine=True)
     reqs = requests(spark, root)
     ER.run_erasure(spark, reqs, stores)
     targets = {
