@@ -1,4 +1,6 @@
 -- Approved inserts with a usable id and a well-formed pseudonym.
+-- Times are returned as UTC timestamps without a zone.
+SELECT "request_id", "patient_id_hash", timezone('UTC', "requested_at") AS "requested_at", "seq" FROM (
 WITH first_delivery AS (
     SELECT seq, payload FROM (
         SELECT seq, payload, row_number() OVER (PARTITION BY seq ORDER BY received_at, payload) AS rn
@@ -33,3 +35,4 @@ actionable AS (
     GROUP BY request_id
 )
 SELECT request_id, patient_id_hash, requested_at, seq FROM actionable
+) AS result

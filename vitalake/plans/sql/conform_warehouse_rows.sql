@@ -1,4 +1,6 @@
 -- Curated rows typed and checked for the warehouse, loaded at 2024-04-01.
+-- Times are returned as UTC timestamps without a zone.
+SELECT "record_id", "patient_id_hash", timezone('UTC', "timestamp") AS "timestamp", "event_type", "heart_rate", "blood_pressure_systolic", "blood_pressure_diastolic", "temperature_celsius", "oxygen_saturation", "source", "version", "is_test", timezone('UTC', "processed_at") AS "processed_at", "year", "month", "day", timezone('UTC', "loaded_at") AS "loaded_at" FROM (
 WITH stripped AS (
     SELECT delivery_file, line_no, arrived_at, year, month, day, line,
            regexp_replace(line, '^[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS t
@@ -84,3 +86,4 @@ conformed AS (
     FROM judged WHERE reject_reason IS NULL
 )
 SELECT * FROM conformed
+) AS result

@@ -1,4 +1,6 @@
 -- Five-minute windows whose mean erasure duration is above 120 seconds.
+-- Times are returned as UTC timestamps without a zone.
+SELECT timezone('UTC', "window_start") AS "window_start", timezone('UTC', "window_end") AS "window_end", "mean_duration" FROM (
 WITH first_delivery AS (
     SELECT seq, payload FROM (
         SELECT seq, payload, row_number() OVER (PARTITION BY seq ORDER BY received_at, payload) AS rn
@@ -54,3 +56,4 @@ SELECT * FROM (
     SELECT to_timestamp(floor(epoch_us(finished_at) / 300e6) * 300) AS window_start, to_timestamp(floor(epoch_us(finished_at) / 300e6) * 300) + INTERVAL 300 SECOND AS window_end, avg(duration_seconds) AS mean_duration
     FROM outcomes WHERE duration_seconds IS NOT NULL GROUP BY 1, 2
 ) WHERE mean_duration > 120
+) AS result
