@@ -66,7 +66,7 @@ class SinkFrames:
     accepted: DataFrame
     rejected: DataFrame
     dead: DataFrame
-    judged: DataFrame
+    checked: DataFrame
 
 
 def sink_frames(classified: DataFrame, clock: Column, requests: DataFrame | None = None) -> SinkFrames:
@@ -81,11 +81,11 @@ def sink_frames(classified: DataFrame, clock: Column, requests: DataFrame | None
         valid = E.mark_suppressed(valid, requests).where(~F.col("suppressed")).drop("suppressed")
     curated = R.curated_rows(valid, clock)
     quarantine = R.quarantine_rows(classified.where(is_reading & ~F.col("is_valid")), clock)
-    judged = W.with_reject_reason(curated)
-    accepted = judged.where(F.col("reject_reason").isNull()).select(*W.to_warehouse_columns(clock))
-    rejected = judged.where(F.col("reject_reason").isNotNull())
+    checked = W.with_reject_reason(curated)
+    accepted = checked.where(F.col("reject_reason").isNull()).select(*W.to_warehouse_columns(clock))
+    rejected = checked.where(F.col("reject_reason").isNotNull())
     dead = classified.where(F.col("kind") == R.DEAD_LETTER).select(*schemas.DEAD_LETTER_COLUMNS)
-    return SinkFrames(curated, quarantine, accepted, rejected, dead, judged)
+    return SinkFrames(curated, quarantine, accepted, rejected, dead, checked)
 
 
 def day_report(classified: DataFrame, days: list) -> DataFrame:
@@ -110,7 +110,7 @@ def curate_frame(
     spark = classified.sparkSession
     f = sink_frames(classified, clock, requests)
     # One aggregate tells which days each sink holds, so the writers need no extra pass.
-    per_day = f.judged.groupBy("year", "month", "day").agg(
+    per_day = f.checked.groupBy("year", "month", "day").agg(
         F.count(F.lit(1)).alias("curated"),
         F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),

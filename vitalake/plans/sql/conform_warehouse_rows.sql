@@ -57,7 +57,7 @@ curated AS (
            TIMESTAMPTZ '2024-04-01 00:00:00+00' AS processed_at, year, month, day
     FROM validated WHERE is_valid
 ),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN record_id IS NULL THEN 'record_id_null'
         WHEN length(record_id) > 64 THEN 'record_id_too_long'
@@ -83,7 +83,7 @@ conformed AS (
            CAST(round(temperature_celsius, 2) AS DECIMAL(4,2)) AS temperature_celsius,
            CAST(round(oxygen_saturation, 2) AS DECIMAL(5,2)) AS oxygen_saturation,
            source, version, is_test, processed_at, year, month, day, TIMESTAMPTZ '2024-04-01 00:00:00+00' AS loaded_at
-    FROM judged WHERE reject_reason IS NULL
+    FROM checked WHERE reject_reason IS NULL
 )
 SELECT * FROM conformed
 ) AS result
