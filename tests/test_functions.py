@@ -147,3 +147,15 @@ def test_field_typing(spark):
         J.json_number(F.col("o"), "$.big"),
     ).first()
     assert tuple(r) == ("72", None, 72.5, None, 120, None, True, None, 72.0, 7.0, None, None, None, None, "null", "object", 1000.0)
+
+
+def test_salt_hidden_in_plans(spark):
+    from vitalake.session import hide_in_plans
+
+    salt = "made-up-salt-for-this-test-0123456789"
+    hide_in_plans(spark, salt)
+    df = spark.createDataFrame([("p",)], "id string").select(pseudonym(F.col("id"), salt))
+    text = df._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    assert salt not in text

@@ -23,6 +23,7 @@ from vitalake.operators import erasure as E
 from vitalake.operators import feed as FD
 from vitalake.operators import readings as R
 from vitalake.plans import swap
+from vitalake.session import hide_in_plans
 from vitalake.sources.lake import FileSystem
 
 HASH = E.HASH
@@ -165,6 +166,7 @@ def run_erasure(
     if stores.quarantine:
         stores_in_use["quarantine"] = (stores.quarantine, schemas.QUARANTINE, None)
     if stores.raw:
+        hide_in_plans(spark, stores.raw_salt)
         stores_in_use["raw"] = (stores.raw, schemas.LANDED_LINE, raw_keyed(stores.raw_salt))
     stores_in_use = {k: v for k, v in stores_in_use.items() if fs.exists(v[0])}
 

@@ -30,7 +30,7 @@ from vitalake.plans import curate as CU
 from vitalake.plans import erase as ER
 from vitalake.plans import swap as SW
 from vitalake.plans import upkeep as UP
-from vitalake.session import work_dir
+from vitalake.session import hide_in_plans, work_dir
 from vitalake.sources import lake as LK
 from vitalake.sources import tables as TB
 
@@ -69,6 +69,7 @@ def feed(spark: SparkSession, root: str) -> DataFrame:
 
 def validated(spark: SparkSession, root: str, salt: str = TABLE_SALT, keep_object: bool = False) -> DataFrame:
     """Readings with pseudonym, validity and quarantine reason."""
+    hide_in_plans(spark, require_salt(salt))
     return R.with_validation(R.pseudonymize(R.readings(parsed_lines(spark, root), keep_object), require_salt(salt)))
 
 
@@ -99,6 +100,7 @@ def parse_event_times(spark: SparkSession, root: str) -> DataFrame:
 
 def pseudonymize_readings(spark: SparkSession, root: str) -> DataFrame:
     """Each reading's patient id next to its salted SHA-256 pseudonym."""
+    hide_in_plans(spark, TABLE_SALT)
     return R.pseudonymize(R.readings(parsed_lines(spark, root)), TABLE_SALT).select(
         "delivery_file", "line_no", "patient_id", "patient_id_hash"
     )
@@ -557,7 +559,8 @@ def submit_requests(spark: SparkSession, root: str) -> DataFrame:
     """New erasure submissions turned into pseudonymous ledger requests, appended to the ledger."""
     base = work_dir(spark, "submit_requests")
     subs = TB.submissions_table(spark, table(root, "erasure_submissions"))
-    reqs = FD.submissions_to_requests(subs, require_salt(TABLE_SALT))
+    hide_in_plans(spark, require_salt(TABLE_SALT))
+    reqs = FD.submissions_to_requests(subs, TABLE_SALT)
     ER.append_ledger(spark, f"{base}/ledger", reqs, FD.APPROVED, "submissions")
     return TB.read_parquet(spark, f"{base}/ledger/status=APPROVED/batch=submissions").select(
         "request_id", "patient_id_hash", "status", "requested_at", "updated_at", "requester"
@@ -614,6 +617,7 @@ def cluster_warehouse(spark: SparkSession, root: str, buckets: int = 16) -> Data
 def encrypt_identifiers(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
     """Quarantined readings' raw ids encrypted with a 32-byte key, and decrypted back."""
     key = key or os.urandom(32)
+    hide_in_plans(spark, key.hex())
     q = validated(spark, root).where(~F.col("is_valid")).select("delivery_file", "line_no", "patient_id")
     enc = UP.encrypt_column(q, "patient_id", key, "patient_id_encrypted")
     return UP.decrypt_column(enc, "patient_id_encrypted", key, "patient_id_decrypted").select(

@@ -14,6 +14,7 @@ from vitalake.functions.hashing import require_salt
 from vitalake.functions.numeric import percentage
 from vitalake.operators import reports as RP
 from vitalake.plans.curate import Sinks, classify, sink_frames
+from vitalake.session import hide_in_plans
 from vitalake.sources.lake import FileSystem, drop_foreign_files, in_parallel, write_batch_files
 from vitalake.sources.tables import spread
 from vitalake.streaming.common import with_trigger
@@ -33,7 +34,7 @@ def curate_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start curating a stream of landed lines into the lake, quarantine and warehouse sinks."""
-    require_salt(salt)
+    hide_in_plans(lines.sparkSession, require_salt(salt))
 
     def curate_batch(batch: DataFrame, batch_id: int) -> None:
         classified = classify(spread(batch), salt).persist(StorageLevel.MEMORY_AND_DISK)
