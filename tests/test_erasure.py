@@ -153,3 +153,23 @@ def test_raw_lines_erased_and_audited(spark, scratch):
     assert left == sorted(texts[2:])
     audit = json.loads(ER.ledger_state(spark, stores.ledger).first()["audit_log"])
     assert "raw" in audit["targets"]
+
+
+def test_failing_store_fails_only_its_requests(spark, scratch):
+    lake = make_lake(spark, f"{scratch}/lake")
+    wh_rows = spark.createDataFrame([r for r in lake_rows() if r[1] == H2], schemas.CURATED).select(
+        *[F.col(c).cast("decimal(4,2)").alias(c) if c == "temperature_celsius" else
+          F.col(c).cast("decimal(5,2)").alias(c) if c == "oxygen_saturation" else F.col(c) for c in schemas.CURATED_COLUMNS],
+        F.lit(TS).alias("loaded_at"),
+    )
+    stores = ER.Stores(
+        curated=lake, warehouse=import_table(wh_rows, f"{scratch}/wh"), ledger=f"{scratch}/ledger",
+        results=f"{scratch}/results", metrics=f"{scratch}/metrics",
+    )
+    reqs = requests(spark, [("only-lake", H1, TS), ("also-warehouse", H2, TS)])
+    out = {r["request_id"]: r["status"] for r in ER.run_erasure(spark, reqs, stores, fail_store="warehouse").collect()}
+    assert out == {"only-lake": "COMPLETED", "also-warehouse": "FAILED"}
+    state = {r["request_id"]: r for r in ER.ledger_state(spark, stores.ledger).collect()}
+    assert state["also-warehouse"]["status"] == "FAILED" and "warehouse" in state["also-warehouse"]["error_message"]
+    assert json.loads(state["also-warehouse"]["audit_log"])["error"]
+    assert state["only-lake"]["completed_at"] is not None

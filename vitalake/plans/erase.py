@@ -77,7 +77,8 @@ def ledger_state(spark: SparkSession, ledger_root: str) -> DataFrame:
     order = F.when(F.col("status") == FD.COMPLETED, 3).when(F.col("status") == FD.FAILED, 3).when(
         F.col("status") == FD.PROCESSING, 2
     ).otherwise(1)
-    led = spark.read.schema(schemas.LEDGER.add("batch", T.StringType())).parquet(ledger_root)
+    stored = T.StructType(schemas.LEDGER.fields + [T.StructField("batch", T.StringType())])
+    led = spark.read.schema(stored).parquet(ledger_root)
     key = F.struct(F.col("updated_at"), order)
     return led.groupBy("request_id").agg(F.max_by(F.struct(*schemas.LEDGER.fieldNames()), key).alias("r")).select("r.*")
 
@@ -119,6 +120,7 @@ def _audit_json(started: str, finished: str, duration: float, steps_done: dict,
             F.lit(finished).alias("completed_at"),
             F.lit(round(duration, 2)).alias("duration_seconds"),
             F.array(*[F.lit(c) for c in covered]).alias("targets"),
+            F.col("error"),
         )
     )
 
@@ -130,13 +132,17 @@ def run_erasure(
     batch: str | None = None,
     environment: str = "test",
     fail_after: str | None = None,
+    fail_store: str | None = None,
 ) -> DataFrame:
     """Erase every request of ``requests`` (request_id, patient_id_hash, requested_at).
 
     Marks the requests PROCESSING, counts each pseudonym's rows, rewrites the
     affected lake and warehouse partitions, verifies nothing remains, then marks
     them COMPLETED (or FAILED with the partial audit) and records metrics.
+    A store whose rewrite fails, or a request whose rows remain after the
+    rewrite, marks only the requests concerned FAILED, with the reason.
     Returns one result row per request, read back from the results table.
+    ``fail_after`` and ``fail_store`` simulate a crash or a failing store in tests.
     """
     batch = batch or f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     started_at = _now()
@@ -198,28 +204,49 @@ def run_erasure(
         affected.setdefault(r["store"], []).append((r["year"], r["month"], r["day"]))
     steps_done = {"find_partitions": _iso(_now())}
 
-    error = None
-    try:
-        for name, (root, schema, key_of) in stores_in_use.items():
-            if name != "warehouse":
-                swap.rewrite_without(
-                    spark, root, schema, hashes, fail_after=fail_after, key_of=key_of, affected=affected.get(name, [])
-                )
-        steps_done["rewrite_partitions"] = _iso(_now())
-        if "warehouse" in stores_in_use:
-            root, schema, _ = stores_in_use["warehouse"]
-            swap.rewrite_without(spark, root, schema, hashes, affected=affected.get("warehouse", []))
-        steps_done["warehouse_delete"] = _iso(_now())
-        # Verification reads only the partitions that held the pseudonyms.
-        targets = {name: read(name).where(E.in_days(affected[name])) for name in stores_in_use if affected.get(name)}
-        if targets:
-            left = E.remaining_per_target(targets, reqs).where("remaining_rows > 0").count()
-            if left:
-                raise RuntimeError(f"{left} request targets still hold rows after the rewrite")
-    except Exception as exc:
-        if fail_after and "stopped" in str(exc):
-            raise
-        error = str(exc)[:500]
+    # A store whose rewrite fails fails only the requests with rows in it.
+    failed: dict[str, str] = {}
+
+    def rewrite(name: str, **kw) -> None:
+        root, schema, key_of = stores_in_use[name]
+        try:
+            if name == fail_store:
+                raise RuntimeError(f"rewrite of {name} failed")
+            swap.rewrite_without(spark, root, schema, hashes, key_of=key_of, affected=affected.get(name, []), **kw)
+        except Exception as exc:
+            if fail_after and "stopped" in str(exc):
+                raise
+            failed[name] = f"{name}: {str(exc)[:300]}"
+
+    for name in stores_in_use:
+        if name != "warehouse":
+            rewrite(name, fail_after=fail_after)
+    steps_done["rewrite_partitions"] = _iso(_now())
+    if "warehouse" in stores_in_use:
+        rewrite("warehouse")
+    steps_done["warehouse_delete"] = _iso(_now())
+    # Verification reads only the partitions that held the pseudonyms.
+    targets = {name: read(name).where(E.in_days(affected[name])) for name in stores_in_use if affected.get(name)}
+    failures = spark.createDataFrame([], "request_id string, error string")
+    if targets:
+        left = (
+            E.remaining_per_target(targets, reqs)
+            .where("remaining_rows > 0")
+            .groupBy("request_id")
+            .agg(F.concat_ws("; ", F.collect_list(F.format_string("%d rows left in %s", "remaining_rows", "target"))).alias("error"))
+        )
+        failures = failures.unionByName(left)
+    if failed:
+        hit = fp.where(F.col("store").isin(*failed)).groupBy(HASH).agg(F.collect_set("store").alias("stores"))
+        messages = F.create_map(*[x for k, v in failed.items() for x in (F.lit(k), F.lit(v))])
+        store_errors = reqs.join(hit, HASH).select(
+            "request_id", F.array_join(F.transform("stores", lambda st: messages[st]), "; ").alias("error")
+        )
+        failures = failures.unionByName(store_errors)
+    failures = failures.groupBy("request_id").agg(F.concat_ws("; ", F.collect_list("error")).alias("error"))
+    failures_path = f"{run_dir}/failures"
+    failures.write.mode("overwrite").parquet(failures_path)
+    failures = spark.read.parquet(failures_path)
 
     finished_at = _now()
     duration = (finished_at - started_at).total_seconds()
@@ -238,7 +265,8 @@ def run_erasure(
         reqs, counts.select(HASH, F.col("partitions_affected").alias("_n")), ["_n"]
     ).join(reqs.select("request_id", HASH), "request_id").join(counts.select(HASH, "partitions"), HASH, "left")
     partitions = partitions.select("request_id", F.when(F.col("_n") > 0, F.col("partitions")).alias("partitions"))
-    status = F.lit(FD.FAILED if error else FD.COMPLETED)
+    credited = credited.join(failures, "request_id", "left")
+    status = F.when(F.col("error").isNotNull(), F.lit(FD.FAILED)).otherwise(F.lit(FD.COMPLETED))
     results = credited.select(
         "request_id",
         status.alias("status"),
@@ -251,17 +279,24 @@ def run_erasure(
     out = spark.read.schema(RESULT_SCHEMA).parquet(f"{stores.results}/batch={batch}")
 
     audit = _audit_json(_iso(started_at), _iso(finished_at), duration, steps_done, covered)
-    final = out.join(partitions, "request_id", "left").join(reqs, "request_id").select(
-        "request_id",
-        HASH,
-        "requested_at",
-        F.col("status"),
-        F.lit(finished_at).alias("updated_at"),
-        F.when(F.col("status") == FD.COMPLETED, F.lit(finished_at)).alias("completed_at"),
-        F.lit(error).cast("string").alias("error_message"),
-        audit.alias("audit_log"),
+    final = (
+        out.join(partitions, "request_id", "left")
+        .join(reqs, "request_id")
+        .join(failures, "request_id", "left")
+        .select(
+            "request_id",
+            HASH,
+            "requested_at",
+            F.col("status"),
+            F.lit(finished_at).alias("updated_at"),
+            F.when(F.col("status") == FD.COMPLETED, F.lit(finished_at)).alias("completed_at"),
+            F.col("error").alias("error_message"),
+            audit.alias("audit_log"),
+        )
     )
-    append_ledger(spark, stores.ledger, final, FD.FAILED if error else FD.COMPLETED, batch)
+    # Ledger rows are keyed by status and batch, so a replayed batch replaces its own rows.
+    for status_name in (FD.COMPLETED, FD.FAILED):
+        append_ledger(spark, stores.ledger, final.where(F.col("status") == status_name), status_name, batch)
     record_metrics(spark, out.withColumn("finished_at", F.lit(finished_at)), stores.metrics, batch, environment)
     return out
 

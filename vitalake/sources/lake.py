@@ -106,13 +106,15 @@ def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Group rows by output partition before a partitioned write.
 
     Without it every task writes a file into every day it holds rows for. The
-    REBALANCE hint shuffles by the partition columns, and adaptive execution
-    both merges small days into one task and splits a day too large for one.
+    REBALANCE hint shuffles by the partition columns into at least one
+    partition per core, so the files of many days are created side by side;
+    adaptive execution splits a day too large for one task.
     Tables keyed by a pseudonym are also sorted by it inside each file, so the
     Parquet min/max statistics of a row group cover a narrow range of
     pseudonyms and an erasure's pushed-down IN list skips most row groups.
     """
-    out = df.hint("rebalance", *partition_by)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    out = df.hint("rebalance", cores, *partition_by)
     if PSEUDONYM in df.columns:
         out = out.sortWithinPartitions(*partition_by, PSEUDONYM)
     return out
