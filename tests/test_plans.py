@@ -32,10 +32,19 @@ def test_day_filters_prune_partitions(spark, small, scratch):
     assert df.count() == jobs.lines(spark, small, ["2024-02-28", "2024-02-29"]).count()
 
 
-def test_requested_pseudonyms_pushed_to_scan(spark, small, scratch):
+def test_few_requested_pseudonyms_pushed_to_scan(spark, small, scratch):
     root = LK.import_table(jobs.curated(spark, small), f"{scratch}/lake")
-    df = E.footprint(TB.curated_table(spark, root), E.requested_hashes(jobs.requests(spark, small)))
-    text = plan_text(df)
+    few = E.requested_hashes(jobs.requests(spark, small)).limit(3)
+    text = plan_text(E.footprint(TB.curated_table(spark, root), few))
     pushed = text[text.index("PushedFilters: ["):].split("]")[0]
     assert "In(patient_id_hash" in pushed
     assert "ReadSchema: struct<patient_id_hash:string>" in text
+
+
+def test_many_requested_pseudonyms_use_a_broadcast_semi_join(spark, small, scratch):
+    root = LK.import_table(jobs.curated(spark, small), f"{scratch}/lake")
+    many = E.requested_hashes(jobs.requests(spark, small))
+    assert many.count() > 10
+    text = plan_text(E.footprint(TB.curated_table(spark, root), many))
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+    assert "ReadSchema: struct<patient_id_hash:string>" in text

@@ -18,9 +18,6 @@ PARTS = ["year", "month", "day"]
 
 # Largest request set (distinct pseudonyms) that is broadcast: about 100 bytes a row.
 BROADCAST_ROW_LIMIT = 1_000_000
-# Largest request set matched with a literal IN list pushed to the Parquet scan,
-# where row-group statistics and bloom filters skip data without the pseudonyms.
-PUSHDOWN_LIST_LIMIT = 2_000
 
 
 def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -28,23 +25,50 @@ def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(small) if small.count() <= limit else small
 
 
-def select_requested(table: DataFrame, hashes: DataFrame, column: str = HASH) -> DataFrame:
-    """Rows of ``table`` whose pseudonym is among ``hashes`` (exact match; null never matches).
+class RequestedKeys:
+    """The requested pseudonyms of one batch, prepared once for every scan of the batch.
 
-    A small request set becomes an IN list that Spark pushes into the Parquet
-    scan, so row groups whose statistics or bloom filter exclude every requested
-    pseudonym are not read. A large one is a semi join against the broadcast
-    (bounded) or shuffled request set.
+    Up to Spark's Parquet IN-list threshold (``spark.sql.parquet.pushdown.inFilterThreshold``)
+    they are a literal list: the scan receives them as an IN filter, and row
+    groups whose statistics, dictionary or bloom filter exclude every one of
+    them are skipped. Larger sets are a table joined against, broadcast only
+    after its row count has been checked.
     """
-    few = hashes.limit(PUSHDOWN_LIST_LIMIT + 1).collect()
-    if len(few) <= PUSHDOWN_LIST_LIMIT:
-        values = [r[0] for r in few if r[0] is not None]
-        return table.where(F.col(column).isin(values)) if values else table.where(F.lit(False))
-    keys = hashes.select(F.col(hashes.columns[0]).alias(column))
-    return table.join(bounded_broadcast(keys), column, "left_semi")
 
-
-def footprint(table: DataFrame, hashes: DataFrame, parts: list[str] = PARTS) -> DataFrame:
+    def __init__(self, hashes: DataFrame, column: str = HASH):
+        spark = hashes.sparkSession
+        threshold = int(spark.conf.get("spark.sql.parquet.pushdown.inFilterThreshold", "10"))
+        first = hashes.columns[0]
+        few = hashes.where(F.col(first).isNotNull()).select(first).distinct().limit(threshold + 1).collect()
+        if len(few) <= threshold:
+            self.values = sorted(r[0] for r in few)
+            self.table = None
+        else:
+            self.values = None
+            keys = hashes.select(F.col(first).alias("_requested")).where("_requested IS NOT NULL").distinct()
+            self.table = bounded_broadcast(keys)
+
+    def select(self, table: DataFrame, column: str = HASH) -> DataFrame:
+        """Rows of ``table`` whose pseudonym is requested (exact match; null never matches)."""
+        if self.values is not None:
+            return table.where(F.col(column).isin(self.values)) if self.values else table.where(F.lit(False))
+        return table.join(self.table, F.col(column) == F.col("_requested"), "left_semi")
+
+    def flag(self, table: DataFrame, column: str = HASH, name: str = "_hit") -> DataFrame:
+        """``table`` with a boolean column telling whether the row's pseudonym is requested."""
+        if self.values is not None:
+            return table.withColumn(name, F.coalesce(F.col(column).isin(self.values), F.lit(False)))
+        joined = table.join(self.table, F.col(column) == F.col("_requested"), "left")
+        return joined.withColumn(name, F.col("_requested").isNotNull()).drop("_requested")
+
+
+def select_requested(table: DataFrame, hashes, column: str = HASH) -> DataFrame:
+    """Rows of ``table`` whose pseudonym is among ``hashes`` (a DataFrame or prepared keys)."""
+    keys = hashes if isinstance(hashes, RequestedKeys) else RequestedKeys(hashes)
+    return keys.select(table, column)
+
+
+def footprint(table: DataFrame, hashes, parts: list[str] = PARTS) -> DataFrame:
     """Rows per requested pseudonym and date partition: the one discovery scan of a store.
 
     Reads only the pseudonym and partition columns. Everything an erasure needs
@@ -136,9 +160,9 @@ def in_days(days, parts: list[str] = PARTS):
     return day_key(parts).isin(["-".join(d) for d in days])
 
 
-def remaining_per_target(targets: dict[str, DataFrame], requests: DataFrame) -> DataFrame:
+def remaining_per_target(targets: dict[str, DataFrame], requests: DataFrame, keys: RequestedKeys | None = None) -> DataFrame:
     """Per request and target: rows still holding its pseudonym (0 when erased)."""
-    hashes = requested_hashes(requests)
+    hashes = keys or RequestedKeys(requested_hashes(requests))
     counts = None
     for name, df in targets.items():
         c = (

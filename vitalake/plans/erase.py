@@ -156,7 +156,8 @@ def run_erasure(
     if not replay:
         requests.select("request_id", HASH, "requested_at").write.mode("overwrite").parquet(reqs_path)
     reqs = spark.read.parquet(reqs_path)
-    hashes = E.requested_hashes(reqs)
+    # The requested pseudonyms, prepared once for every scan of this batch.
+    hashes = E.RequestedKeys(E.requested_hashes(reqs))
     append_ledger(
         spark,
         stores.ledger,
@@ -230,7 +231,7 @@ def run_erasure(
     failures = spark.createDataFrame([], "request_id string, error string")
     if targets:
         left = (
-            E.remaining_per_target(targets, reqs)
+            E.remaining_per_target(targets, reqs, hashes)
             .where("remaining_rows > 0")
             .groupBy("request_id")
             .agg(F.concat_ws("; ", F.collect_list(F.format_string("%d rows left in %s", "remaining_rows", "target"))).alias("error"))
@@ -348,7 +349,7 @@ def erase_from_table(
     partitions_name: str | None = None,
 ) -> DataFrame:
     """Erase requested pseudonyms from one partitioned table; credited counts per request."""
-    hashes = E.requested_hashes(requests)
+    hashes = E.RequestedKeys(E.requested_hashes(requests))
     table = spark.read.schema(schema).parquet(root)
     counts = E.per_hash_counts(table, hashes, rows_name, partitions_name)
     cols = [rows_name] + ([partitions_name] if partitions_name else [])

@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.operators.erasure import bounded_broadcast, in_days, select_requested
+from vitalake.operators.erasure import RequestedKeys, in_days
 from vitalake.sources.lake import FileSystem, in_parallel, lake_writer
 
 PARTS = ["year", "month", "day"]
@@ -120,7 +120,7 @@ def rewrite_without(
     spark: SparkSession,
     root: str,
     schema,
-    hashes: DataFrame,
+    hashes,
     hash_col: str = "patient_id_hash",
     fail_after: str | None = None,
     key_of=None,
@@ -128,6 +128,8 @@ def rewrite_without(
 ) -> list[dict]:
     """Rewrite the partitions of ``root`` holding any of ``hashes`` without those rows.
 
+    ``hashes`` is a one-column DataFrame of pseudonyms or prepared ``RequestedKeys``.
+
     Returns one dict per affected partition: year, month, day, rows_before,
     rows_after, rows_removed, partition_removed, files_before, files_after.
     ``key_of`` maps the table to the same rows with a ``hash_col`` column when
@@ -145,26 +147,19 @@ def rewrite_without(
     folders = SwapFolders(root, f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}")
     table = spark.read.schema(schema).parquet(root)
     keyed = key_of(table) if key_of else table
-    wanted = hashes.select(F.col(hash_col).alias("_h")).where("_h IS NOT NULL").distinct()
+    keys = hashes if isinstance(hashes, RequestedKeys) else RequestedKeys(hashes.select(hash_col))
     if affected is None:
         # Discovery reads only the pseudonym and the partition values; the list of
         # affected days is small (bounded by the number of days) and reaches the driver.
         affected = [
-            tuple(r)
-            for r in select_requested(keyed.select(hash_col, *PARTS), wanted, hash_col).select(*PARTS).distinct().collect()
+            tuple(r) for r in keys.select(keyed.select(hash_col, *PARTS), hash_col).select(*PARTS).distinct().collect()
         ]
     affected = sorted({tuple(d) for d in affected})
     if not affected:
         return []
-    # Small request sets are broadcast; beyond the bound the join shuffles on the pseudonym.
-    keys = bounded_broadcast(wanted)
     # Only the affected partitions are read from here on (partition pruning).
     scoped = table.where(in_days(affected)).select("*", F.col("_metadata.file_path").alias("_file"))
-    flagged = (
-        (key_of(scoped).select(*scoped.columns, hash_col) if key_of else scoped)
-        .join(keys, F.col(hash_col) == F.col("_h"), "left")
-        .withColumn("_hit", F.col("_h").isNotNull())
-    )
+    flagged = keys.flag(key_of(scoped).select(*scoped.columns, hash_col) if key_of else scoped, hash_col)
     stats = [
         r
         for r in flagged.groupBy(*PARTS)
