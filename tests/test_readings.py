@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import functions as F
-
 from vitalake.functions.timeparts import instant_literal
 from vitalake.operators import readings as R
 from vitalake.operators import reports as RP

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from vitalake import schemas
-from vitalake.operators import erasure as E
 from vitalake.plans import erase as ER
 from vitalake.plans import jobs
 from vitalake.plans import upkeep as UP

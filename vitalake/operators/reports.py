@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vitalake.functions.numeric import percentage
 from vitalake.functions.text import has_visible_char
 from vitalake.functions.timeparts import date_parts, partition_date, utc_date
-from vitalake.operators.readings import BLANK, DEAD_LETTER, READING
+from vitalake.operators.readings import DEAD_LETTER, READING
 
 
 def _validation_counts():
@@ -210,7 +210,6 @@ def rows_per_partition(df: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "BLANK",
     "calendar_days",
     "day_counts",
     "days_frame",

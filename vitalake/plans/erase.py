@@ -361,14 +361,11 @@ def erase_from_table(
     return spark.read.parquet(path)
 
 
-def raw_line_report(spark: SparkSession, root: str, requests: DataFrame, salt: str) -> DataFrame:
-    """Per arrival day of the raw lines: lines before, lines of requested patients, lines after."""
-    hashes = E.requested_hashes(requests).withColumn("_hit", F.lit(True))
-    keyed = raw_keyed(salt)(spark.read.schema(schemas.LANDED_LINE).parquet(root))
-    flagged = keyed.join(E.bounded_broadcast(hashes), HASH, "left")
-    return flagged.groupBy("year", "month", "day").agg(
-        F.count(F.lit(1)).alias("lines_before"), F.count_if(F.coalesce("_hit", F.lit(False))).alias("lines_removed")
-    ).withColumn("lines_after", F.col("lines_before") - F.col("lines_removed"))
+def footprint_of(spark: SparkSession, stores: Stores, batch: str, store: str) -> DataFrame:
+    """Rows per pseudonym and day that a batch found in one store before rewriting it."""
+    path = f"{stores.results}/_runs/batch={batch}/footprint"
+    schema = f"{HASH} string, year string, month string, day string, rows bigint, store string"
+    return spark.read.schema(schema).parquet(path).where(F.col("store") == store)
 
 
 def erase_raw_lines(spark: SparkSession, requests: DataFrame, stores: Stores) -> DataFrame:
@@ -377,10 +374,32 @@ def erase_raw_lines(spark: SparkSession, requests: DataFrame, stores: Stores) ->
     Pseudonyms are computed on the fly from the raw ids; blank lines, dead
     letters and readings with a null id always stay, and only days holding a
     removed line are rewritten. The audit of each request lists 'raw' among the
-    covered stores. Returns per-day line counts, measured before the rewrite.
+    covered stores. Returns per arrival day the lines before, removed and after:
+    lines before are a plain count per day (no parsing), removed lines come from
+    the batch's own discovery scan of the raw store.
     """
-    report = raw_line_report(spark, stores.raw, requests, stores.raw_salt)
-    path = f"{stores.results}/_raw_reports/{uuid.uuid4().hex[:12]}"
-    report.write.mode("overwrite").parquet(path)
-    run_erasure(spark, requests, stores)
-    return spark.read.parquet(path)
+    before = (
+        spark.read.schema(schemas.LANDED_LINE)
+        .parquet(stores.raw)
+        .groupBy("year", "month", "day")
+        .agg(F.count(F.lit(1)).alias("lines_before"))
+    )
+    before_path = f"{stores.results}/_raw_reports/{uuid.uuid4().hex[:12]}"
+    before.write.mode("overwrite").parquet(before_path)
+    batch = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    run_erasure(spark, requests, stores, batch=batch)
+    removed = footprint_of(spark, stores, batch, "raw").groupBy("year", "month", "day").agg(
+        F.sum("rows").alias("lines_removed")
+    )
+    return (
+        spark.read.parquet(before_path)
+        .join(removed, ["year", "month", "day"], "left")
+        .select(
+            "year",
+            "month",
+            "day",
+            "lines_before",
+            F.coalesce("lines_removed", F.lit(0)).cast("bigint").alias("lines_removed"),
+            (F.col("lines_before") - F.coalesce("lines_removed", F.lit(0))).cast("bigint").alias("lines_after"),
+        )
+    )

@@ -10,7 +10,6 @@ for: raise it rather than drop outcomes of a slow pipeline.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitalake.operators import monitoring as MON
