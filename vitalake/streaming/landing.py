@@ -75,7 +75,6 @@ def landed_counts(spark: SparkSession, counts_root: str) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, landed_root: str) -> DataFrame:
-    """The landed JSON-lines text with its arrival day."""
-    return spark.read.option("basePath", landed_root).text(landed_root).select(
-        F.col("value").alias("line"), *[F.col(c).cast("string").alias(c) for c in PARTS]
-    )
+    """The landed JSON-lines text with its arrival day (zero-padded text, never inferred)."""
+    schema = "value string, year string, month string, day string"
+    return spark.read.schema(schema).text(landed_root).select(F.col("value").alias("line"), *PARTS)
