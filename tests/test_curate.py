@@ -85,3 +85,17 @@ def test_every_line_is_accounted_for(spark, small, scratch):
     wh = TB.warehouse_table(spark, sinks.warehouse).count()
     rejects = spark.read.parquet(sinks.warehouse_rejects).count()
     assert wh + rejects == curated
+
+
+def test_dedupe_mode_keeps_one_row_per_record(spark, small, scratch):
+    plain = CU.Sinks.under(f"{scratch}/plain")
+    deduped = CU.Sinks.under(f"{scratch}/deduped")
+    lines = jobs.table(small, "vital_lines")
+    CU.curate_days(spark, lines, plain, jobs.TABLE_SALT, instant_literal(CLOCK))
+    CU.curate_days(spark, lines, deduped, jobs.TABLE_SALT, instant_literal(CLOCK), dedupe=True)
+    a = TB.warehouse_table(spark, plain.warehouse)
+    b = TB.warehouse_table(spark, deduped.warehouse)
+    assert b.count() == b.select("record_id").distinct().count()
+    assert b.select("record_id").distinct().count() == a.select("record_id").distinct().count()
+    assert a.count() > b.count()
+    assert TB.curated_table(spark, deduped.curated).count() == TB.curated_table(spark, plain.curated).count()

@@ -70,11 +70,15 @@ class SinkFrames:
     checked: DataFrame
 
 
-def sink_frames(classified: DataFrame, clock: Column, requests: DataFrame | None = None) -> SinkFrames:
+def sink_frames(
+    classified: DataFrame, clock: Column, requests: DataFrame | None = None, dedupe: bool = False
+) -> SinkFrames:
     """The rows each sink receives from a classified frame.
 
     Curation is row by row, so the same frames serve a whole-day batch run and
-    a streaming micro-batch alike.
+    a streaming micro-batch alike. With ``dedupe`` the warehouse receives one
+    row per record id of the load (repeated deliveries collapse); the lake
+    keeps every reading.
     """
     is_reading = F.col("kind") == R.READING
     valid = classified.where(is_reading & F.col("is_valid"))
@@ -84,6 +88,8 @@ def sink_frames(classified: DataFrame, clock: Column, requests: DataFrame | None
     quarantine = R.quarantine_rows(classified.where(is_reading & ~F.col("is_valid")), clock)
     checked = W.with_reject_reason(curated)
     accepted = checked.where(F.col("reject_reason").isNull()).select(*W.to_warehouse_columns(clock))
+    if dedupe:
+        accepted = W.latest_per_record(accepted)
     rejected = checked.where(F.col("reject_reason").isNotNull())
     dead = classified.where(F.col("kind") == R.DEAD_LETTER).select(*schemas.DEAD_LETTER_COLUMNS)
     return SinkFrames(curated, quarantine, accepted, rejected, dead, checked)
@@ -105,11 +111,16 @@ def day_report(classified: DataFrame, days: list) -> DataFrame:
 
 
 def curate_frame(
-    classified: DataFrame, sinks: Sinks, days: list, clock: Column, requests: DataFrame | None = None
+    classified: DataFrame,
+    sinks: Sinks,
+    days: list,
+    clock: Column,
+    requests: DataFrame | None = None,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Write all sinks for ``days`` from an already classified frame; return counts per day."""
     spark = classified.sparkSession
-    f = sink_frames(classified, clock, requests)
+    f = sink_frames(classified, clock, requests, dedupe)
     # One aggregate tells which days each sink holds, so the writers need no extra pass.
     per_day = f.checked.groupBy("year", "month", "day").agg(
         F.count(F.lit(1)).alias("curated"),
@@ -119,7 +130,13 @@ def curate_frame(
     q_days = {tuple(r) for r in f.quarantine.select("year", "month", "day").distinct().collect()}
     writes = [
         lambda: replace_days(f.curated, sinks.curated, days, present={(r[0], r[1], r[2]) for r in per_day}),
-        lambda: replace_days(f.accepted, sinks.warehouse, days, present={(r[0], r[1], r[2]) for r in per_day if r["accepted"]}),
+        lambda: replace_days(
+            f.accepted,
+            sinks.warehouse,
+            days,
+            # Deduplication can empty a day, so its days are then read from the rows themselves.
+            present=None if dedupe else {(r[0], r[1], r[2]) for r in per_day if r["accepted"]},
+        ),
         lambda: replace_days(
             f.rejected, sinks.warehouse_rejects, days, present={(r[0], r[1], r[2]) for r in per_day if r["rejected"]}
         ),
@@ -146,6 +163,7 @@ def curate_days(
     clock: Column,
     days: list | None = None,
     requests: DataFrame | None = None,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Curate the landed lines of ``days`` (default: every day present).
 
@@ -153,7 +171,8 @@ def curate_days(
     each line once into a persisted classified frame, writes the four sinks and
     returns per-day counts. With ``requests``, readings of patients with an
     erasure request dated on or after their arrival day are left out of the
-    curated and warehouse sinks, so a rerun does not restore erased data.
+    curated and warehouse sinks, so a rerun does not restore erased data. With
+    ``dedupe`` the warehouse load keeps one row per record id.
     """
     hide_in_plans(spark, require_salt(salt))
     lines = landed_lines(spark, lines_path, days)
@@ -162,6 +181,6 @@ def curate_days(
     days = sorted({day_tuple(d) for d in days})
     classified = classify(spread(lines), salt).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return curate_frame(classified, sinks, days, clock, requests)
+        return curate_frame(classified, sinks, days, clock, requests, dedupe)
     finally:
         classified.unpersist()
