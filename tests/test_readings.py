@@ -121,3 +121,18 @@ def test_day_counts_ignore_blank_lines(spark):
     c = R.with_validation(R.classify_lines(lines_frame(spark, texts)))
     r = RP.day_counts(c).first()
     assert (r["total_records"], r["valid_records"], r["quarantined_records"], r["dead_letters"]) == (2, 1, 1, 1)
+
+
+def test_dead_letter_job_matches_day_counts(spark, small):
+    from vitalake.plans import jobs
+
+    dead = jobs.dead_letter_lines(spark, small)
+    assert dead.columns == ["delivery_file", "line_no", "year", "month", "day", "line", "error_type"]
+    assert dead.where("error_type IS NULL").count() == 0
+    per_day = RP.day_counts(R.with_validation(R.classify_lines(jobs.lines(spark, small)))).where("dead_letters > 0")
+    expected = {(r["year"], r["month"], r["day"]): r["dead_letters"] for r in per_day.collect()}
+    got = {}
+    for r in dead.collect():
+        key = (r["year"], r["month"], r["day"])
+        got[key] = got.get(key, 0) + 1
+    assert got == expected
