@@ -70,3 +70,11 @@ def test_encryption_round_trip(spark, small):
     leaked = joined.where(F.col("patient_id").isNotNull() & F.col("patient_id_encrypted").cast("string").contains(F.col("patient_id")))
     assert leaked.count() == 0
     assert joined.where(F.col("patient_id").isNull() & F.col("patient_id_encrypted").isNotNull()).count() == 0
+
+
+def test_partition_file_sizes(spark, small):
+    df = jobs.partition_file_sizes(spark, small)
+    totals = {r["table_name"]: r["rows"] for r in df.groupBy("table_name").agg(F.sum("rows").alias("rows")).collect()}
+    assert totals == {"curated_vitals": jobs.curated(spark, small).count(), "warehouse_vitals": jobs.warehouse(spark, small).count()}
+    assert df.where("files < 1 OR bytes <= 0").count() == 0
+    assert df.select("table_name", "year", "month", "day").distinct().count() == df.count()

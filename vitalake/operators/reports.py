@@ -205,6 +205,20 @@ def reading_value_ranges(curated: DataFrame) -> DataFrame:
     )
 
 
+def file_sizes(stored: DataFrame) -> DataFrame:
+    """Files, bytes and rows per date partition of a stored table, from Spark's file metadata.
+
+    Rows are grouped per file first (partial aggregation), so only one row per
+    file reaches the second aggregate.
+    """
+    per_file = stored.select(
+        "year", "month", "day", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")
+    ).groupBy("year", "month", "day", "file").agg(F.max("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
+    return per_file.groupBy("year", "month", "day").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows")
+    )
+
+
 def rows_per_partition(df: DataFrame) -> DataFrame:
     return df.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -222,6 +236,7 @@ __all__ = [
     "patient_day_vitals",
     "quarantine_reason_counts",
     "reading_value_ranges",
+    "file_sizes",
     "rows_per_partition",
     "subject_manifest",
     "validation_by",
