@@ -65,13 +65,34 @@ def test_rewrite_invariants(spark, scratch):
     assert fs.glob(f"{root}.erasure/staging/*") == [] and fs.glob(f"{root}.erasure/backup/*") == []
 
 
+def crash(patched, stop):
+    """Make the next rewrite end before its journal says what to swap, before the swap, or after half of it."""
+    swap, write = SW._swap, FileSystem.replace_text
+
+    def stopped(fs, folders, partitions):
+        if stop == "swap":
+            swap(fs, folders, partitions[: max(1, len(partitions) // 2)])
+        raise KeyboardInterrupt
+
+    def unwritten(self, path, text):
+        if '"swapping"' in text:
+            raise KeyboardInterrupt
+        write(self, path, text)
+
+    if stop == "stage":
+        patched.setattr(FileSystem, "replace_text", unwritten)
+    else:
+        patched.setattr(SW, "_swap", stopped)
+
+
 @pytest.mark.parametrize("stop", ["stage", "journal", "swap"])
-def test_crash_then_rerun_matches_clean_run(spark, scratch, stop):
+def test_crash_then_rerun_matches_clean_run(spark, scratch, stop, monkeypatch):
     clean = make_lake(spark, f"{scratch}/clean")
     SW.rewrite_without(spark, clean, schemas.CURATED, requests(spark, [("r1", H1, TS)]))
     crashed = make_lake(spark, f"{scratch}/crashed")
-    with pytest.raises(RuntimeError):
-        SW.rewrite_without(spark, crashed, schemas.CURATED, requests(spark, [("r1", H1, TS)]), fail_after=stop)
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        crash(patched, stop)
+        SW.rewrite_without(spark, crashed, schemas.CURATED, requests(spark, [("r1", H1, TS)]))
     SW.rewrite_without(spark, crashed, schemas.CURATED, requests(spark, [("r1", H1, TS)]))
     a = spark.read.schema(schemas.CURATED).parquet(clean)
     b = spark.read.schema(schemas.CURATED).parquet(crashed)
@@ -155,7 +176,7 @@ def test_raw_lines_erased_and_audited(spark, scratch):
     assert "raw" in audit["targets"]
 
 
-def test_failing_store_fails_only_its_requests(spark, scratch):
+def test_failing_store_fails_only_its_requests(spark, scratch, monkeypatch):
     lake = make_lake(spark, f"{scratch}/lake")
     wh_rows = spark.createDataFrame([r for r in lake_rows() if r[1] == H2], schemas.CURATED).select(
         *[F.col(c).cast("decimal(4,2)").alias(c) if c == "temperature_celsius" else
@@ -167,9 +188,51 @@ def test_failing_store_fails_only_its_requests(spark, scratch):
         results=f"{scratch}/results", metrics=f"{scratch}/metrics",
     )
     reqs = requests(spark, [("only-lake", H1, TS), ("also-warehouse", H2, TS)])
-    out = {r["request_id"]: r["status"] for r in ER.run_erasure(spark, reqs, stores, fail_store="warehouse").collect()}
+    rewrite = SW.rewrite_without
+
+    def broken(spark, root, *args, **kw):
+        if root == stores.warehouse:
+            raise OSError("the warehouse can't be written")
+        return rewrite(spark, root, *args, **kw)
+
+    monkeypatch.setattr(SW, "rewrite_without", broken)
+    out = {r["request_id"]: r["status"] for r in ER.run_erasure(spark, reqs, stores).collect()}
     assert out == {"only-lake": "COMPLETED", "also-warehouse": "FAILED"}
     state = {r["request_id"]: r for r in ER.ledger_state(spark, stores.ledger).collect()}
     assert state["also-warehouse"]["status"] == "FAILED" and "warehouse" in state["also-warehouse"]["error_message"]
     assert json.loads(state["also-warehouse"]["audit_log"])["error"]
     assert state["only-lake"]["completed_at"] is not None
+
+
+def test_failed_move_keeps_the_partition(spark, scratch, monkeypatch):
+    lake = make_lake(spark, f"{scratch}/lake")
+    rows = spark.read.schema(schemas.CURATED).parquet(lake).count()
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(FileSystem, "rename", fails_into(lake))
+        SW.rewrite_without(spark, lake, schemas.CURATED, requests(spark, [("r1", H1, TS)]))
+    SW.recover(spark, lake)
+    assert spark.read.schema(schemas.CURATED).parquet(lake).count() == rows - 3
+
+
+def fails_into(lake):
+    """A move that fails, as Hadoop reports it, for every folder that goes into the table."""
+    move = FileSystem.rename
+
+    def rename(self, src, dst):
+        if dst.startswith(f"{lake}/"):
+            raise OSError(f"could not move {src} to {dst}")
+        move(self, src, dst)
+
+    return rename
+
+
+def test_next_run_finishes_an_interrupted_rewrite_first(spark, scratch, monkeypatch):
+    lake = make_lake(spark, f"{scratch}/lake")
+    stores = ER.Stores(curated=lake, warehouse=f"{scratch}/none", ledger=f"{scratch}/ledger", results=f"{scratch}/results", metrics=f"{scratch}/metrics")
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(FileSystem, "rename", fails_into(lake))
+        SW.rewrite_without(spark, lake, schemas.CURATED, requests(spark, [("r1", H1, TS)]))
+    before = spark.read.schema(schemas.CURATED).parquet(lake).where(F.col("patient_id_hash") == H2).count()
+    done = ER.run_erasure(spark, requests(spark, [("r2", H2, TS)]), stores).first()
+    left = spark.read.schema(schemas.CURATED).parquet(lake).where(F.col("patient_id_hash").isin(H1, H2)).count()
+    assert done["status"] == "COMPLETED" and left == 0 and done["curated_rows_deleted"] >= before

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,8 +30,6 @@ def test_pseudonym_vectors(spark, pid, salt, digest):
 
 
 def test_pseudonym_null_empty_and_case(spark):
-    import hashlib
-
     salt = "s" * 32
     df = spark.createDataFrame([(None,), ("",), ("patient-1",), ("Patient-1",), ("patient-1 ",)], "id string")
     got = [r[0] for r in df.select(pseudonym(F.col("id"), salt)).collect()]
@@ -150,12 +149,11 @@ def test_field_typing(spark):
 
 
 def test_salt_hidden_in_plans(spark):
-    from vitalake.session import hide_in_plans
-
     salt = "made-up-salt-for-this-test-0123456789"
-    hide_in_plans(spark, salt)
     df = spark.createDataFrame([("p",)], "id string").select(pseudonym(F.col("id"), salt))
     text = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
     assert salt not in text
+    assert df.first()[0] == hashlib.sha256(f"p{salt}".encode()).hexdigest()
+    assert not any(salt in value for _, value in spark.sparkContext.getConf().getAll())

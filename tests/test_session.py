@@ -6,7 +6,7 @@ import pytest
 
 from vitalake.plans import curate as CU
 from vitalake.functions.timeparts import instant_literal
-from vitalake.session import checkpoint_root, hide_in_plans, work_dir
+from vitalake.session import checkpoint_root, work_dir
 
 
 def test_work_dirs_are_new_and_under_the_checkpoint_root(spark):
@@ -15,13 +15,6 @@ def test_work_dirs_are_new_and_under_the_checkpoint_root(spark):
     assert a != b and a.startswith(root) and b.startswith(root)
 
 
-def test_hiding_twice_keeps_one_entry(spark):
-    secret = "made-up-secret-for-this-test-42"
-    hide_in_plans(spark, secret)
-    hide_in_plans(spark, secret)
-    assert spark.conf.get("spark.sql.redaction.string.regex").count("made\\-up\\-secret") == 1
-
-
 def test_jobs_refuse_short_salts(spark, small, scratch):
     with pytest.raises(ValueError):
         CU.curate_days(spark, f"{small}/vital_lines.parquet", CU.Sinks.under(scratch), "too-short", instant_literal("2024-04-01T00:00:00Z"))

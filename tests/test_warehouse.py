@@ -90,3 +90,11 @@ def test_contract_checks(spark):
     df = spark.createDataFrame([curated_row()], schemas.CURATED).withColumn("patient_id", F.lit("x")).drop("heart_rate")
     got = {r["check_name"]: (r["passed"], r["detail"]) for r in Q.contract_checks(spark, df, "t").collect()}
     assert got == {"required_columns": (False, "heart_rate"), "no_raw_id": (False, ""), "hash_width": (True, "64")}
+
+
+def test_rows_without_load_time_survive_the_deduplication(spark, odd):
+    from vitalake.plans import jobs
+
+    kept = jobs.dedupe_warehouse(spark, odd)
+    assert kept.where("record_id is null").count() == 0
+    assert kept.count() == jobs.warehouse(spark, odd).select("record_id").distinct().count()

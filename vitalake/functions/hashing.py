@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SALT_LENGTH = 32
-PSEUDONYM_PATTERN = r"^[0-9a-f]{64}$"
+PSEUDONYM_PATTERN = r"^[0-9a-f]{64}\z"
 
 
 def pseudonym(id_col: Column, salt: str) -> Column:
@@ -15,7 +15,12 @@ def pseudonym(id_col: Column, salt: str) -> Column:
     ``concat`` (not ``concat_ws``) keeps a null id null instead of hashing the
     salt alone; an empty id hashes the salt alone.
     """
-    return F.sha2(F.concat(id_col, F.lit(salt)), 256)
+    return F.sha2(F.concat(id_col, secret(salt)), 256)
+
+
+def secret(value: str) -> Column:
+    """A secret text as a one-row subquery, so that no plan, setting or event log shows it as a literal."""
+    return SparkSession.active().createDataFrame([(value,)], "secret string").scalar()
 
 
 def require_salt(salt: str) -> str:

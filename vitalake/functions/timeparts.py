@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 instant: date, 'T', time, optional 1-6 digit fraction, then 'Z' or an offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 # Ledger times: the same layout where the zone may be left out, meaning UTC.
-ISO_ZONE_OPTIONAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_ZONE_OPTIONAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -24,7 +24,7 @@ def iso_instant(text: Column) -> Column:
 
 def utc_time_text(text: Column) -> Column:
     """Parse ledger time text written with or without a zone; no zone means UTC."""
-    has_zone = text.rlike(r"(Z|[+-]\d{2}:\d{2})$")
+    has_zone = text.rlike(r"(Z|[+-]\d{2}:\d{2})\z")
     zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_ZONE_OPTIONAL), zoned.try_cast("timestamp"))
 

@@ -85,10 +85,10 @@ def _attr(image: str, name: str) -> Column:
 def decode_events(feed: DataFrame, first_only: bool = True) -> DataFrame:
     """One typed row per change event, with all image attributes.
 
-    Repeated deliveries of a seq are reduced to the first: by earliest
-    received_at in batch, by arrival order (streaming deduplication) on a stream.
+    Repeated deliveries of a seq are reduced to the first, by received_at, unless
+    ``first_only`` is off; ``request_state`` also takes the first of them.
     """
-    deduped = first_deliveries(feed) if first_only else feed.dropDuplicates(["seq"])
+    deduped = first_deliveries(feed) if first_only else feed
     records = deduped.select(
         "seq", "received_at", F.explode(F.from_json("payload", PAYLOAD)["Records"]).alias("r")
     )
@@ -184,17 +184,19 @@ def request_state(events: DataFrame) -> DataFrame:
 
     Values come from the last event with a new image; completed_at, error and
     audit are the last non-null values; removed when the last event is REMOVE.
+    Events are ordered by seq, and of repeated deliveries the first counts.
     """
     image = "struct(patient_id_hash, status, requested_at_text, updated_at_text, requester)"
+    order = "struct(seq, -unix_micros(received_at))"
     folded = (
         events.where(F.col("request_id").isNotNull())
         .groupBy("request_id")
         .agg(
-            F.expr(f"max_by({image}, seq) FILTER (WHERE has_new_image)").alias("img"),
-            F.expr("max_by(completed_at_text, seq) FILTER (WHERE completed_at_text IS NOT NULL)").alias("completed_at_text"),
-            F.expr("max_by(error_message, seq) FILTER (WHERE error_message IS NOT NULL)").alias("error_message"),
-            F.expr("max_by(audit_log, seq) FILTER (WHERE audit_log IS NOT NULL)").alias("audit_log"),
-            F.max_by("event_name", "seq").alias("last_event"),
+            F.expr(f"max_by({image}, {order}) FILTER (WHERE has_new_image)").alias("img"),
+            F.expr(f"max_by(completed_at_text, {order}) FILTER (WHERE completed_at_text IS NOT NULL)").alias("completed_at_text"),
+            F.expr(f"max_by(error_message, {order}) FILTER (WHERE error_message IS NOT NULL)").alias("error_message"),
+            F.expr(f"max_by(audit_log, {order}) FILTER (WHERE audit_log IS NOT NULL)").alias("audit_log"),
+            F.max_by("event_name", F.expr(order)).alias("last_event"),
         )
     )
     return folded.select(

@@ -32,8 +32,11 @@ def classify_lines(lines: DataFrame, keep_object: bool = False) -> DataFrame:
 
     kind is 'blank' (empty or white space), 'reading' or 'dead_letter';
     error_type labels dead letters. Text fields keep JSON strings exactly;
-    heart_rate accepts a number or a decimal number written as a string.
+    heart_rate accepts a number or a decimal number written as a string. An
+    object that names a key twice is a reading with the last value, as JSON
+    readers commonly take it; Spark needs a setting for that.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     base = list(lines.columns)
     stripped = lines.select(*base, strip_ws(F.col("line")).alias("_text"))
     parsed = stripped.select(*base, "_text", J.single_object(F.col("_text")).alias("_obj"))

@@ -86,12 +86,13 @@ def latest_per_record(warehouse: DataFrame) -> DataFrame:
     """One row per record_id: the most recently loaded.
 
     ``max_by`` is a partial aggregate, so repeated ids are reduced per task
-    before the shuffle; no window sorts whole groups.
+    before the shuffle; no window sorts whole groups. A row without a load time
+    counts as the oldest.
     """
     row = F.struct(*[F.col(c) for c in WAREHOUSE_COLUMNS])
     return (
         warehouse.groupBy("record_id")
-        .agg(F.max_by(row, F.col("loaded_at")).alias("r"))
+        .agg(F.max_by(row, F.struct("loaded_at")).alias("r"))
         .select(*[F.col("r")[c].alias(c) for c in WAREHOUSE_COLUMNS])
     )
 

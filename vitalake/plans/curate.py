@@ -17,7 +17,6 @@ from vitalake.operators import erasure as E
 from vitalake.operators import readings as R
 from vitalake.operators import reports as RP
 from vitalake.operators import warehouse as W
-from vitalake.session import hide_in_plans
 from vitalake.sources.lake import in_parallel, replace_days
 from vitalake.sources.tables import day_tuple, landed_lines, spread
 
@@ -174,7 +173,7 @@ def curate_days(
     curated and warehouse sinks, so a rerun does not restore erased data. With
     ``dedupe`` the warehouse load keeps one row per record id.
     """
-    hide_in_plans(spark, require_salt(salt))
+    require_salt(salt)
     lines = landed_lines(spark, lines_path, days)
     if days is None:
         days = [tuple(r) for r in lines.select("year", "month", "day").distinct().collect()]

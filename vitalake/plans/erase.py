@@ -8,6 +8,7 @@ pseudonym to the earliest request, as one-at-a-time handling would.
 
 from __future__ import annotations
 
+import logging
 import datetime as dt
 import time
 import uuid
@@ -23,7 +24,6 @@ from vitalake.operators import erasure as E
 from vitalake.operators import feed as FD
 from vitalake.operators import readings as R
 from vitalake.plans import swap
-from vitalake.session import hide_in_plans
 from vitalake.sources.lake import FileSystem
 
 HASH = E.HASH
@@ -131,8 +131,6 @@ def run_erasure(
     stores: Stores,
     batch: str | None = None,
     environment: str = "test",
-    fail_after: str | None = None,
-    fail_store: str | None = None,
 ) -> DataFrame:
     """Erase every request of ``requests`` (request_id, patient_id_hash, requested_at).
 
@@ -142,7 +140,6 @@ def run_erasure(
     A store whose rewrite fails, or a request whose rows remain after the
     rewrite, marks only the requests concerned FAILED, with the reason.
     Returns one result row per request, read back from the results table.
-    ``fail_after`` and ``fail_store`` simulate a crash or a failing store in tests.
     """
     batch = batch or f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     started_at = _now()
@@ -173,8 +170,10 @@ def run_erasure(
     if stores.quarantine:
         stores_in_use["quarantine"] = (stores.quarantine, schemas.QUARANTINE, None)
     if stores.raw:
-        hide_in_plans(spark, stores.raw_salt)
         stores_in_use["raw"] = (stores.raw, schemas.LANDED_LINE, raw_keyed(stores.raw_salt))
+    # A partition in the middle of an earlier rewrite can't be seen by a scan, so those are finished first.
+    for root, _, _ in stores_in_use.values():
+        swap.recover(spark, root)
     stores_in_use = {k: v for k, v in stores_in_use.items() if fs.exists(v[0])}
 
     def read(name: str) -> DataFrame:
@@ -208,20 +207,16 @@ def run_erasure(
     # A store whose rewrite fails fails only the requests with rows in it.
     failed: dict[str, str] = {}
 
-    def rewrite(name: str, **kw) -> None:
+    def rewrite(name: str) -> None:
         root, schema, key_of = stores_in_use[name]
         try:
-            if name == fail_store:
-                raise RuntimeError(f"rewrite of {name} failed")
-            swap.rewrite_without(spark, root, schema, hashes, key_of=key_of, affected=affected.get(name, []), **kw)
+            swap.rewrite_without(spark, root, schema, hashes, key_of=key_of, affected=affected.get(name, []))
         except Exception as exc:
-            if fail_after and "stopped" in str(exc):
-                raise
-            failed[name] = f"{name}: {str(exc)[:300]}"
+            failed[name] = f"{name}: {exc}"
 
     for name in stores_in_use:
         if name != "warehouse":
-            rewrite(name, fail_after=fail_after)
+            rewrite(name)
     steps_done["rewrite_partitions"] = _iso(_now())
     if "warehouse" in stores_in_use:
         rewrite("warehouse")
@@ -308,7 +303,7 @@ def record_metrics(spark: SparkSession, outcomes: DataFrame, metrics_root: str,
         samples = metric_samples(outcomes, environment)
         samples.write.mode("overwrite").parquet(f"{metrics_root}/batch={batch}")
     except Exception:
-        pass
+        logging.getLogger(__name__).exception("metrics of batch %s were not recorded", batch)
 
 
 def metric_samples(outcomes: DataFrame, environment: str) -> DataFrame:

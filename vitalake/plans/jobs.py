@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from vitalake import schemas
 from vitalake.functions.hashing import require_salt
-from vitalake.functions.text import has_visible_char
 from vitalake.functions.timeparts import date_parts, instant_literal, utc_date
 from vitalake.operators import erasure as E
 from vitalake.operators import feed as FD
@@ -30,7 +29,7 @@ from vitalake.plans import curate as CU
 from vitalake.plans import erase as ER
 from vitalake.plans import swap as SW
 from vitalake.plans import upkeep as UP
-from vitalake.session import hide_in_plans, work_dir
+from vitalake.session import work_dir
 from vitalake.sources import lake as LK
 from vitalake.sources import tables as TB
 
@@ -69,7 +68,7 @@ def feed(spark: SparkSession, root: str) -> DataFrame:
 
 def validated(spark: SparkSession, root: str, salt: str = TABLE_SALT, keep_object: bool = False) -> DataFrame:
     """Readings with pseudonym, validity and quarantine reason."""
-    hide_in_plans(spark, require_salt(salt))
+    require_salt(salt)
     return R.with_validation(R.pseudonymize(R.readings(parsed_lines(spark, root), keep_object), require_salt(salt)))
 
 
@@ -98,10 +97,9 @@ def parse_event_times(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def pseudonymize_readings(spark: SparkSession, root: str) -> DataFrame:
+def pseudonymize_readings(spark: SparkSession, root: str, salt: str = TABLE_SALT) -> DataFrame:
     """Each reading's patient id next to its salted SHA-256 pseudonym."""
-    hide_in_plans(spark, TABLE_SALT)
-    return R.pseudonymize(R.readings(parsed_lines(spark, root)), TABLE_SALT).select(
+    return R.pseudonymize(R.readings(parsed_lines(spark, root)), require_salt(salt)).select(
         "delivery_file", "line_no", "patient_id", "patient_id_hash"
     )
 
@@ -400,7 +398,12 @@ def subject_footprint(spark: SparkSession, root: str) -> DataFrame:
 
 
 def suppress_erased_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Per arrival day: valid readings a rerun of curation leaves out because of an erasure, and the rest."""
+    """Per arrival day: valid readings a rerun of curation leaves out because of an erasure, and the rest.
+
+    The rerun writes its lake and warehouse without them, next to the counts.
+    """
+    sinks = CU.Sinks.under(work_dir(spark, "suppress"))
+    CU.curate_days(spark, table(root, "vital_lines"), sinks, TABLE_SALT, instant_literal(RUN_CLOCK), requests=requests(spark, root))
     all_days = lines(spark, root).select("year", "month", "day").distinct()
     marked = E.mark_suppressed(validated(spark, root).where("is_valid"), requests(spark, root))
     counts = marked.groupBy("year", "month", "day").agg(
@@ -449,11 +452,14 @@ def dead_letter_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def curate_days(spark: SparkSession, root: str, days=None) -> DataFrame:
-    """Daily curation of every landed day into lake, quarantine, warehouse and dead-letter sinks."""
+def curate_days(spark: SparkSession, root: str, days=None, salt: str = TABLE_SALT, clock: str = RUN_CLOCK) -> DataFrame:
+    """Daily curation of every landed day into lake, quarantine, warehouse and dead-letter sinks.
+
+    The defaults of ``salt`` and ``clock`` belong to the standard tables; give your own for real ids.
+    """
     base = work_dir(spark, "curate_days")
     LK.import_table(warehouse(spark, root), f"{base}/warehouse")
-    return CU.curate_days(spark, table(root, "vital_lines"), CU.Sinks.under(base), TABLE_SALT, instant_literal(RUN_CLOCK), days)
+    return CU.curate_days(spark, table(root, "vital_lines"), CU.Sinks.under(base), salt, instant_literal(clock), days)
 
 
 def load_warehouse_days(spark: SparkSession, root: str, days=None) -> DataFrame:
@@ -470,11 +476,7 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     before = RP.rows_per_partition(warehouse(spark, root)).withColumnRenamed("rows", "rows_before")
     after_rows = RP.rows_per_partition(load_warehouse_days(spark, root)).withColumnRenamed("rows", "rows_after")
     after = spark.createDataFrame(after_rows.collect(), "year string, month string, day string, rows_after bigint")
-    raw = (
-        lines(spark, root)
-        .groupBy("year", "month", "day")
-        .agg(F.count_if(has_visible_char(F.col("line"))).alias("raw_lines"))
-    )
+    raw = raw_line_counts(spark, root).withColumnRenamed("non_blank_lines", "raw_lines")
     keys = ["year", "month", "day"]
     joined = raw.join(before, keys, "full").join(after, keys, "full")
     z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
@@ -559,7 +561,7 @@ def submit_requests(spark: SparkSession, root: str) -> DataFrame:
     """New erasure submissions turned into pseudonymous ledger requests, appended to the ledger."""
     base = work_dir(spark, "submit_requests")
     subs = TB.submissions_table(spark, table(root, "erasure_submissions"))
-    hide_in_plans(spark, require_salt(TABLE_SALT))
+    require_salt(TABLE_SALT)
     reqs = FD.submissions_to_requests(subs, TABLE_SALT)
     ER.append_ledger(spark, f"{base}/ledger", reqs, FD.APPROVED, "submissions")
     return TB.read_parquet(spark, f"{base}/ledger/status=APPROVED/batch=submissions").select(
@@ -631,7 +633,6 @@ def cluster_warehouse(spark: SparkSession, root: str, buckets: int = 16) -> Data
 def encrypt_identifiers(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
     """Quarantined readings' raw ids encrypted with a 32-byte key, and decrypted back."""
     key = key or os.urandom(32)
-    hide_in_plans(spark, key.hex())
     q = validated(spark, root).where(~F.col("is_valid")).select("delivery_file", "line_no", "patient_id")
     enc = UP.encrypt_column(q, "patient_id", key, "patient_id_encrypted")
     return UP.decrypt_column(enc, "patient_id_encrypted", key, "patient_id_decrypted").select(

@@ -108,6 +108,9 @@ def _swap_one(fs: FileSystem, folders: SwapFolders, p: dict) -> None:
 
 
 def _finish(spark: SparkSession, fs: FileSystem, folders: SwapFolders, journal: dict) -> None:
+    missing = [p for p in journal["partitions"] if p["rows_after"] > 0 and not fs.exists(_part_path(folders.root, tuple(p[c] for c in PARTS)))]
+    if missing:
+        raise RuntimeError(f"partitions not in place after the rewrite, backups kept: {missing}")
     fs.delete(folders.backup)
     fs.delete(folders.staging)
     journal["state"] = "done"
@@ -122,7 +125,6 @@ def rewrite_without(
     schema,
     hashes,
     hash_col: str = "patient_id_hash",
-    fail_after: str | None = None,
     key_of=None,
     affected: list[tuple] | None = None,
 ) -> list[dict]:
@@ -136,9 +138,7 @@ def rewrite_without(
     the table does not store the pseudonym (raw lines hash their ids on the
     fly). ``affected`` lists the (year, month, day) partitions already known to
     hold the pseudonyms, from an earlier scan; without it one discovery scan of
-    the pseudonym and partition columns finds them. ``fail_after`` ('stage',
-    'journal' or 'swap') stops the run at that point, to test that a rerun
-    completes the work.
+    the pseudonym and partition columns finds them.
     """
     recover(spark, root)
     fs = FileSystem(spark)
@@ -174,7 +174,7 @@ def rewrite_without(
     if not stats:
         return []
     hit_days = [tuple(r[c] for c in PARTS) for r in stats]
-    fs.write_text(folders.journal, json.dumps({"run_id": folders.run_id, "state": "staging", "partitions": []}))
+    fs.replace_text(folders.journal, json.dumps({"run_id": folders.run_id, "state": "staging", "partitions": []}))
     survivors = flagged.where(in_days(hit_days) & ~F.col("_hit")).select(*schema.fieldNames())
     lake_writer(survivors, PARTS).mode("overwrite").save(folders.staging)
     staged_counts = {}
@@ -202,15 +202,8 @@ def rewrite_without(
                 "files_before": int(r["files_before"]),
             }
         )
-    if fail_after == "stage":
-        raise RuntimeError("stopped after staging")
     journal = {"run_id": folders.run_id, "state": "swapping", "partitions": partitions}
-    fs.write_text(folders.journal, json.dumps(journal))
-    if fail_after == "journal":
-        raise RuntimeError("stopped after journal")
-    if fail_after == "swap":
-        _swap(fs, folders, partitions[: max(1, len(partitions) // 2)])
-        raise RuntimeError("stopped during swap")
+    fs.replace_text(folders.journal, json.dumps(journal))
     _swap(fs, folders, partitions)
     _finish(spark, fs, folders, journal)
     after = in_parallel(lambda p: len(fs.list_files(_part_path(root, (p["year"], p["month"], p["day"])))), partitions)

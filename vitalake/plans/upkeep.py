@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from vitalake import schemas
 from vitalake.functions.timeparts import partition_date
+from vitalake.functions.hashing import secret
+from vitalake.operators.erasure import in_days
 from vitalake.sources.lake import FileSystem, lake_writer, partition_dir
 
 PARTS = ["year", "month", "day"]
@@ -59,9 +61,7 @@ def archive_partitions(spark: SparkSession, hot_root: str, cold_root: str, as_of
     old = aged_partitions(hot, as_of, days).collect()
     if not old:
         return spark.createDataFrame([], "year string, month string, day string, rows bigint")
-    pred = F.lit(False)
-    for r in old:
-        pred = pred | ((F.col("year") == r["year"]) & (F.col("month") == r["month"]) & (F.col("day") == r["day"]))
+    pred = in_days([(r["year"], r["month"], r["day"]) for r in old])
     moving = hot.where(pred)
     lake_writer(moving, PARTS).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(cold_root)
     cold = spark.read.schema(schemas.CURATED).parquet(cold_root).where(pred)
@@ -83,7 +83,10 @@ def register_table(spark: SparkSession, name: str, root: str, schema=schemas.CUR
 
     Schemas of the files are merged, and all partitions are recovered so none reads as empty.
     """
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    known = {f.name for f in schema.fields}
+    merged = spark.read.option("mergeSchema", "true").parquet(root).schema
+    fields = [*schema.fields, *(f for f in merged.fields if f.name not in known)]
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (year, month, day) "
@@ -97,16 +100,13 @@ def cluster_by_pseudonym(spark: SparkSession, df: DataFrame, name: str, path: st
     """Store a table bucketed by pseudonym, each file sorted by (timestamp, pseudonym).
 
     All rows of a pseudonym land in files of one bucket, so an erasure or a
-    patient lookup reads one bucket. A salt spreads each bucket over several
-    tasks, so a patient holding a large share of the rows is written by many
-    tasks instead of one; each task writes one sorted file per bucket it holds.
+    patient lookup reads one bucket. Rows are dealt out as the buckets are, so
+    each bucket is one file in that order.
     Returns the stored rows with their bucket, read from the file names.
     """
-    spread = max(1, spark.sparkContext.defaultParallelism // buckets)
-    salt = F.pmod(F.xxhash64("record_id", "timestamp", "loaded_at"), F.lit(spread))
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     (
-        df.repartition(buckets * spread, F.col("patient_id_hash"), salt)
+        df.repartition(buckets, "patient_id_hash")
         .write.option("path", path)
         .bucketBy(buckets, "patient_id_hash")
         .sortBy("timestamp", "patient_id_hash")
@@ -119,12 +119,12 @@ def cluster_by_pseudonym(spark: SparkSession, df: DataFrame, name: str, path: st
 
 def encrypt_column(df: DataFrame, column: str, key: bytes, out: str) -> DataFrame:
     """AES-GCM encryption of a text column with a 16, 24 or 32-byte key (null stays null)."""
-    return df.withColumn(out, F.aes_encrypt(F.col(column), F.unhex(F.lit(key.hex())), F.lit("GCM")))
+    return df.withColumn(out, F.aes_encrypt(F.col(column), F.unhex(secret(key.hex())), F.lit("GCM")))
 
 
 def decrypt_column(df: DataFrame, column: str, key: bytes, out: str) -> DataFrame:
     """Inverse of ``encrypt_column``: the original text back."""
-    return df.withColumn(out, F.aes_decrypt(F.col(column), F.unhex(F.lit(key.hex())), F.lit("GCM")).cast("string"))
+    return df.withColumn(out, F.aes_decrypt(F.col(column), F.unhex(secret(key.hex())), F.lit("GCM")).cast("string"))
 
 
 def unique_table_name(prefix: str) -> str:

@@ -57,19 +57,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/vitalake/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def hide_in_plans(spark: SparkSession, secret: str) -> None:
-    """Redact a secret (a salt or a key) wherever Spark prints plans or SQL text.
-
-    Adds the literal to ``spark.sql.redaction.string.regex``, which Spark
-    applies to ``explain()`` output and query descriptions. Logs written by
-    other code are not covered.
-    """
-    import re
-
-    current = spark.conf.get("spark.sql.redaction.string.regex", None)
-    pattern = re.escape(secret)
-    if current and pattern in current:
-        return
-    spark.conf.set("spark.sql.redaction.string.regex", f"{current}|{pattern}" if current else pattern)

@@ -35,12 +35,14 @@ class FileSystem:
     def mkdirs(self, path: str) -> None:
         self._fs(path).mkdirs(self._path(path))
 
-    def rename(self, src: str, dst: str) -> bool:
+    def rename(self, src: str, dst: str) -> None:
+        """Move a file or folder; Hadoop reports a failed move by its result, which raises here."""
         parent = self._path(dst).getParent()
         fs = self._fs(src)
         if parent is not None and not fs.exists(parent):
             fs.mkdirs(parent)
-        return bool(fs.rename(self._path(src), self._path(dst)))
+        if not fs.rename(self._path(src), self._path(dst)):
+            raise OSError(f"could not move {src} to {dst}")
 
     def delete(self, path: str) -> bool:
         """Remove a path this library created (recursively)."""
@@ -70,6 +72,13 @@ class FileSystem:
         finally:
             stream.close()
 
+    def replace_text(self, path: str, text: str) -> None:
+        """Write a small file whole or not at all: under another name first, then moved."""
+        self.write_text(f"{path}.new", text)
+        if self.exists(path):
+            self.delete(path)
+        self.rename(f"{path}.new", path)
+
     def read_text(self, path: str) -> str:
         fs = self._fs(path)
         stream = fs.open(self._path(path))

@@ -1,7 +1,11 @@
 """Incremental curation: each micro-batch of landed lines goes through the same
 row-by-row curation as the daily job and is added to the touched days of all
 sinks under batch-named files. A replayed batch replaces its own files, so the
-sinks end exactly as one batch run over all days would leave them."""
+sinks end exactly as one batch run over all days would leave them.
+
+An erasure may rewrite a day between two batches. So the stream notes, beside
+the warehouse, which days it has taken over from earlier bulk loads, which are
+cleared only then, and which batches are complete, which a replay leaves alone."""
 
 from __future__ import annotations
 
@@ -14,7 +18,6 @@ from vitalake.functions.hashing import require_salt
 from vitalake.functions.numeric import percentage
 from vitalake.operators import reports as RP
 from vitalake.plans.curate import Sinks, classify, sink_frames
-from vitalake.session import hide_in_plans
 from vitalake.sources.lake import FileSystem, drop_foreign_files, in_parallel, write_batch_files
 from vitalake.sources.tables import spread
 from vitalake.streaming.common import with_trigger
@@ -34,15 +37,23 @@ def curate_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start curating a stream of landed lines into the lake, quarantine and warehouse sinks."""
-    hide_in_plans(lines.sparkSession, require_salt(salt))
+    require_salt(salt)
+
+    notes = f"{sinks.warehouse.rstrip('/')}.stream"
 
     def curate_batch(batch: DataFrame, batch_id: int) -> None:
+        fs = FileSystem(batch.sparkSession)
+        if fs.exists(f"{notes}/batches/{batch_id}"):
+            return
         classified = classify(spread(batch), salt).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             f = sink_frames(classified, clock, requests)
             # The stream owns every day it touches: rows an earlier bulk load put there go.
             touched = [tuple(r) for r in batch.select(*PARTS).distinct().collect()]
-            drop_foreign_files(batch.sparkSession, sinks.warehouse, touched)
+            new_days = [d for d in touched if not fs.exists(f"{notes}/days/{'-'.join(d)}")]
+            drop_foreign_files(batch.sparkSession, sinks.warehouse, new_days)
+            for day in new_days:
+                fs.write_text(f"{notes}/days/{'-'.join(day)}", "")
             writes = [
                 lambda: write_batch_files(f.curated, sinks.curated, batch_id, PARTS),
                 lambda: write_batch_files(f.quarantine, sinks.quarantine, batch_id, PARTS),
@@ -53,6 +64,7 @@ def curate_stream(
             ]
             # Independent sinks: their jobs and file moves run side by side.
             in_parallel(lambda write: write(), writes)
+            fs.write_text(f"{notes}/batches/{batch_id}", "")
         finally:
             classified.unpersist()
 

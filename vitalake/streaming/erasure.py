@@ -27,12 +27,16 @@ def erasure_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start erasing requests from a stream of feed rows (seq, received_at, payload)."""
-    events = FD.decode_events(feed, first_only=False).where(FD.triggers_erasure(on_update))
+    seen_root = f"{stores.results}/_seen"
 
     def erase_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = f"stream-{batch_id:010d}"
-        reqs = FD.actionable_requests(batch, on_update=on_update)
+        new = batch
+        if FileSystem(spark).exists(seen_root):
+            seen = spark.read.schema("seq bigint, batch string").parquet(seen_root).where(F.col("batch") != tag)
+            new = batch.join(seen.select("seq"), "seq", "left_anti")
+        reqs = FD.actionable_requests(FD.decode_events(new), on_update=on_update)
         if FileSystem(spark).exists(stores.results):
             done = (
                 spark.read.schema(ER.RESULT_SCHEMA + ", batch string")
@@ -42,8 +46,9 @@ def erasure_stream(
             )
             reqs = reqs.join(done, "request_id", "left_anti")
         ER.run_erasure(spark, reqs, stores, batch=tag, environment=environment)
+        batch.select("seq").distinct().write.mode("overwrite").parquet(f"{seen_root}/batch={tag}")
 
-    writer = events.writeStream.foreachBatch(erase_batch).option("checkpointLocation", checkpoint)
+    writer = feed.writeStream.foreachBatch(erase_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 

@@ -1,9 +1,8 @@
 """Streaming request ledger: keep the latest state of every request from the change feed.
 
 The fold is a streaming aggregation keyed by request id, so Spark keeps the
-per-request state in its state store and checkpoints it. Deliveries of a seq
-after the first are dropped by streaming deduplication, which matches the
-batch rule (first delivery wins) when the feed arrives in delivery order. No
+per-request state in its state store and checkpoints it. Repeated deliveries
+need no state of their own: of equal seqs the fold keeps the first received. No
 watermark is used, so a late event is never dropped.
 """
 
