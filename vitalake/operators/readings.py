@@ -39,7 +39,9 @@ def classify_lines(lines: DataFrame, keep_object: bool = False) -> DataFrame:
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     base = list(lines.columns)
     stripped = lines.select(*base, strip_ws(F.col("line")).alias("_text"))
-    parsed = stripped.select(*base, "_text", J.single_object(F.col("_text")).alias("_obj"))
+    # The parsed object leaves through a generator, so that no field or filter above parses the
+    # text again, while Spark still drops the fields that a query doesn't use.
+    parsed = stripped.select("*", F.explode(F.array(J.single_object(F.col("_text")))).alias("_obj"))
     o = F.col("_obj")
     kind = F.when(F.length("_text") == 0, F.lit(BLANK)).when(o.isNotNull(), F.lit(READING)).otherwise(
         F.lit(DEAD_LETTER)
@@ -64,7 +66,7 @@ def classify_lines(lines: DataFrame, keep_object: bool = False) -> DataFrame:
     ]
     if keep_object:
         fields.append(o.alias("json"))
-    return parsed.select(*base, F.inline(F.array(F.struct(*fields))))
+    return parsed.select(*base, *fields)
 
 
 def readings(lines: DataFrame, keep_object: bool = False) -> DataFrame:
