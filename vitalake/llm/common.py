@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+from functools import cache
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import vitalake
 from vitalake.session import work_dir
 
 
+@cache
+def _archive() -> str:
+    root = Path(vitalake.__file__).resolve().parent
+    return shutil.make_archive(str(Path(tempfile.mkdtemp()).resolve() / "vitalake"), "zip", root.parent, root.name)
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to Python workers, for clusters where it isn't installed."""
+    spark.sparkContext.addPyFile(_archive())
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table of a folder of Parquet tables."""
+    share_package(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

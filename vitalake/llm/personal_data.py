@@ -13,6 +13,7 @@ the further candidates become spans. All work on texts is done by built-in funct
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,11 @@ AGAINST = "version|release|isbn|order|invoice|token|build|serial|section"
 CONTEXT = 24
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often and in whatever loops it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _totals(sizes: Column) -> Column:
     """Running totals of an array, from 0 on; one element longer than the array.
 
@@ -48,8 +54,9 @@ def _totals(sizes: Column) -> Column:
     scan = lambda a: F.aggregate(a, F.array(F.lit(0).cast("long")), lambda acc, x: F.array_append(acc, F.element_at(acc, -1) + x))
     last = F.floor((F.size(sizes) - 1) / 256).cast("int")
     blocks = F.transform(F.sequence(F.lit(0), last), lambda i: scan(F.slice(sizes, i * 256 + 1, 256)))
-    before = scan(F.transform(blocks, lambda b: F.element_at(b, -1)))
-    return F.flatten(F.transform(blocks, lambda b, i: F.transform(F.slice(b, 1, F.size(b) - 1), lambda x: x + F.get(before, i))))
+    ends = lambda blocks: scan(F.transform(blocks, lambda b: F.element_at(b, -1)))
+    moved = lambda blocks, before: F.transform(blocks, lambda b, i: _once(F.get(before, i), lambda a: F.transform(F.slice(b, 1, F.size(b) - 1), lambda x: x + a)))
+    return _once(blocks, lambda blocks: _once(ends(blocks), lambda before: F.flatten(moved(blocks, before))))
 
 
 def _passes(kind: str, match: Column) -> Column:
@@ -69,7 +76,10 @@ def _found(text: Column, kind: str, pattern: str, base: bool) -> Column:
     none = F.array().cast("array<struct<start:bigint,kind:int,end:bigint,match:string,before:string,after:string,base:boolean,wider:boolean>>")
 
     def located(found: Column, gaps: Column) -> Column:
-        starts = _totals(F.transform(found, lambda m, i: (F.char_length(m) + F.char_length(F.get(gaps, i))).cast("long")))
+        sizes = F.transform(found, lambda m, i: (F.char_length(m) + F.char_length(F.get(gaps, i))).cast("long"))
+        return _once(_totals(sizes), lambda starts: placed(found, gaps, starts))
+
+    def placed(found: Column, gaps: Column, starts: Column) -> Column:
         return F.transform(
             found,
             lambda m, i: F.struct(
@@ -84,9 +94,7 @@ def _found(text: Column, kind: str, pattern: str, base: bool) -> Column:
             ),
         )
 
-    # Each array is named once, by a lambda over a one-element array, so that the text is searched only once.
-    once = lambda value, use: F.element_at(F.transform(F.array(value), use), 1)
-    return once(matches, lambda m: F.when(F.size(m) > 0, once(F.split(text, pattern, -1), lambda g: located(m, g))).otherwise(none))
+    return _once(matches, lambda m: F.when(F.size(m) > 0, _once(F.split(text, pattern, -1), lambda g: located(m, g))).otherwise(none))
 
 
 def candidates(text: Column) -> Column:
@@ -96,9 +104,8 @@ def candidates(text: Column) -> Column:
     """
     base = F.concat(*(_found(text, kind, BASE[kind], True) for kind in KINDS))
     wider = F.concat(*(_found(text, kind, pattern, False) for kind, pattern in WIDER.items()))
-    sure = F.filter(base, lambda b: b["base"])
-    apart = lambda w: ~F.exists(sure, lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"]))
-    return F.concat(base, F.filter(wider, apart))
+    apart = lambda w, found: ~F.exists(found, lambda b: b["base"] & (b["start"] < w["end"]) & (w["start"] < b["end"]))
+    return _once(base, lambda found: F.concat(found, F.filter(wider, lambda w: apart(w, found))))
 
 
 def votes(c: Column) -> Column:
@@ -204,7 +211,7 @@ def redact(text: Column, found: Column) -> Column:
         return F.when(s["start"] >= acc["at"], done).otherwise(acc)
 
     rest = lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(text, (acc["at"] + 1).cast("int"), F.char_length(text)))
-    return F.when(F.size(found) > 0, F.aggregate(found, begin, step, rest)).otherwise(text)
+    return _once(found, lambda spans: F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, rest)).otherwise(text))
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:

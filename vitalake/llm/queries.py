@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.llm import digests, language, mixing, near_copies, personal_data, pieces, repeated_text, shards, top_k
-from vitalake.llm.common import documents, text_or_empty
+from vitalake.llm.common import documents, share_package, text_or_empty
 
 #: Shares of the training mix: by domain, by language and, within a language, equal for all sources.
 MIX = {
@@ -87,5 +87,6 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest inner product."""
+    share_package(spark)
     vectors = top_k.whole_numbers(spark.read.parquet(f"{folder}/embeddings.parquet"))
     return top_k.top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0))
