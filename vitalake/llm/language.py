@@ -23,7 +23,7 @@ WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 #: Rows of weights for hashed features, and words that pass through the chain together.
 ROWS, CHAIN = 1 << 16, 64
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 
 
 @dataclass

@@ -299,6 +299,7 @@ def encode(text: Column, model: bytes) -> Column:
     def ids(texts: pa.Array) -> pa.Array:
         encoder = _encoder(model)
         done = [encoder.encode(block) for block in _blocks(texts)]
+        encoder.forget()  # the worker may go on with other work and needs the memory
         counts = np.concatenate([c for _, c in done]) if done else np.empty(0, np.int64)
         flat = np.concatenate([f for f, _ in done]) if done else np.empty(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(flat, pa.int32()))
