@@ -17,7 +17,7 @@ PARTIAL = {"run_erasure_batch_counts": ("run_erasure_batch", ["request_id", "sta
 SLOW = {
     "run_erasure_batch_counts", "erase_quarantine_rows", "erase_warehouse_rows", "curate_days", "verify_erasure",
     "erase_raw_lines", "expire_partitions", "archive_partitions", "register_curated_catalog", "load_warehouse_days",
-    "load_reconciliation", "submit_requests",
+    "load_reconciliation", "submit_requests", "erase_submitted_requests",
 }
 # Stream queries live with their stream drivers; they are compared in the driver-side tests.
 STREAMS = {"stream_request_state", "curate_stream", "stream_validation_counts", "land_reading_stream"}

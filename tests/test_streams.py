@@ -7,6 +7,7 @@ import json
 import os
 
 from vitalake.schemas import LANDED_LINE
+from vitalake.sources.tables import landed_text
 from vitalake.streaming import landing
 
 
@@ -40,7 +41,7 @@ def test_landing_stream_is_exact_and_restartable(spark, scratch):
     spark.createDataFrame(lines("06", second, start=10), LANDED_LINE).coalesce(1).write.mode("append").parquet(src)
     run()
 
-    landed = landing.read_landed(spark, f"{scratch}/landed")
+    landed = landed_text(spark, f"{scratch}/landed")
     got = sorted((r["day"], r["line"]) for r in landed.collect())
     assert got == sorted([("05", first[0]), ("05", first[1]), ("06", second[0])])
     counts = {r["day"]: (r["landed_lines"], r["dead_letter_lines"], r["blank_lines"]) for r in landing.landed_counts(spark, f"{scratch}/counts").collect()}

@@ -45,6 +45,18 @@ def test_archive_keeps_rows_and_erasure_reaches_cold_copy(spark, scratch):
     assert TB.curated_table(spark, hot).count() == 0 and TB.curated_table(spark, cold).count() == 0
 
 
+def test_tiers_read_as_one_table(spark, scratch):
+    df = lake(spark, [("2024", "01", "15"), ("2024", "01", "16"), ("2024", "01", "17")])
+    hot, cold = import_table(df, f"{scratch}/hot"), f"{scratch}/cold"
+    tiers = lambda: sorted((r["day"], r["tier"]) for r in UP.read_tiers(spark, hot, cold).collect())
+    assert tiers() == [("15", "hot"), ("16", "hot"), ("17", "hot")]  # no archive yet
+    import_table(df.where("day = '17'"), cold)  # a copy that was not yet followed by the removal
+    assert tiers() == [("15", "hot"), ("16", "hot"), ("17", "hot")]
+    UP.archive_partitions(spark, hot, cold, "2024-04-15", 90)
+    assert tiers() == [("15", "archived"), ("16", "archived"), ("17", "hot")]
+    assert {r["tier"] for r in UP.read_tiers(spark, f"{scratch}/none", cold).collect()} == {"archived"}
+
+
 def test_catalog_table_has_text_partitions(spark, small):
     df = jobs.register_curated_catalog(spark, small)
     assert dict(df.dtypes)["month"] == "string"

@@ -18,7 +18,7 @@ from vitalake.operators import readings as R
 from vitalake.operators import reports as RP
 from vitalake.operators import warehouse as W
 from vitalake.sources.lake import in_parallel, replace_days
-from vitalake.sources.tables import day_tuple, landed_lines, spread
+from vitalake.sources.tables import day_tuple, landed_lines, landed_text, spread
 
 REPORT_COLUMNS = [
     "year",
@@ -173,8 +173,38 @@ def curate_days(
     curated and warehouse sinks, so a rerun does not restore erased data. With
     ``dedupe`` the warehouse load keeps one row per record id.
     """
+    return curate_lines(landed_lines(spark, lines_path, days), sinks, salt, clock, days, requests, dedupe)
+
+
+def curate_text_days(
+    spark: SparkSession,
+    landed_root: str,
+    sinks: Sinks,
+    salt: str,
+    clock: Column,
+    days: list | None = None,
+    requests: DataFrame | None = None,
+    dedupe: bool = False,
+) -> DataFrame:
+    """As ``curate_days``, from JSON-lines text in day folders as the landing stream stores it.
+
+    Dead letters name the text file they come from; line numbers and arrival times aren't known.
+    """
+    lines = landed_text(spark, landed_root, days)
+    return curate_lines(lines, sinks, salt, clock, days, requests, dedupe)
+
+
+def curate_lines(
+    lines: DataFrame,
+    sinks: Sinks,
+    salt: str,
+    clock: Column,
+    days: list | None = None,
+    requests: DataFrame | None = None,
+    dedupe: bool = False,
+) -> DataFrame:
+    """Curate landed lines, all of the arrival days ``days``, from wherever they were read."""
     require_salt(salt)
-    lines = landed_lines(spark, lines_path, days)
     if days is None:
         days = [tuple(r) for r in lines.select("year", "month", "day").distinct().collect()]
     days = sorted({day_tuple(d) for d in days})

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalake import schemas
-from vitalake.functions.hashing import pseudonym
+from vitalake.functions.hashing import pseudonym, require_salt
 from vitalake.operators import erasure as E
 from vitalake.operators import feed as FD
 from vitalake.operators import readings as R
@@ -297,6 +297,35 @@ def run_erasure(
     return out
 
 
+def file_submissions(spark: SparkSession, ledger_root: str, submissions: DataFrame, salt: str) -> None:
+    """Add submissions to the request ledger as approved, by pseudonym only; known request ids are left out."""
+    new = FD.submissions_to_requests(submissions, require_salt(salt))
+    if FileSystem(spark).exists(ledger_root):
+        known = ledger_state(spark, ledger_root).select(F.col("request_id").alias("_known"))
+        new = new.join(known, F.col("request_id").eqNullSafe(F.col("_known")), "left_anti")
+    append_ledger(spark, ledger_root, new, FD.APPROVED, f"submissions-{uuid.uuid4().hex[:12]}")
+
+
+def erase_open_requests(spark: SparkSession, stores: Stores) -> DataFrame:
+    """Erase every open request of the ledger and report all requests with their results so far.
+
+    A request needs an id and a pseudonym to be carried out; others stay as they
+    are, with zeros. A request that an interrupted run left in processing is taken up again.
+    """
+    usable = (F.length("request_id") > 0) & F.col(HASH).isNotNull()
+    is_open = F.col("status").isin(FD.APPROVED, FD.PROCESSING)
+    due = ledger_state(spark, stores.ledger).where(usable & is_open)
+    if not due.isEmpty():
+        run_erasure(spark, due, stores)
+    counts = ["partitions_affected", "curated_rows_deleted", "warehouse_rows_deleted"]
+    state = ledger_state(spark, stores.ledger).select("request_id", "status")
+    if not FileSystem(spark).exists(stores.results):
+        return state.select("*", F.lit(0).alias(counts[0]), *[F.lit(0).cast("bigint").alias(c) for c in counts[1:]])
+    stored = spark.read.schema(RESULT_SCHEMA).parquet(stores.results)
+    done = stored.groupBy("request_id").agg(F.max(counts[0]).alias(counts[0]), *[F.sum(c).alias(c) for c in counts[1:]])
+    return state.join(done, "request_id", "left").select("request_id", "status", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+
+
 def record_metrics(spark: SparkSession, outcomes: DataFrame, metrics_root: str, batch: str, environment: str) -> None:
     """Append the batch's metric samples; a metrics failure never fails the erasure."""
     try:

@@ -27,6 +27,7 @@ from vitalake.operators import reports as RP
 from vitalake.operators import warehouse as W
 from vitalake.plans import curate as CU
 from vitalake.plans import erase as ER
+from vitalake.plans import export as EX
 from vitalake.plans import swap as SW
 from vitalake.plans import upkeep as UP
 from vitalake.session import work_dir
@@ -132,9 +133,9 @@ def quarantine_reasons(spark: SparkSession, root: str) -> DataFrame:
     return RP.quarantine_reason_counts(validated(spark, root))
 
 
-def curated_rows(spark: SparkSession, root: str) -> DataFrame:
+def curated_rows(spark: SparkSession, root: str, salt: str = TABLE_SALT, clock: str = RUN_CLOCK) -> DataFrame:
     """Curated lake rows built from the valid readings (no raw id)."""
-    return R.curated_rows(validated(spark, root).where("is_valid"), instant_literal(RUN_CLOCK))
+    return R.curated_rows(validated(spark, root, salt).where("is_valid"), instant_literal(clock))
 
 
 def validation_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -569,6 +570,20 @@ def submit_requests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def erase_submitted_requests(spark: SparkSession, root: str) -> DataFrame:
+    """New submissions from raw patient id to finished erasure; status and erased rows per request."""
+    stores = erasure_stores(spark, root, work_dir(spark, "erase_submitted"))
+    ER.file_submissions(spark, stores.ledger, TB.submissions_table(spark, table(root, "erasure_submissions")), TABLE_SALT)
+    return ER.erase_open_requests(spark, stores)
+
+
+def export_subject_data(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading held on each person who asked for erasure, stored in one folder per request."""
+    raw = R.pseudonymize(R.readings(parsed_lines(spark, root)), require_salt(TABLE_SALT))
+    held = {"raw": raw, "curated": curated(spark, root), "warehouse": warehouse(spark, root)}
+    return EX.export_readings(held, requests(spark, root), work_dir(spark, "subject_export"))
+
+
 # --- upkeep ---------------------------------------------------------------------------------
 
 
@@ -600,6 +615,14 @@ def archive_partitions(spark: SparkSession, root: str, as_of: str = AS_OF, days:
     return UP.archive_partitions(spark, hot, f"{base}/cold", as_of, days)
 
 
+def read_hot_and_archived(spark: SparkSession, root: str, as_of: str = "2024-02-15", days: int = 90) -> DataFrame:
+    """The whole lake as one table after its old partitions were archived, with the tier of each row."""
+    base = work_dir(spark, "tiers")
+    hot = LK.import_table(curated(spark, root), f"{base}/hot")
+    UP.archive_partitions(spark, hot, f"{base}/cold", as_of, days)
+    return UP.read_tiers(spark, hot, f"{base}/cold")
+
+
 def register_curated_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Register the lake as a partitioned catalog table and count rows per partition through it."""
     base = work_dir(spark, "catalog")

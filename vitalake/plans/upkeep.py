@@ -13,6 +13,7 @@ from vitalake.functions.timeparts import partition_date
 from vitalake.functions.hashing import secret
 from vitalake.operators.erasure import in_days
 from vitalake.sources.lake import FileSystem, lake_writer, partition_dir
+from vitalake.sources.tables import curated_table
 
 PARTS = ["year", "month", "day"]
 
@@ -78,6 +79,22 @@ def archive_partitions(spark: SparkSession, hot_root: str, cold_root: str, as_of
     )
 
 
+def read_tiers(spark: SparkSession, hot_root: str, cold_root: str) -> DataFrame:
+    """The lake and its archive as one table; ``tier`` tells where a row lies.
+
+    A partition found in both places counts once, from the hot lake: archiving
+    removes it there only after the copy is complete. Either root may be missing.
+    """
+    fs = FileSystem(spark)
+    hot_days = [tuple(p.split("=", 1)[1] for p in path.split("/")[-3:]) for path in fs.glob(f"{hot_root}/year=*/month=*/day=*")]
+
+    def tier(root: str, name: str) -> DataFrame:
+        rows = curated_table(spark, root) if fs.exists(root) else spark.createDataFrame([], schemas.CURATED)
+        return rows.select(*schemas.CURATED_COLUMNS, F.lit(name).alias("tier"))
+
+    return tier(hot_root, "hot").unionByName(tier(cold_root, "archived").where(~in_days(hot_days)))
+
+
 def register_table(spark: SparkSession, name: str, root: str, schema=schemas.CURATED) -> DataFrame:
     """Register a partitioned Parquet folder as a catalog table with string partition columns.
 

@@ -53,6 +53,20 @@ def landed_lines(spark: SparkSession, path: str, days: Iterable | None = None) -
     return df
 
 
+def landed_text(spark: SparkSession, root: str, days: Iterable | None = None) -> DataFrame:
+    """Landed JSON-lines text in day folders, with the columns of ``landed_lines``.
+
+    Only a line feed ends a line. The day comes from the folder and stays
+    zero-padded text; line number and arrival time aren't stored and are null.
+    """
+    schema = "value string, year string, month string, day string"
+    text = spark.read.schema(schema).option("lineSep", "\n").text(root)
+    if days is not None:
+        text = text.where(days_predicate(list(days)))
+    known = {"delivery_file": F.col("_metadata.file_name"), "line": F.col("value"), **{c: F.col(c) for c in ("year", "month", "day")}}
+    return text.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.LANDED_LINE.fields])
+
+
 def curated_table(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.CURATED).select(*schemas.CURATED_COLUMNS)
 

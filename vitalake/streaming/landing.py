@@ -72,9 +72,3 @@ def landed_counts(spark: SparkSession, counts_root: str) -> DataFrame:
         .groupBy(*PARTS)
         .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("landed_lines", "dead_letter_lines", "blank_lines")])
     )
-
-
-def read_landed(spark: SparkSession, landed_root: str) -> DataFrame:
-    """The landed JSON-lines text with its arrival day (zero-padded text, never inferred)."""
-    schema = "value string, year string, month string, day string"
-    return spark.read.schema(schema).text(landed_root).select(F.col("value").alias("line"), *PARTS)
