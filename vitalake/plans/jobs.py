@@ -28,6 +28,8 @@ from vitalake.operators import warehouse as W
 from vitalake.plans import curate as CU
 from vitalake.plans import erase as ER
 from vitalake.plans import export as EX
+from vitalake.plans import rekey as RK
+from vitalake.plans import release as RL
 from vitalake.plans import swap as SW
 from vitalake.plans import upkeep as UP
 from vitalake.session import work_dir
@@ -36,6 +38,8 @@ from vitalake.sources import tables as TB
 
 # Salt the standard tables were pseudonymized with.
 TABLE_SALT = "fixture-salt-0123456789abcdef-0123456789"
+# Salt that replaces it in a rotation.
+NEXT_SALT = "rotated-salt-0123456789abcdef-0123456789"
 # Run clock of the curation jobs over the standard tables.
 RUN_CLOCK = "2024-04-01T00:00:00Z"
 # Reference date of the retention and archive sweeps.
@@ -584,6 +588,42 @@ def export_subject_data(spark: SparkSession, root: str) -> DataFrame:
     return EX.export_readings(held, requests(spark, root), work_dir(spark, "subject_export"))
 
 
+def rotate_salt(spark: SparkSession, root: str, old: str = TABLE_SALT, new: str = NEXT_SALT) -> DataFrame:
+    """New pseudonyms for every known patient in lake, warehouse and request ledger; each stored row's hash afterwards."""
+    base = work_dir(spark, "rotate_salt")
+    # Requests are stored by day too; those without a time go to the first day of the calendar.
+    asked = F.coalesce("requested_at", F.timestamp_seconds(F.lit(0)))
+    tables = {
+        "curated": (curated(spark, root), "record_id"),
+        "warehouse": (warehouse(spark, root), "record_id"),
+        "requests": (state(spark, root).select("*", *date_parts(utc_date(asked))), "request_id"),
+    }
+    ids = RK.known_ids(R.readings(parsed_lines(spark, root)))
+    stores = {LK.import_table(df, f"{base}/{name}"): df.schema for name, (df, _) in tables.items()}
+    RK.rotate_salt(spark, stores, ids, old, new)
+    out = None
+    for (name, (_, key)), (path, schema) in zip(tables.items(), stores.items()):
+        rows = TB.read_parquet(spark, path, schema).select(F.lit(name).alias("store"), F.col(key).alias("row_id"), E.HASH)
+        out = rows if out is None else out.unionByName(rows)
+    return RK.with_rekeyed(out, ids, new).select("store", "row_id", E.HASH, "rekeyed")
+
+
+def repair_pseudonyms(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse rows with a damaged pseudonym or a raw id in its place, each with its repair."""
+    base = work_dir(spark, "repair_pseudonyms")
+    stored = LK.import_table(warehouse(spark, root), f"{base}/warehouse")
+    ids = RK.known_ids(R.readings(parsed_lines(spark, root)))
+    return RK.repair_pseudonyms(spark, stored, schemas.WAREHOUSE, f"{base}/unresolved", ids, TABLE_SALT)
+
+
+def release_quarantine(spark: SparkSession, root: str, minimum: float = 0, maximum: float = 350) -> DataFrame:
+    """Quarantined readings that pass corrected heart-rate limits, moved to lake and warehouse."""
+    sinks = CU.Sinks.under(work_dir(spark, "release_quarantine"))
+    clock = instant_literal(RUN_CLOCK)
+    CU.curate_days(spark, table(root, "vital_lines"), sinks, TABLE_SALT, clock)
+    return RL.release_quarantine(spark, sinks, clock, minimum, maximum)
+
+
 # --- upkeep ---------------------------------------------------------------------------------
 
 

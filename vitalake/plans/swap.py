@@ -213,6 +213,32 @@ def rewrite_without(
     return partitions
 
 
+def replace_days(spark: SparkSession, root: str, schema, rows: DataFrame, expected: dict[tuple, int], writer=lake_writer) -> None:
+    """Put ``rows`` in place of whole day partitions; a crash leaves all of them old or, after ``recover``, all new.
+
+    ``expected`` maps each day to replace to the rows it must have afterwards (0
+    removes it). If the staged rows differ, nothing changes. Call ``recover``
+    before reading the table that ``rows`` come from.
+    """
+    if not expected:
+        return
+    fs = FileSystem(spark)
+    folders = SwapFolders(root, f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}")
+    fs.replace_text(folders.journal, json.dumps({"run_id": folders.run_id, "state": "staging", "partitions": []}))
+    writer(rows.select(*schema.fieldNames()), PARTS).mode("overwrite").save(folders.staging)
+    staged = spark.read.schema(schema).parquet(folders.staging).groupBy(*PARTS).agg(F.count(F.lit(1)).alias("n"))
+    found = {tuple(r[c] for c in PARTS): r["n"] for r in staged.collect()}
+    if found != {day: n for day, n in expected.items() if n}:
+        fs.delete(folders.staging)
+        fs.delete(folders.journal)
+        raise RuntimeError(f"staged rows of {root} do not add up; nothing was changed")
+    partitions = [{**dict(zip(PARTS, day)), "rows_after": n} for day, n in expected.items()]
+    journal = {"run_id": folders.run_id, "state": "swapping", "partitions": partitions}
+    fs.replace_text(folders.journal, json.dumps(journal))
+    _swap(fs, folders, partitions)
+    _finish(spark, fs, folders, journal)
+
+
 REPORT_SCHEMA = (
     "year string, month string, day string, rows_before bigint, rows_after bigint, rows_removed bigint, "
     "partition_removed boolean, files_before int, files_after int"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from vitalake import schemas
 from vitalake.functions.timeparts import partition_date
 from vitalake.functions.hashing import secret
 from vitalake.operators.erasure import in_days
-from vitalake.sources.lake import FileSystem, lake_writer, partition_dir
+from vitalake.operators.reports import file_sizes
+from vitalake.plans import swap
+from vitalake.sources.lake import FileSystem, in_parallel, lake_writer, partition_dir, table_writer
 from vitalake.sources.tables import curated_table
 
 PARTS = ["year", "month", "day"]
@@ -134,6 +137,38 @@ def cluster_by_pseudonym(spark: SparkSession, df: DataFrame, name: str, path: st
     return spark.table(name).select("*", bucket.alias("bucket"))
 
 
+def compact_partitions(spark: SparkSession, root: str, schema=schemas.CURATED, file_bytes: int = 128 << 20) -> DataFrame:
+    """Merge the small files of each day partition; rows and files before and after, for every partition.
+
+    A partition of at most ``file_bytes`` ends as one file, a larger one in files of
+    about that size. Partitions that are so already keep their files. Merged days are
+    swapped in whole, so a crash neither loses nor doubles a row.
+    """
+    swap.recover(spark, root)
+    table = spark.read.schema(schema).parquet(root)
+    # One row per day reaches the driver.
+    stats = {tuple(r[c] for c in PARTS): r for r in file_sizes(table).collect()}
+    pieces = {
+        day: -(-r["bytes"] // file_bytes)
+        for day, r in stats.items()
+        if r["files"] > 1 and (r["bytes"] <= file_bytes or r["bytes"] < r["files"] * file_bytes / 2)
+    }
+    if pieces:
+        # Every piece of a day has a task of its own, which writes one file.
+        starts = accumulate(pieces.values(), initial=0)
+        wanted = spark.createDataFrame(
+            [(*day, n, start) for (day, n), start in zip(pieces.items(), starts)], "year string, month string, day string, pieces int, start int"
+        )
+        rows = table.where(in_days(list(pieces))).join(F.broadcast(wanted), PARTS)
+        task = F.col("start") + F.pmod(F.xxhash64("record_id", "timestamp"), "pieces").cast("int")
+        dealt = rows.repartitionById(sum(pieces.values()), task).sortWithinPartitions(*PARTS, "patient_id_hash")
+        swap.replace_days(spark, root, schema, dealt, {day: stats[day]["rows"] for day in pieces}, table_writer)
+    days = list(stats)
+    after = in_parallel(lambda day: len(FileSystem(spark).list_files(partition_dir(root, day))), days)
+    found = [(*day, stats[day]["rows"], stats[day]["files"], n) for day, n in zip(days, after)]
+    return spark.createDataFrame(found, "year string, month string, day string, rows bigint, files_before int, files_after int")
+
+
 def encrypt_column(df: DataFrame, column: str, key: bytes, out: str) -> DataFrame:
     """AES-GCM encryption of a text column with a 16, 24 or 32-byte key (null stays null)."""
     return df.withColumn(out, F.aes_encrypt(F.col(column), F.unhex(secret(key.hex())), F.lit("GCM")))

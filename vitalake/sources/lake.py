@@ -128,9 +128,14 @@ def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
 
 
 def lake_writer(df: DataFrame, partition_by: list[str], fmt: str = "parquet"):
-    """Writer for a partitioned lake table: clustered by partition, and with a
-    Parquet bloom filter on the pseudonym when the table has one."""
-    writer = clustered(df, partition_by).write.partitionBy(*partition_by).format(fmt)
+    """Writer for a partitioned lake table, clustered by partition."""
+    return table_writer(clustered(df, partition_by), partition_by, fmt)
+
+
+def table_writer(df: DataFrame, partition_by: list[str], fmt: str = "parquet"):
+    """Writer that keeps the rows as they are dealt, with a Parquet bloom filter
+    on the pseudonym when the table has one."""
+    writer = df.write.partitionBy(*partition_by).format(fmt)
     if fmt == "parquet" and PSEUDONYM in df.columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{PSEUDONYM}", "true")
     return writer
@@ -188,7 +193,7 @@ def import_table(df: DataFrame, root: str, partition_by: list[str] | None = None
 def write_batch_files(
     df: DataFrame,
     root: str,
-    batch_id: int,
+    batch_id: int | str,
     partition_by: list[str],
     fmt: str = "parquet",
     replace_foreign: bool = False,
@@ -200,10 +205,11 @@ def write_batch_files(
     first removes files of that batch, so a line is stored exactly once. With
     ``replace_foreign``, files in a touched partition that no batch wrote (an
     earlier bulk load) are removed too, so the stream rewrites the days it
-    touches. Returns the number of files moved.
+    touches. A job outside the streams gives a name of its own as ``batch_id``.
+    Returns the number of files moved.
     """
     fs = FileSystem(df.sparkSession)
-    tag = f"batch-{batch_id:010d}-"
+    tag = f"{batch_id}-" if isinstance(batch_id, str) else f"batch-{batch_id:010d}-"
     staging = f"{root.rstrip('/')}/_staging/batch={batch_id}"
     lake_writer(df, partition_by, fmt).mode("overwrite").save(staging)
     depth = "/".join("*" for _ in partition_by)
