@@ -1,9 +1,9 @@
 """Removal of passages that an earlier document already has.
 
-Texts are cut into units: lines, and the sentences within them. Equal units are
-found by hash over the whole corpus; the first in document order stays. Later
-ones go where they stand together as a passage of some length, so that common
-phrases stay in place.
+Texts are cut into units: whole lines, the sentences within them, and drawn runs
+of words within long sentences, for copied passages that begin or end inside
+one. Equal units are found by hash over the whole corpus; the first in document
+order stays, and all later ones go.
 """
 
 from __future__ import annotations
@@ -18,24 +18,57 @@ from pyspark.sql import functions as F
 
 from vitalake.llm.common import saved
 
-SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]*")
-#: A shorter sentence is read together with the one after it.
+LINE = re.compile(r"\s*[^\n]*\n*")
+SENTENCE = re.compile(r"\s*[^.!?\n]*[.!?\n]*\s*")
+WORD = re.compile(r"\S+")
+#: A shorter sentence, such as an abbreviation, only goes with its line or with the sentence beside it.
 UNIT_WORDS = 4
-
-
-def units(text: str) -> list[tuple[int, int, int, int]]:
-    """Start, end, words and hash of each unit; case and spacing don't count."""
-    found, words, start = [], [], 0
-    for match in SENTENCE.finditer(text):
-        words += match[0].lower().split()
-        end = match.end()
-        if len(words) >= UNIT_WORDS or (end == len(text) and words):
-            found.append((start, end, len(words), xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63)))
-            words, start = [], end
-    return found
-
-
-UNITS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("digest", pa.int64())]))
+#: Words in a drawn run. One of this many neighbouring runs is drawn at least, so a copied part of twice the length has one.
+RUN_WORDS = 13
+
+
+def _digest(words: list[str]) -> int:
+    return xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63)
+
+
+def _runs(text: str, start: int, end: int, words: list[str]) -> dict[tuple[int, int], int]:
+    """Runs of words in a sentence, drawn by their first word so that equal parts of two sentences have the same ones."""
+    first = {max(words[i : i + RUN_WORDS]) for i in range(len(words) - 2 * RUN_WORDS + 2)}
+    if not first:
+        return {}
+    places = [*(m.start() for m in WORD.finditer(text, start, end)), end]
+    drawn = (i for i in range(len(words) - RUN_WORDS + 1) if words[i] in first)
+    return {(places[i], places[i + RUN_WORDS]): _digest(words[i : i + RUN_WORDS]) for i in drawn}
+
+
+def units(text: str) -> list[tuple[int, int, int]]:
+    """Start, end and hash of each unit, which may overlap; case and spacing don't count."""
+    found: dict[tuple[int, int], int] = {}
+    for line in LINE.finditer(text):
+        words = line[0].lower().split()
+        if not words:
+            continue
+        found[line.span()] = _digest(words)
+        start, short, last = line.start(), [], None
+        for match in SENTENCE.finditer(text, *line.span()):
+            words = match[0].lower().split()
+            if len(words) < UNIT_WORDS:
+                short += words
+                continue
+            found[match.span()] = _digest(words)
+            if short:
+                found[start, match.end()] = _digest(short + words)
+                found |= _runs(text, start, match.start(), text[start : match.start()].lower().split())
+            found |= _runs(text, *match.span(), words)
+            start, short, last = match.end(), [], (match.start(), words)
+        # Many short sentences in a row are searched like a long one.
+        found |= _runs(text, start, line.end(), text[start : line.end()].lower().split())
+        if short and last:
+            found[last[0], line.end()] = _digest(last[1] + short)
+    return [(*span, digest) for span, digest in found.items()]
+
+
+UNITS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("digest", pa.int64())]))
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -47,18 +80,18 @@ def _units(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, fields=list(UNITS.value_type)))
 
 
-def passages(found: list[dict], min_words: int) -> list[dict]:
-    """Join neighbouring units, in order of their start, and keep those of ``min_words`` words or more."""
+def passages(found: list[dict]) -> list[dict]:
+    """Join units that touch or overlap; they come in order of their start."""
     out: list[dict] = []
     for unit in found:
-        if out and out[-1]["end"] == unit["start"]:
-            out[-1] = {"start": out[-1]["start"], "end": unit["end"], "words": out[-1]["words"] + unit["words"]}
+        if out and unit["start"] <= out[-1]["end"]:
+            out[-1]["end"] = max(out[-1]["end"], unit["end"])
         else:
             out.append(dict(unit))
-    return [{"start": p["start"], "end": p["end"]} for p in out if p["words"] >= min_words]
+    return out
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
+def repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``removed``, the passages that occur earlier, for each document that has any.
 
     ``removed`` lists start and end (exclusive) in characters of the original
@@ -68,19 +101,19 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
     @F.arrow_udf("array<struct<start:int,end:int>>")
     def joined(lists: pa.Array) -> pa.Array:
-        return pa.array([passages(x, min_words) for x in lists.to_pylist()], SPANS)
+        return pa.array([passages(x) for x in lists.to_pylist()], SPANS)
 
-    split = F.arrow_udf(_units, "array<struct<start:int,end:int,words:int,digest:bigint>>")
+    split = F.arrow_udf(_units, "array<struct<start:int,end:int,digest:bigint>>")
     rows = docs.where(F.col("text").isNotNull()).select("doc_id", F.explode(split("text")).alias("unit"))
     rows = saved(rows.select("doc_id", "unit.*"), "text-units")
-    place = F.struct("doc_id", "start")
-    firsts = rows.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
-    later = rows.join(firsts, "digest").where(place > F.col("first"))
-    listed = later.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end", "words"))).alias("found"))
-    return listed.select("doc_id", joined("found").alias("removed")).where(F.size("removed") > 0)
+    firsts = rows.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "end")).alias("first")).where("n > 1")
+    # In a text that repeats a few words over and over, equal runs overlap; those that reach into the first one stay.
+    later = rows.join(firsts, "digest").where((F.col("doc_id") > F.col("first.doc_id")) | (F.col("start") >= F.col("first.end")))
+    listed = later.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found"))
+    return listed.select("doc_id", joined("found").alias("removed"))
 
 
-def without_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
+def without_repeats(docs: DataFrame) -> DataFrame:
     """All documents, with repeated passages cut out of ``text`` and listed in ``removed``.
 
     ``removed`` holds offsets in the original text and is empty where nothing was
@@ -98,7 +131,7 @@ def without_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
             out.append(text if not at else "".join([*kept, text[at:]]))
         return pa.array(out, pa.string())
 
-    found = repeated_passages(docs, min_words).withColumnRenamed("removed", "_removed")
+    found = repeated_passages(docs).withColumnRenamed("removed", "_removed")
     both = docs.drop("removed").join(found, "doc_id", "left")
     none = F.array().cast("array<struct<start:int,end:int>>")
     both = both.withColumns({"text": cut("text", "_removed"), "removed": F.coalesce("_removed", none)})
