@@ -50,6 +50,12 @@ def test_labelers_add_spans_and_redaction_replaces_them(docs):
     assert got[60:] == ["contact [EMAIL] please", "phone [PHONE] today", "version 1.2.3.999 and 1234567", None]
 
 
+def test_overlapping_spans_leave_nothing_readable(docs):
+    texts = ["call +1 555 123 4567.jane@mail.com today", "+1 555 123 4567.jane@mail.com, 10.0.0.1"]
+    got = [r["text"] for r in P.without_personal_data(docs(texts)).orderBy("doc_id").collect()]
+    assert got == ["call [PHONE] today", "[PHONE], [IP]"]
+
+
 def test_running_totals_over_many_elements(spark):
     sizes = F.sequence(F.lit(1).cast("long"), F.lit(1000).cast("long"))
     got = spark.range(1).select(P._totals(sizes)).first()[0]

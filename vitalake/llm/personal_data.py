@@ -201,14 +201,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def redact(text: Column, found: Column) -> Column:
-    """The text with every span replaced by its kind in square brackets; of overlapping spans the first counts."""
+    """The text with every span replaced by its kind in square brackets; overlapping spans go together, as the kind of the first."""
     name = lambda s: F.element_at(F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS)), s["kind"] + 1)
     begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(acc: Column, s: Column) -> Column:
         gap = F.substring(text, (acc["at"] + 1).cast("int"), (s["start"] - acc["at"]).cast("int"))
         done = F.struct(s["end"].alias("at"), F.concat(acc["parts"], F.array(gap, name(s))).alias("parts"))
-        return F.when(s["start"] >= acc["at"], done).otherwise(acc)
+        longer = F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["parts"].alias("parts"))
+        return F.when(s["start"] >= acc["at"], done).otherwise(longer)
 
     rest = lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(text, (acc["at"] + 1).cast("int"), F.char_length(text)))
     return _once(found, lambda spans: F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, rest)).otherwise(text))
