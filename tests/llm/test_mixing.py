@@ -6,7 +6,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from vitalake.llm import mixing
+import corpus_pipeline
+from vitalake.llm import mixing, pieces, queries
 
 
 def pour(budget, children):
@@ -56,3 +57,19 @@ def test_nulls_zero_weights_and_empty_tables(docs, spark):
     got = mixing.mix(frame, F.lit(None), {"language": {"de": 0.0}})
     assert {r["doc_id"] for r in got.collect()} == {0, 1, 3} and got.columns == [*frame.columns, "mix_epoch"]
     assert mixing.mix(frame.where("false"), F.lit("web"), {}).count() == 0
+
+
+def test_budgets_count_tokens(docs, spark, scratch):
+    """Texts without spaces are one word each, but have as many tokens as others."""
+    texts = ["the house and the tree " * 8 if i % 2 else "xqzj" * 12 for i in range(600)]
+    frame = docs(texts, source=[f"src{i % 2}" for i in range(600)])
+    frame.write.parquet(f"{scratch}/documents.parquet")
+    sizes = {r["doc_id"]: r["n_tokens"] for r in pieces.count_tokens(frame, pieces.read_model(queries.model_path())).collect()}
+    total, largest = sum(sizes.values()), max(sizes.values())
+    for mixed, share in ((queries.mix_sources(spark, scratch), 1.0), (corpus_pipeline.mix_sources(spark, frame, scratch), 0.9)):
+        drawn = mixed.collect()
+        by = [sum(sizes[r["doc_id"]] for r in drawn if r["source"] == f"src{i}") for i in range(2)]
+        held = [sum(n for d, n in sizes.items() if d % 2 == i) for i in range(2)]
+        most = held if share < 1 else [4 * h for h in held]
+        want = pour(share * total, {i: (1.0, most[i]) for i in range(2)})
+        assert all(want[i] - largest <= by[i] <= want[i] + 1e-6 * total for i in range(2))

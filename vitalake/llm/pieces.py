@@ -89,6 +89,17 @@ def _counter(model: bytes) -> _Counter:
     return _Counter(model)
 
 
+def token_count(text: Column, model: bytes) -> Column:
+    """Number of tokens of a text, as the SentencePiece library counts them; 0 for a null text."""
+
+    @F.arrow_udf("long")
+    def tokens(texts: pa.Array) -> pa.Array:
+        counter = _counter(model)
+        return pa.array([n for block in _blocks(texts) for n in counter.count(block)], pa.int64())
+
+    return tokens(text)
+
+
 def count_tokens(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
     """Add ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) to every row.
 
@@ -98,13 +109,7 @@ def count_tokens(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
     are merged. A null text counts as empty: 0 bytes, 0 tokens. Existing columns
     of these names are replaced.
     """
-
-    @F.arrow_udf("long")
-    def tokens(texts: pa.Array) -> pa.Array:
-        counter = _counter(model)
-        return pa.array([n for block in _blocks(texts) for n in counter.count(block)], pa.int64())
-
-    counted = docs.withColumns({"n_bytes": F.octet_length(text_or_empty()).cast("long"), "n_tokens": tokens(text_or_empty())})
+    counted = docs.withColumns({"n_bytes": F.octet_length(text_or_empty()).cast("long"), "n_tokens": token_count(text_or_empty(), model)})
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 

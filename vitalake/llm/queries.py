@@ -31,7 +31,8 @@ def model_path() -> str:
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a training mix as large as the corpus, each with the epoch it is drawn for."""
-    mixed = mixing.mix(documents(spark, folder), domain(), MIX)
+    tokens = pieces.token_count(text_or_empty(), pieces.read_model(model_path()))
+    mixed = mixing.mix(documents(spark, folder), domain(), MIX, tokens=tokens)
     return mixed.select("doc_id", "lang", "source", "mix_epoch")
 
 
