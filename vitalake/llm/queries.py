@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.llm import digests, language, mixing, near_copies, personal_data, pieces, repeated_text, shards, top_k
+from vitalake.llm import digests, language, mixing, near_copies, personal_data, pieces, quality, repeated_text, shards, top_k
 from vitalake.llm.common import documents, share_package, text_or_empty
 
 #: Shares of the training mix: by domain, by language and, within a language, equal for all sources.
@@ -91,3 +91,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     share_package(spark)
     vectors = top_k.whole_numbers(spark.read.parquet(f"{folder}/embeddings.parquet"))
     return top_k.top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from two thirds of the labelled ones."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    score = quality.quality(F.col("text"), quality.fit(docs.join(labels.where(~held_out), "doc_id")))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
