@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 
 from vitalake.llm import top_k
@@ -29,6 +30,21 @@ def test_equals_all_scores(spark, monkeypatch, block):
     assert got == want
 
 
+@pytest.mark.parametrize("large", [1, 10**4, 3 * 10**7])
+def test_every_way_of_scoring_is_exact(monkeypatch, large):
+    """Few and many possible members, many ties, and numbers of each width."""
+    monkeypatch.setattr(top_k, "ALONGSIDE", 64)
+    rng = np.random.default_rng(large)
+    vectors = np.concatenate([rng.integers(-9, 10, (500, 8)), np.full((300, 8), 4), np.zeros((30, 8), np.int64)]) * large
+    ids = rng.permutation(len(vectors))
+    for few in (0.0, 0.02, 1.0):
+        monkeypatch.setattr(top_k, "FEW", few)
+        asked, found, score = top_k.best(vectors[::9], ids[::9], vectors, ids, 5)
+        for q, own in zip(vectors[::9], ids[::9], strict=True):
+            want = sorted((-s, i) for s, i in zip((vectors @ q).tolist(), ids.tolist(), strict=True) if i != own)[:5]
+            assert [(-s, i) for s, i in zip(score[asked == own].tolist(), found[asked == own].tolist(), strict=True)] == want
+
+
 def test_fewer_vectors_than_results(spark):
     vectors = spark.createDataFrame([(0, [1, 2]), (1, [3, 4])], "vec_id long, v array<long>")
     assert [tuple(r) for r in top_k.top_k(vectors, vectors.where("vec_id = 0")).collect()] == [(0, 1, 1, 11)]

@@ -1,10 +1,11 @@
 """Exact search for the vectors with the highest inner products.
 
 Components are whole numbers. The postings of a block of vectors (one for each
-vector and dimension) are put into segments by the size of their component, and
-the segments are scored from the largest components down. What the segments left
-can still add is known, so scoring ends as soon as the vectors that could be among
-the best are few; those are scored again exactly.
+vector and dimension) are put into two segments by the size of their component,
+and the one with the larger components is scored first. What the other can still
+add is at most the product of the norms. So scoring ends where few vectors could
+still be among the best, and those are scored exactly; elsewhere the second
+segment is added, after which all scores are exact.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 
 #: Vectors and queries that meet in one task.
 VECTORS, QUERIES = 8192, 4096
-#: Queries scored at once, segments of an index, and how many possible members for each result end the scoring.
-TOGETHER, SEGMENTS, ENOUGH = 256, 8, 8
+#: Queries and vectors scored at once, the share of postings in the second segment, and the
+#: largest share of possible members that are scored one by one instead of by that segment.
+TOGETHER, ALONGSIDE, SMALL, FEW = 256, 2048, 0.25, 0.02
 
 
 def whole_numbers(vectors: DataFrame, scale: int = 64) -> DataFrame:
@@ -27,41 +29,56 @@ def whole_numbers(vectors: DataFrame, scale: int = 64) -> DataFrame:
     return vectors.where(F.col("embedding").isNotNull() & usable).select("vec_id", parts.alias("v"))
 
 
-def segments(vectors: np.ndarray) -> list[tuple[np.ndarray, float]]:
-    """Postings by descending impact: each segment's components, and the largest size in those after it."""
+def segments(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The postings with the larger components, and the rest; both with zeros for the other's."""
     size = np.abs(vectors)
-    edges = np.unique(np.ceil(size.max(initial=0) * np.arange(SEGMENTS) / SEGMENTS))[::-1]
-    out, above = [], np.inf
-    for edge in edges:
-        out.append((np.where((size > edge) & (size <= above), vectors, 0).astype(np.float64), float(edge)))
-        above = edge
-    return out or [(vectors.astype(np.float64), 0.0)]
+    large = size > (np.quantile(size, SMALL) if size.size else 0)
+    return np.where(large, vectors, 0), np.where(large, 0, vectors)
 
 
 def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query ids, vector ids and scores of each query's ``k`` best vectors other than itself, ties to smaller ids."""
-    index, found = segments(vectors), []
+    order = np.argsort(ids, kind="stable")  # so that a later vector loses a tie
+    ids, vectors = ids[order], vectors[order]
+    most = float(np.abs(queries).sum(1).max(initial=0)) * float(np.abs(vectors).max(initial=0))
+    # The narrowest numbers that hold every score exactly.
+    kind, never = (np.float32, -np.inf) if most < 1 << 24 else (np.float64, -np.inf) if most < 1 << 53 else (np.int64, np.iinfo(np.int64).min // 2)
+    first, second = (part.astype(kind) for part in segments(vectors))
+    rest = np.linalg.norm(second.astype(np.float64), axis=1)
+    found = []
     for i in range(0, len(queries), TOGETHER):
-        some, own = queries[i : i + TOGETHER], query_ids[i : i + TOGETHER]
-        same = own[:, None] == ids[None, :]
-        weight, scores = np.abs(some).sum(1).astype(np.float64), np.zeros((len(some), len(ids)))
-        possible = ~same
-        for postings, left in index:
-            scores += some.astype(np.float64) @ postings.T
-            if len(ids) > k:
-                ranked = np.where(same, -np.inf, scores)
-                floor = np.partition(ranked, len(ids) - k, axis=1)[:, len(ids) - k]
-                # A vector is out if all that is left to add can't lift it to the k-th best.
-                possible = (ranked >= (floor - 2 * left * weight)[:, None]) & ~same
-                if possible.sum() <= ENOUGH * k * len(some):
-                    break
-        row, column = np.nonzero(possible)
-        exact = np.einsum("ij,ij->i", some[row], vectors[column])
-        order = np.lexsort((ids[column], -exact, row))
-        row, column, exact = row[order], column[order], exact[order]
-        rank = np.arange(len(row)) - np.searchsorted(row, row)
-        keep = rank < k
-        found.append((own[row[keep]], ids[column[keep]], exact[keep]))
+        own, asked = query_ids[i : i + TOGETHER], queries[i : i + TOGETHER]
+        some, norm = asked.astype(kind), np.linalg.norm(asked.astype(np.float64), axis=1)
+        top = tuple(np.empty(0, np.int64) for _ in range(3))  # row, vector and score of the best so far
+        floor = np.full(len(some), never, kind)  # a score that a further vector has to exceed
+        for j in range(0, len(ids), ALONGSIDE):
+            part = slice(j, j + ALONGSIDE)
+            scores = some @ first[part].T
+            starts, ends = np.searchsorted(ids[part], own, "left"), np.searchsorted(ids[part], own, "right")
+            for row in np.flatnonzero(starts < ends):
+                scores[row, starts[row] : ends[row]] = never
+            left = (norm[:, None] * rest[None, part] * 1.001 + 2).astype(kind)  # rounded up
+            row, column = np.nonzero(scores + left > floor[:, None])
+            if len(row) <= FEW * scores.size:
+                exact = np.einsum("ij,ij->i", asked[row], vectors[j + column])
+                exact[scores[row, column] == never] = np.iinfo(np.int64).min
+            else:
+                scores += some @ second[part].T
+                if scores.shape[1] > k:
+                    least = np.partition(scores, -k, axis=1)[:, -k]
+                    row, column = np.nonzero((scores > floor[:, None]) & (scores >= least[:, None]) & (scores > never / 2))
+                else:
+                    row, column = np.nonzero((scores > floor[:, None]) & (scores > never / 2))
+                exact = scores[row, column].astype(np.int64)
+            keep = exact > np.iinfo(np.int64).min
+            row, column, exact = (np.concatenate(x) for x in zip(top, (row[keep], j + column[keep], exact[keep]), strict=True))
+            ranked = np.lexsort((column, -exact, row))
+            rank = np.arange(len(row)) - np.searchsorted(row[ranked], row[ranked])
+            ranked, rank = ranked[rank < k], rank[rank < k]
+            top = row[ranked], column[ranked], exact[ranked]
+            full = rank == k - 1
+            floor[top[0][full]] = top[2][full]
+        found.append((own[top[0]], ids[top[1]], top[2]))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
