@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
-from functools import cache
+from functools import cache, lru_cache
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,3 +46,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text, with null read as the empty text."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+
+
+@lru_cache(maxsize=1)
+def kept(kind: type, *args: object) -> object:
+    """An object that a Python worker keeps between its tasks, with all it remembers.
+
+    Spark reuses workers for later stages. So only the latest such object is kept, and
+    stages that need much memory themselves clear it first.
+    """
+    return kind(*args)

@@ -18,12 +18,12 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.llm.common import text_or_empty
+from vitalake.llm.common import kept, text_or_empty
 
 SPACE = "▁"
 SPACED_WORD = re.compile(" +[^ ]*")
 #: Characters of text handled at once, and words remembered, by one Python worker.
-BLOCK_CHARS, MEMORY_WORDS = 4_000_000, 800_000
+BLOCK_CHARS, MEMORY_WORDS = 4_000_000, 600_000
 
 
 def read_model(path: str) -> bytes:
@@ -83,18 +83,12 @@ class _Counter:
         return [sum(map(self.known.__getitem__, w)) for w in words]
 
 
-@lru_cache(maxsize=2)
-def _counter(model: bytes) -> _Counter:
-    """Kept between the tasks of a Python worker, like the encoder below."""
-    return _Counter(model)
-
-
 def token_count(text: Column, model: bytes) -> Column:
     """Number of tokens of a text, as the SentencePiece library counts them; 0 for a null text."""
 
     @F.arrow_udf("long")
     def tokens(texts: pa.Array) -> pa.Array:
-        counter = _counter(model)
+        counter = kept(_Counter, model)
         return pa.array([n for block in _blocks(texts) for n in counter.count(block)], pa.int64())
 
     return tokens(text)
@@ -285,11 +279,6 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(int(counts.sum()))
 
 
-@lru_cache(maxsize=2)
-def _encoder(model: bytes) -> _Encoder:
-    return _Encoder(model)
-
-
 @lru_cache(maxsize=2)
 def _piece_bytes(model: bytes) -> list[bytes]:
     sp = _load(model)
@@ -302,9 +291,8 @@ def encode(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(model)
+        encoder = kept(_Encoder, model)
         done = [encoder.encode(block) for block in _blocks(texts)]
-        encoder.forget()  # the worker may go on with other work and needs the memory
         counts = np.concatenate([c for _, c in done]) if done else np.empty(0, np.int64)
         flat = np.concatenate([f for f, _ in done]) if done else np.empty(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(flat, pa.int32()))
