@@ -24,7 +24,8 @@ def texts(n, seed):
 
 def test_tells_held_out_texts_apart(spark):
     frame = lambda seed: spark.createDataFrame([(i, t, label) for i, (label, t) in enumerate(texts(300, seed))], "doc_id long, text string, label int")
-    model = quality.fit(frame(1))
+    first = frame(1)
+    model = quality.fit(first, first)
     others = frame(2)
     found = others.select("label", quality.quality(others.text, model).alias("score")).collect()
     assert np.mean([(r["score"] >= 0.5) == r["label"] for r in found]) > 0.97
@@ -42,6 +43,6 @@ def test_scores_equal_the_average_of_all_vectors(spark, docs):
 
 def test_without_labels_every_text_scores_a_half(spark, docs):
     rows = docs(["a b", None])
-    model = quality.fit(rows.selectExpr("doc_id", "text", "cast(null as int) AS label"))
+    model = quality.fit(rows, rows.selectExpr("doc_id", "cast(null as int) AS label"))
     assert [r[0] for r in rows.select(quality.quality(rows.text, model)).collect()] == [0.5, 0.5]
     assert rows.where("false").select(quality.quality(rows.text, model)).count() == 0

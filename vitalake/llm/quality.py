@@ -9,13 +9,14 @@ before is read as a mark of its own, so that stuttering texts look alike.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalake.llm.common import kept, text_or_empty
+
 #: Rows of the table of vectors, and their length.
 ROWS, SIZE = 1 << 15, 12
 REPEATED = "\x04"
@@ -84,11 +85,8 @@ def features(text: str) -> tuple[np.ndarray, np.ndarray]:
     return used, times[used] / times.sum()
 
 
-def train(shares: np.ndarray, labels: np.ndarray, epochs: int = 12, seed: int = 3) -> Model:
-    """Fit the vectors and the softmax by stochastic gradient descent, in batches of 32 documents.
-
-    ``shares``: a row for each document with the share of every vector in it.
-    """
+def train(found: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 12, seed: int = 3) -> Model:
+    """Fit the vectors and the softmax by stochastic gradient descent, in batches of 32 documents, given as ``features``."""
     rng = np.random.default_rng(seed)
     model = Model(rng.uniform(-1 / SIZE, 1 / SIZE, (ROWS, SIZE)).astype(np.float32), np.zeros((SIZE, 2), np.float32), np.zeros(2, np.float32))
     steps, done = epochs * -(-len(labels) // 32), 0
@@ -96,13 +94,16 @@ def train(shares: np.ndarray, labels: np.ndarray, epochs: int = 12, seed: int =
         order = rng.permutation(len(labels))
         for i in range(0, len(order), 32):
             some = order[i : i + 32]
-            mean = shares[some] @ model.vectors
+            shares = np.zeros((len(some), ROWS), np.float32)
+            for row, document in zip(shares, some, strict=True):
+                row[found[document][0]] = found[document][1]
+            mean = shares @ model.vectors
             logits = mean @ model.weights + model.biases
             wrong = np.exp(logits - logits.max(1, keepdims=True))
             wrong /= wrong.sum(1, keepdims=True)
             wrong[np.arange(len(some)), labels[some]] -= 1
             rate = np.float32(0.5 * (1 - done / steps))
-            slope = shares[some].T @ (wrong @ model.weights.T)
+            slope = shares.T @ (wrong @ model.weights.T)
             model.weights -= rate * (mean.T @ wrong)
             model.biases -= rate * wrong.sum(0) / len(some)
             model.vectors -= rate * slope
@@ -110,38 +111,38 @@ def train(shares: np.ndarray, labels: np.ndarray, epochs: int = 12, seed: int =
     return model
 
 
-def fit(labelled: DataFrame, rows_per_label: int = 1500, seed: int = 3) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = 1500, seed: int = 3) -> Model:
     """Train on about ``rows_per_label`` drawn documents of each label.
 
-    ``labelled`` holds ``doc_id``, ``text`` and ``label`` (0 or 1); rows with a null label are left
-    out, a null text counts as empty. Only hashed features reach the driver, at most one number for
-    each vector and document, however long the texts are. Without labels every text scores 0.5.
+    ``docs`` holds ``doc_id`` and ``text``, ``labels`` ``doc_id`` and ``label`` (0 or 1); rows with a null
+    label are left out, a null text counts as empty. The labels are drawn first, so only drawn texts leave
+    the scan. Only hashed features reach the driver, at most one number for each vector and document,
+    however long the texts are. Without labels every text scores 0.5.
     """
-    usable = labelled.where(F.col("label").isin(0, 1))
+    usable = labels.where(F.col("label").isin(0, 1))
     counts = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     share = F.lit(0.0)
     for label, n in sorted(counts.items()):
         share = F.when(F.col("label") == label, F.lit(rows_per_label / n)).otherwise(share)
-    drawn = usable.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    drawn = usable.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("doc_id", "label")
+    sample = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
 
     @F.arrow_udf("struct<rows:array<int>,shares:array<float>>")
     def hashed(texts: pa.Array) -> pa.Array:
-        found = [features(t.as_py() or "") for t in texts]
+        found = [features(t.as_py()) for t in texts]
         columns = [pa.array([f[i] for f in found], pa.list_(t)) for i, t in ((0, pa.int32()), (1, pa.float32()))]
         return pa.StructArray.from_arrays(columns, ["rows", "shares"])
 
-    sample = drawn.select("doc_id", "label", hashed("text").alias("f")).select("doc_id", "label", "f.*").toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    shares = np.zeros((len(sample), ROWS), np.float32)
-    for i, (rows, values) in enumerate(zip(sample["rows"], sample["shares"], strict=True)):
-        shares[i, rows.values.to_numpy()] = values.values.to_numpy()
-    return train(shares, sample["label"].to_numpy().astype(np.int64), seed=seed)
+    table = sample.select("doc_id", "label", hashed("text").alias("f")).select("doc_id", "label", "f.*").toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    found = [(r.values.to_numpy(), s.values.to_numpy()) for r, s in zip(table["rows"], table["shares"], strict=True)]
+    return train(found, table["label"].to_numpy().astype(np.int64), seed=seed)
 
 
 class _Scorer:
     """Scores texts from sums that are remembered for each distinct word."""
 
-    def __init__(self, margins: np.ndarray, bias: float):
-        self.margins, self.bias = margins, bias
+    def __init__(self, margins: bytes, bias: float):
+        self.margins, self.bias = np.frombuffer(margins, np.float64), bias
         self.forget()
 
     def forget(self) -> None:
@@ -168,19 +169,13 @@ class _Scorer:
         return 1 / (1 + np.exp(-np.clip(lead + self.bias, -700, 700)))
 
 
-@lru_cache(maxsize=2)
-def _scorer(margins: bytes, bias: float) -> _Scorer:
-    """Kept between the batches of a Python worker."""
-    return _Scorer(np.frombuffer(margins, np.float64), bias)
-
-
 def quality(text: Column, model: Model) -> Column:
     """The probability of label 1, from 0 to 1; a null text scores like an empty one."""
     margins, bias = model.margins().tobytes(), float(model.biases[1] - model.biases[0])
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        scorer, found, block, size = _scorer(margins, bias), [np.empty(0)], [], 0
+        scorer, found, block, size = kept(_Scorer, margins, bias), [np.empty(0)], [], 0
         for text in texts:
             block.append(text.as_py())
             size += len(block[-1])
@@ -189,4 +184,4 @@ def quality(text: Column, model: Model) -> Column:
                 block, size = [], 0
         return pa.array(np.concatenate([*found, scorer.score(block)]), pa.float64())
 
-    return scores(F.coalesce(text, F.lit("")))
+    return scores(text_or_empty(text))

@@ -98,6 +98,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    score = quality.quality(F.col("text"), quality.fit(docs.join(labels.where(~held_out), "doc_id")))
+    score = quality.quality(F.col("text"), quality.fit(docs, labels.where(~held_out)))
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
