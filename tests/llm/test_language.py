@@ -34,7 +34,7 @@ def test_held_out_texts_and_texts_without_letters(docs):
     names = [n for n in SOUNDS for _ in range(30)]
     frame = docs([text(rnd, n, 40) for n in names] + [None, "x"], lang=names + ["aa", None])
     model = language.fit(frame)
-    fresh = [text(rnd, n, 150) for n in SOUNDS] + [None, "", "12 !?", text(rnd, "aa", 60) + " " + text(rnd, "bb", 20)]
+    fresh = [text(rnd, n, 150) for n in SOUNDS] + [None, "", "12 !? ½ ②", text(rnd, "aa", 60) + " " + text(rnd, "bb", 20)]
     got = [(r["lang_pred"], r["score"]) for r in language.with_language(docs(fresh), model).orderBy("doc_id").collect()]
     assert [n for n, _ in got] == [*SOUNDS, "und", "und", "und", "aa"]
     assert all(0 <= s <= 1 for _, s in got) and 0.6 < got[-1][1] < 0.9
@@ -43,3 +43,11 @@ def test_held_out_texts_and_texts_without_letters(docs):
 def test_nothing_to_learn_from(docs):
     empty = docs(["abc"], lang=[None])
     assert language.with_language(empty, language.fit(empty)).first()["lang_pred"] == "und"
+
+
+def test_other_languages_are_unfamiliar(docs):
+    rnd = random.Random(6)
+    names = ["aa", "bb"] * 30
+    model = language.fit(docs([text(rnd, n, 40) for n in names], lang=names), words_per_row=30)
+    found = language.with_language(docs([text(rnd, n, 100) for n in SOUNDS]), model).orderBy("doc_id").collect()
+    assert [r["familiar"] > 0.9 for r in found] == [True, True, False]

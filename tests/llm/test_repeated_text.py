@@ -42,3 +42,10 @@ def test_copied_parts_of_long_sentences_go(docs):
 
 def test_empty_table(docs):
     assert without_repeats(docs(["a"]).where("false")).count() == 0
+
+
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    line, other = sentences("common", 4), sentences("other", 4)
+    rows = [(1, line), (2, None), (2, f"{other}\n{line}"), (2, f"New words stand before it.\n{line}"), (3, other), (3, other)]
+    got = sorted((r["doc_id"], r["text"]) for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r["text"])
+    assert got == [(1, line), (2, "New words stand before it.\n"), (2, f"{other}\n")]

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalake.llm.common import kept
+
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 #: Rows of weights for hashed features, and words that pass through the chain together.
@@ -28,12 +30,18 @@ BLOCK_CHARS = 1_000_000
 
 @dataclass
 class Model:
-    """Learned weights: ``words`` gives frequent words a row of their own after the hashed ones."""
+    """Learned weights: ``words`` gives frequent words a row of their own after the hashed ones; ``seen`` tells which rows had any."""
 
     languages: list[str]
     words: dict[str, int]
     weights: np.ndarray
     switches: np.ndarray
+    seen: np.ndarray
+
+
+def words_of(text: str) -> list[str]:
+    """Runs of letters in lower case; ``re`` also finds signs such as ½ and ②, which don't count without a letter."""
+    return [w for w in WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def features(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +120,7 @@ def train(texts: list[str], labels: list[str], steps: int = 30, seed: int = 5) -
     from switches as well. Words found in three texts or more get a weight of their own.
     """
     languages = sorted(set(labels))
-    words = [[w.lower() for w in WORD.findall(t)] for t in texts]
+    words = [words_of(t) for t in texts]
     seen = Counter(chain.from_iterable(map(set, words)))
     lexicon = {w: i for i, w in enumerate(sorted(w for w, n in seen.items() if n >= 3))}
     rng = np.random.default_rng(seed)
@@ -128,10 +136,11 @@ def train(texts: list[str], labels: list[str], steps: int = 30, seed: int = 5) -
     which = np.array([index[w] for ws, _ in spans for w in ws], np.int64)
     truth = np.repeat([k for _, k in spans], [len(ws) for ws, _ in spans]).astype(np.int64)
     k = len(languages)
-    model = Model(languages, lexicon, np.zeros((ROWS + len(lexicon), k)), np.zeros((k, k)))
+    model = Model(languages, lexicon, np.zeros((ROWS + len(lexicon), k)), np.zeros((k, k)), np.zeros(ROWS + len(lexicon), bool))
     if k < 2 or not len(which):
         return model
     rows, owner = features(list(index), lexicon)
+    model.seen[rows] = True
     row, column, n = _chains(np.array([len(which)]))
     real = np.zeros((n, CHAIN), bool)
     real[row, column] = True
@@ -154,13 +163,13 @@ def train(texts: list[str], labels: list[str], steps: int = 30, seed: int = 5) -
     return model
 
 
-def identify(texts: list[str], model: Model) -> tuple[list[str], np.ndarray]:
-    """The language with the highest mean probability over a text's words, and that mean."""
-    words = [WORD.findall(t.lower()) for t in texts]
+def identify(texts: list[str], model: Model) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The language with the highest mean probability over a text's words, that mean, and the share of familiar features."""
+    words = [words_of(t) for t in texts]
     lengths = np.array([len(w) for w in words], np.int64)
-    names, best = [UNKNOWN] * len(texts), np.zeros(len(texts))
+    names, best, familiar = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
     if not lengths.sum() or not model.languages:
-        return names, best
+        return names, best, familiar
     distinct = list(set().union(*words))
     index = dict(zip(distinct, range(len(distinct)), strict=True))
     which = np.fromiter(map(index.__getitem__, chain.from_iterable(words)), np.int64, int(lengths.sum()))
@@ -172,47 +181,59 @@ def identify(texts: list[str], model: Model) -> tuple[list[str], np.ndarray]:
     text = np.repeat(np.arange(len(texts)), lengths)
     mean = np.stack([np.bincount(text, found[:, k], len(texts)) for k in range(found.shape[1])], axis=1) / np.maximum(1, lengths)[:, None]
     top = mean.argmax(1)
-    return [model.languages[k] if n else UNKNOWN for k, n in zip(top, lengths, strict=True)], np.clip(mean.max(1), 0, 1)
+    known = np.bincount(owner, model.seen[rows], len(distinct)) / np.bincount(owner, minlength=len(distinct))
+    familiar = np.bincount(text, known[which], len(texts)) / np.maximum(1, lengths)
+    return [model.languages[k] if n else UNKNOWN for k, n in zip(top, lengths, strict=True)], np.clip(mean.max(1), 0, 1), familiar
 
 
-def fit(labelled: DataFrame, rows_per_language: int = 120, seed: int = 5) -> Model:
-    """Train on a drawn sample of ``labelled`` (``doc_id``, ``text``, ``lang``), about ``rows_per_language`` whole texts of each.
+def fit(labelled: DataFrame, rows_per_language: int = 120, words_per_row: int = 20_000, seed: int = 5) -> Model:
+    """Train on a drawn sample of ``labelled`` (``doc_id``, ``text``, ``lang``): about ``rows_per_language`` texts of each.
 
-    The sample bounds what reaches the driver; rows without text or language are left out.
+    Of a longer text, ``words_per_row`` words from a drawn place are taken. So what reaches the driver
+    is bounded; rows without text or language are left out.
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not counts:
-        return Model([], {}, np.zeros((ROWS, 0)), np.zeros((0, 0)))
+        return Model([], {}, np.zeros((ROWS, 0)), np.zeros((0, 0)), np.zeros(ROWS, bool))
+    words = F.split("text", " ")
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.size(words) - words_per_row + 1)).cast("int") + 1
+    part = F.when(F.size(words) > words_per_row, F.array_join(F.slice(words, start, words_per_row), " ")).otherwise(F.col("text"))
     shares = F.create_map(*(F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, min(1.0, rows_per_language / n))))
     drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20)
-    sample = sorted((r["doc_id"], r["text"], r["lang"]) for r in usable.where(drawn).select("doc_id", "text", "lang").collect())
+    sample = sorted((r["doc_id"], r["text"], r["lang"]) for r in usable.where(drawn).select("doc_id", part.alias("text"), "lang").collect())
     if len({r[2] for r in sample}) < len(counts):  # a rare language may miss the draw
         missing = [lang for lang in counts if lang not in {r[2] for r in sample}]
-        sample += [(r["doc_id"], r["text"], r["lang"]) for lang in missing for r in usable.where(F.col("lang") == lang).orderBy("doc_id").select("doc_id", "text", "lang").limit(1).collect()]
+        sample += [(r["doc_id"], r["text"], r["lang"]) for lang in missing for r in usable.where(F.col("lang") == lang).orderBy("doc_id").select("doc_id", part.alias("text"), "lang").limit(1).collect()]
     return train([r[1] for r in sample], [r[2] for r in sample], seed=seed)
 
 
 def language(text: Column, model: Model) -> Column:
-    """``lang`` and ``score`` (0 to 1) of a text; ``und`` and 0 if it is null or has no letter."""
+    """``lang``, ``score`` and ``familiar`` (0 to 1) of a text; ``und`` and 0 if it is null or has no letter.
+
+    ``score`` only compares the learned languages. ``familiar`` is the share of the words' features
+    that were seen in training, which is low for texts in any other language.
+    """
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, familiar double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        names, scores, block, size = [], [], [], 0
+        kept.cache_clear()
+        names, scores, known, block, size = [], [], [], [], 0
         for i, text in enumerate(texts):
             block.append(text)
             size += len(text)
             if size >= BLOCK_CHARS or i == len(texts) - 1:
-                found, sure = identify(block, model)
+                found, sure, familiar = identify(block, model)
                 names += found
                 scores += sure.tolist()
+                known += familiar.tolist()
                 block, size = [], 0
-        return pd.DataFrame({"lang": names, "score": scores})
+        return pd.DataFrame({"lang": names, "score": scores, "familiar": known})
 
     return predict(F.coalesce(text, F.lit("")))
 
 
 def with_language(docs: DataFrame, model: Model) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row; only the text is read. Existing columns of these names are replaced."""
+    """Add ``lang_pred``, ``score`` and ``familiar`` to every row; only the text is read. Existing columns of these names are replaced."""
     found = docs.withColumn("_found", language(F.col("text"), model))
-    return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
+    return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score"), "familiar": F.col("_found.familiar")}).drop("_found")

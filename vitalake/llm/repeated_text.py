@@ -13,7 +13,7 @@ from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.llm.common import saved
@@ -27,6 +27,11 @@ UNIT_WORDS = 4
 RUN_WORDS = 13
 
 
+def _version() -> Column:
+    """Tells texts with the same id apart; a null text has none."""
+    return F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+
+
 def _digest(words: list[str]) -> int:
     return xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63)
 
@@ -92,11 +97,12 @@ def passages(found: list[dict]) -> list[dict]:
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``removed``, the passages that occur earlier, for each document that has any.
+    """``doc_id``, ``version`` and ``removed``, the passages that occur earlier, for each text that has any.
 
     ``removed`` lists start and end (exclusive) in characters of the original
-    text. Earlier means a smaller ``doc_id``, then a smaller start. Rows that share
-    an id count as one document. Null and empty texts have no passages.
+    text. Earlier means a smaller ``doc_id``, then a smaller ``version`` (the text's
+    hash, which tells rows with the same id apart), then a smaller start. Equal rows count as
+    one. Null and empty texts have no passages.
     """
 
     @F.arrow_udf("array<struct<start:int,end:int>>")
@@ -104,13 +110,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         return pa.array([passages(x) for x in lists.to_pylist()], SPANS)
 
     split = F.arrow_udf(_units, "array<struct<start:int,end:int,digest:bigint>>")
-    rows = docs.where(F.col("text").isNotNull()).select("doc_id", F.explode(split("text")).alias("unit"))
-    rows = saved(rows.select("doc_id", "unit.*"), "text-units")
-    firsts = rows.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "end")).alias("first")).where("n > 1")
+    rows = docs.where(F.col("text").isNotNull()).select("doc_id", _version().alias("version"), F.explode(split("text")).alias("unit"))
+    rows = saved(rows.select("doc_id", "version", "unit.*"), "text-units")
+    firsts = rows.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "version", "start", "end")).alias("first")).where("n > 1")
+    # Stored before the join, so that Spark can split the rows of a very common unit over several tasks.
+    firsts = saved(firsts, "text-firsts")
     # In a text that repeats a few words over and over, equal runs overlap; those that reach into the first one stay.
-    later = rows.join(firsts, "digest").where((F.col("doc_id") > F.col("first.doc_id")) | (F.col("start") >= F.col("first.end")))
-    listed = later.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found"))
-    return listed.select("doc_id", joined("found").alias("removed"))
+    later = rows.join(firsts, "digest").where((F.struct("doc_id", "version") != F.struct("first.doc_id", "first.version")) | (F.col("start") >= F.col("first.end")))
+    listed = later.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found"))
+    return listed.select("doc_id", "version", joined("found").alias("removed"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -131,8 +139,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             out.append(text if not at else "".join([*kept, text[at:]]))
         return pa.array(out, pa.string())
 
-    found = repeated_passages(docs).withColumnRenamed("removed", "_removed")
-    both = docs.drop("removed").join(found, "doc_id", "left")
+    found = repeated_passages(docs).withColumnsRenamed({"removed": "_removed", "version": "_version"})
+    both = docs.drop("removed").withColumn("_version", _version()).join(found, ["doc_id", "_version"], "left")
     none = F.array().cast("array<struct<start:int,end:int>>")
     both = both.withColumns({"text": cut("text", "_removed"), "removed": F.coalesce("_removed", none)})
     return both.select(*(c for c in docs.columns if c != "removed"), "removed")
