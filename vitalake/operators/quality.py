@@ -49,7 +49,7 @@ def duplicate_keys(df: DataFrame, key: str = "record_id") -> DataFrame:
 
 def malformed_pseudonyms(df: DataFrame, column: str = "patient_id_hash") -> DataFrame:
     c = F.col(column)
-    ok = F.coalesce(F.lower(c).rlike(r"^[0-9a-f]{64}$"), F.lit(False))
+    ok = F.coalesce(F.lower(c).rlike(r"^[0-9a-f]{64}\z"), F.lit(False))
     return df.where(~ok).select("record_id", column, F.char_length(c).alias("hash_length"))
 
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitalake import schemas
 from vitalake.functions.hashing import require_salt
@@ -17,6 +18,7 @@ from vitalake.operators import erasure as E
 from vitalake.operators import readings as R
 from vitalake.operators import reports as RP
 from vitalake.operators import warehouse as W
+from vitalake.plans import swap
 from vitalake.sources.lake import in_parallel, replace_days
 from vitalake.sources.tables import day_tuple, landed_lines, landed_text, spread
 
@@ -120,26 +122,27 @@ def curate_frame(
     """Write all sinks for ``days`` from an already classified frame; return counts per day."""
     spark = classified.sparkSession
     f = sink_frames(classified, clock, requests, dedupe)
-    # One aggregate tells which days each sink holds, so the writers need no extra pass.
-    per_day = f.checked.groupBy("year", "month", "day").agg(
-        F.count(F.lit(1)).alias("curated"),
-        F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
-    ).collect()
-    q_days = {tuple(r) for r in f.quarantine.select("year", "month", "day").distinct().collect()}
+    # An unfinished rewrite of an earlier erasure must not put its old rows over the new ones later.
+    for root in (sinks.curated, sinks.quarantine, sinks.warehouse):
+        swap.recover(spark, root)
+    # One aggregate tells how many rows each sink gets for each day, so the writers need no extra pass.
+    reject = F.col("reject_reason").isNotNull()
+    per_day = f.checked.groupBy("year", "month", "day").agg(F.count("*").alias("all"), F.count_if(~reject).alias("accepted"), F.count_if(reject).alias("rejected"))
+    checked = {tuple(r)[:3]: r for r in per_day.collect()}
+
+    def counted(rows: DataFrame) -> dict[tuple, int]:
+        return {tuple(r)[:3]: r[3] for r in rows.groupBy("year", "month", "day").count().collect()}
+
+    def put(rows: DataFrame, root: str, schema: T.StructType, found: dict[tuple, int]) -> None:
+        """Replace all days of the run in one step."""
+        swap.replace_days(spark, root, schema, rows, {tuple(day): found.get(tuple(day), 0) for day in days})
+
     writes = [
-        lambda: replace_days(f.curated, sinks.curated, days, present={(r[0], r[1], r[2]) for r in per_day}),
-        lambda: replace_days(
-            f.accepted,
-            sinks.warehouse,
-            days,
-            # Deduplication can empty a day, so its days are then read from the rows themselves.
-            present=None if dedupe else {(r[0], r[1], r[2]) for r in per_day if r["accepted"]},
-        ),
-        lambda: replace_days(
-            f.rejected, sinks.warehouse_rejects, days, present={(r[0], r[1], r[2]) for r in per_day if r["rejected"]}
-        ),
-        lambda: replace_days(f.quarantine, sinks.quarantine, days, present=q_days),
+        lambda: put(f.curated, sinks.curated, schemas.CURATED, {day: r["all"] for day, r in checked.items()}),
+        # Deduplication drops rows, so they are counted afterwards.
+        lambda: put(f.accepted, sinks.warehouse, schemas.WAREHOUSE, counted(f.accepted) if dedupe else {day: r["accepted"] for day, r in checked.items()}),
+        lambda: put(f.quarantine, sinks.quarantine, schemas.QUARANTINE, counted(f.quarantine)),
+        lambda: replace_days(f.rejected, sinks.warehouse_rejects, days, present={day for day, r in checked.items() if r["rejected"]}),
         lambda: replace_days(f.dead, sinks.dead_letters, days, partition_by=["error_type", "year", "month", "day"]),
     ]
     # The sinks are independent: their Spark jobs and folder commits run side by side.

@@ -27,6 +27,8 @@ from vitalake.plans import swap
 from vitalake.sources.lake import FileSystem
 
 HASH = E.HASH
+#: Requests in these states still have to be carried out.
+OPEN = (FD.APPROVED, FD.PROCESSING, FD.FAILED)
 RESULT_SCHEMA = (
     "request_id string, status string, partitions_affected int, curated_rows_deleted bigint, "
     "warehouse_rows_deleted bigint, duration_seconds double"
@@ -192,12 +194,6 @@ def run_erasure(
         spark.createDataFrame([(batch,)], "batch string").write.mode("overwrite").parquet(recorded)
     fp = spark.read.schema(f"{HASH} string, year string, month string, day string, rows bigint, store string").parquet(footprint_path)
     in_lake = F.col("store").startswith("lake")
-    counts = fp.groupBy(HASH).agg(
-        F.sum(F.when(in_lake, F.col("rows"))).alias("curated_rows_deleted"),
-        F.count_distinct(F.when(in_lake, F.struct("year", "month", "day"))).cast("int").alias("partitions_affected"),
-        F.sort_array(F.collect_set(F.when(in_lake, F.struct("year", "month", "day")))).alias("partitions"),
-        F.sum(F.when(F.col("store") == "warehouse", F.col("rows"))).alias("warehouse_rows_deleted"),
-    )
     # Affected days per store: bounded by the number of days.
     affected: dict[str, list] = {}
     for r in fp.select("store", "year", "month", "day").distinct().collect():
@@ -221,6 +217,13 @@ def run_erasure(
     if "warehouse" in stores_in_use:
         rewrite("warehouse")
     steps_done["warehouse_delete"] = _iso(_now())
+    # Rows of a store that couldn't be rewritten are still there, and counted by the run that removes them.
+    counts = fp.where(~F.col("store").isin(*failed)).groupBy(HASH).agg(
+        F.sum(F.when(in_lake, F.col("rows"))).alias("curated_rows_deleted"),
+        F.count_distinct(F.when(in_lake, F.struct("year", "month", "day"))).cast("int").alias("partitions_affected"),
+        F.sort_array(F.collect_set(F.when(in_lake, F.struct("year", "month", "day")))).alias("partitions"),
+        F.sum(F.when(F.col("store") == "warehouse", F.col("rows"))).alias("warehouse_rows_deleted"),
+    )
     # Verification reads only the partitions that held the pseudonyms.
     targets = {name: read(name).where(E.in_days(affected[name])) for name in stores_in_use if affected.get(name)}
     failures = spark.createDataFrame([], "request_id string, error string")
@@ -306,17 +309,35 @@ def file_submissions(spark: SparkSession, ledger_root: str, submissions: DataFra
     append_ledger(spark, ledger_root, new, FD.APPROVED, f"submissions-{uuid.uuid4().hex[:12]}")
 
 
-def erase_open_requests(spark: SparkSession, stores: Stores) -> DataFrame:
+def erase_open_requests(spark: SparkSession, stores: Stores, attempts: int | None = None) -> DataFrame:
     """Erase every open request of the ledger and report all requests with their results so far.
 
-    A request needs an id and a pseudonym to be carried out; others stay as they
-    are, with zeros. A request that an interrupted run left in processing is taken up again.
+    Open are approved requests, those that an interrupted run left in processing, and those that
+    failed, as long as they failed fewer than ``attempts`` times (default: no limit). An interrupted
+    run is resumed with the counts it had taken before it changed a store. A request needs an id and
+    a pseudonym to be carried out; others stay as they are, with zeros.
     """
-    usable = (F.length("request_id") > 0) & F.col(HASH).isNotNull()
-    is_open = F.col("status").isin(FD.APPROVED, FD.PROCESSING)
-    due = ledger_state(spark, stores.ledger).where(usable & is_open)
-    if not due.isEmpty():
-        run_erasure(spark, due, stores)
+    fs, note = FileSystem(spark), f"{stores.results.rstrip('/')}.open"
+
+    def due() -> DataFrame:
+        usable = (F.length("request_id") > 0) & F.col(HASH).isNotNull()
+        found = ledger_state(spark, stores.ledger).where(usable & F.col("status").isin(*OPEN))
+        if attempts is None:
+            return found
+        events = spark.read.schema("request_id string, status string, batch string").parquet(stores.ledger)
+        failures = events.where(F.col("status") == FD.FAILED).groupBy("request_id").agg(F.count("*").alias("n"))
+        return found.join(failures.where(F.col("n") >= attempts), "request_id", "left_anti")
+
+    def run(batch: str) -> None:
+        run_erasure(spark, due(), stores, batch=batch)
+        fs.delete(note)
+
+    if fs.exists(note):
+        run(fs.read_text(note))
+    elif not due().isEmpty():
+        batch = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+        fs.replace_text(note, batch)
+        run(batch)
     counts = ["partitions_affected", "curated_rows_deleted", "warehouse_rows_deleted"]
     state = ledger_state(spark, stores.ledger).select("request_id", "status")
     if not FileSystem(spark).exists(stores.results):

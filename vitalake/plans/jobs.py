@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalake import schemas
-from vitalake.functions.hashing import require_salt
+from vitalake.functions.hashing import is_pseudonym, require_salt
 from vitalake.functions.timeparts import date_parts, instant_literal, utc_date
 from vitalake.operators import erasure as E
 from vitalake.operators import feed as FD
@@ -26,10 +26,13 @@ from vitalake.operators import readings as R
 from vitalake.operators import reports as RP
 from vitalake.operators import warehouse as W
 from vitalake.plans import curate as CU
+from vitalake.plans import day_index as DI
 from vitalake.plans import erase as ER
 from vitalake.plans import export as EX
+from vitalake.plans import hide as HD
 from vitalake.plans import rekey as RK
 from vitalake.plans import release as RL
+from vitalake.plans import rounds as RD
 from vitalake.plans import swap as SW
 from vitalake.plans import upkeep as UP
 from vitalake.session import work_dir
@@ -581,6 +584,71 @@ def erase_submitted_requests(spark: SparkSession, root: str) -> DataFrame:
     return ER.erase_open_requests(spark, stores)
 
 
+def finish_open_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Erase every request that was approved but failed, got stuck or never started; status before and after, and erased rows."""
+    stores = erasure_stores(spark, root, work_dir(spark, "finish_open"))
+    usable = (F.length("request_id") > 0) & is_pseudonym(F.col(E.HASH)) & F.col("status").isin(*ER.OPEN)
+    due = state(spark, root).where(~F.col("removed") & usable)
+    for status in ER.OPEN:
+        ER.append_ledger(spark, stores.ledger, due.where(F.col("status") == status), status, "feed")
+    before = due.select("request_id", F.col("status").alias("status_before"))
+    done = ER.erase_open_requests(spark, stores)
+    return before.join(done, "request_id").select("request_id", "status_before", "status", "curated_rows_deleted", "warehouse_rows_deleted")
+
+
+def hide_then_erase(spark: SparkSession, root: str) -> DataFrame:
+    """Hide all requested patients from readers, then remove them; rows stored, readable and left per store and day."""
+    stores = erasure_stores(spark, root, work_dir(spark, "hide_then_erase"))
+    held = {"curated": schemas.CURATED, "warehouse": schemas.WAREHOUSE}
+
+    def per_day(read) -> dict[tuple, int]:
+        """Rows by store and day: a few numbers for each day."""
+        return {(name, *r[:3]): r[3] for name in held for r in RP.rows_per_partition(read(name)).collect()}
+
+    stored = lambda name: TB.read_parquet(spark, getattr(stores, name), held[name])
+    HD.hide(spark, stores, requests(spark, root))
+    before, readable = per_day(stored), per_day(lambda name: HD.readable(spark, stores, name))
+    ER.erase_open_requests(spark, stores)
+    after = per_day(stored)
+    found = [(*key, n, readable.get(key, 0), after.get(key, 0)) for key, n in before.items()]
+    return spark.createDataFrame(found, "store string, year string, month string, day string, stored_rows bigint, readable_rows bigint, remaining_rows bigint")
+
+
+def patient_day_index(spark: SparkSession, root: str) -> DataFrame:
+    """The index from pseudonym to lake days after a bulk load, a curation run and an erasure."""
+    base = work_dir(spark, "day_index")
+    sinks, index = CU.Sinks.under(base), f"{base}/day_index"
+    LK.import_table(curated(spark, root), sinks.curated)
+    DI.refresh(spark, sinks.curated, index)
+    report = CU.curate_days(spark, table(root, "vital_lines"), sinks, TABLE_SALT, instant_literal(RUN_CLOCK))
+    DI.refresh(spark, sinks.curated, index, [tuple(r) for r in report.select("year", "month", "day").collect()])
+    DI.erase(spark, sinks.curated, index, E.requested_hashes(requests(spark, root)))
+    return DI.read_index(spark, index)
+
+
+def curate_and_erase_rounds(spark: SparkSession, root: str, cuts=("2024-02-01T12:00:00Z", "2024-03-01T12:00:00Z")) -> DataFrame:
+    """Curation of new lines and erasure in turn over the same stores; rows and patients per store and day at the end.
+
+    ``cuts`` divides lines by arrival and requests by the time they were received; a cut belongs to the later round.
+    """
+    base = work_dir(spark, "rounds")
+    sinks, stores = CU.Sinks.under(base), erasure_stores(spark, root, base)
+    stores.quarantine = sinks.quarantine
+    received = feed(spark, root).groupBy("seq").agg(F.min("received_at").alias("received_at"))
+    asked = requests(spark, root).join(received, "seq")
+    edges = [instant_literal(cut) for cut in cuts]
+    for i, (start, end) in enumerate(zip([None, *edges], [*edges, None])):
+        inside = lambda c: (F.lit(True) if start is None else c >= start) & (F.lit(True) if end is None else c < end)
+        new, due = lines(spark, root).where(inside(F.col("arrived_at"))), asked.where(inside(F.col("received_at")))
+        RD.run_round(spark, f"round-{i:06d}", new, due, sinks, stores, TABLE_SALT, instant_literal(RUN_CLOCK))
+    out = None
+    for name, schema in {"curated": schemas.CURATED, "warehouse": schemas.WAREHOUSE, "quarantine": schemas.QUARANTINE}.items():
+        held = TB.read_parquet(spark, getattr(sinks, name), schema).groupBy(F.lit(name).alias("store"), "year", "month", "day")
+        rows = held.agg(F.count("*").alias("rows"), F.count_distinct(E.HASH).alias("patients"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def export_subject_data(spark: SparkSession, root: str) -> DataFrame:
     """Every reading held on each person who asked for erasure, stored in one folder per request."""
     raw = R.pseudonymize(R.readings(parsed_lines(spark, root)), require_salt(TABLE_SALT))

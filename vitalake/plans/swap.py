@@ -85,6 +85,11 @@ def recover(spark: SparkSession, root: str) -> list[str]:
     return handled
 
 
+def is_done(spark: SparkSession, root: str, run_id: str) -> bool:
+    """Whether a rewrite of this id has been completed; call ``recover`` first."""
+    return FileSystem(spark).exists(SwapFolders(root, run_id).history)
+
+
 def _swap(fs: FileSystem, folders: SwapFolders, partitions: list[dict]) -> None:
     """Idempotent per-partition swap: every step checks what is already done.
 
@@ -213,17 +218,18 @@ def rewrite_without(
     return partitions
 
 
-def replace_days(spark: SparkSession, root: str, schema, rows: DataFrame, expected: dict[tuple, int], writer=lake_writer) -> None:
+def replace_days(spark: SparkSession, root: str, schema, rows: DataFrame, expected: dict[tuple, int], writer=lake_writer, run_id: str | None = None) -> None:
     """Put ``rows`` in place of whole day partitions; a crash leaves all of them old or, after ``recover``, all new.
 
     ``expected`` maps each day to replace to the rows it must have afterwards (0
     removes it). If the staged rows differ, nothing changes. Call ``recover``
-    before reading the table that ``rows`` come from.
+    before reading the table that ``rows`` come from. A ``run_id`` is noted in the
+    same step, and a run of that id that is done already changes nothing.
     """
-    if not expected:
+    if not expected or (run_id and is_done(spark, root, run_id)):
         return
     fs = FileSystem(spark)
-    folders = SwapFolders(root, f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}")
+    folders = SwapFolders(root, run_id or f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}")
     fs.replace_text(folders.journal, json.dumps({"run_id": folders.run_id, "state": "staging", "partitions": []}))
     writer(rows.select(*schema.fieldNames()), PARTS).mode("overwrite").save(folders.staging)
     staged = spark.read.schema(schema).parquet(folders.staging).groupBy(*PARTS).agg(F.count(F.lit(1)).alias("n"))

@@ -44,6 +44,7 @@ def expire_partitions(spark: SparkSession, datasets: dict, as_of) -> DataFrame:
     for name, (root, schema, days, extra) in datasets.items():
         if not fs.exists(root):
             continue
+        swap.recover(spark, root)
         table = spark.read.schema(schema).parquet(root)
         expired = aged_partitions(table, as_of, days).collect()
         for r in expired:
@@ -61,6 +62,8 @@ def archive_partitions(spark: SparkSession, hot_root: str, cold_root: str, as_of
     the cold copy holds the same number of rows.
     """
     fs = FileSystem(spark)
+    for root in (hot_root, cold_root):
+        swap.recover(spark, root)
     hot = spark.read.schema(schemas.CURATED).parquet(hot_root)
     old = aged_partitions(hot, as_of, days).collect()
     if not old:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitalake.functions.hashing import require_salt
 from vitalake.functions.numeric import percentage
 from vitalake.operators import reports as RP
+from vitalake.plans import swap
 from vitalake.plans.curate import Sinks, classify, sink_frames
 from vitalake.sources.lake import FileSystem, drop_foreign_files, in_parallel, write_batch_files
 from vitalake.sources.tables import spread
@@ -47,6 +48,8 @@ def curate_stream(
             return
         classified = classify(spread(batch), salt).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            for root in (sinks.curated, sinks.quarantine, sinks.warehouse):
+                swap.recover(batch.sparkSession, root)
             f = sink_frames(classified, clock, requests)
             # The stream owns every day it touches: rows an earlier bulk load put there go.
             touched = [tuple(r) for r in batch.select(*PARTS).distinct().collect()]
