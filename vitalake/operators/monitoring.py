@@ -68,6 +68,22 @@ def duration_alarm(outcomes: DataFrame, duration: str = WINDOW, limit_seconds: f
     )
 
 
+def alarm_changes(outcomes: DataFrame, duration: str = WINDOW) -> DataFrame:
+    """When each erasure alarm starts and clears: alarm, its new state and the end of the window that brought it.
+
+    A firing window raises its alarm at its end and clears it one window later. Where the next
+    window fires too, both fall on the same time and cancel out, so an incident has two rows.
+    """
+    ends = [
+        firing(outcomes, duration).select(F.lit(name).alias("alarm"), F.col("window_end").alias("end"))
+        for name, firing in (("erasure-failures", failure_alarm), ("erasure-duration", duration_alarm))
+    ]
+    cleared = F.col("end") + F.expr(f"interval {duration}")
+    turns = F.explode(F.array(F.struct(F.lit("ALARM").alias("state"), F.col("end").alias("at")), F.struct(F.lit("OK").alias("state"), cleared.alias("at"))))
+    changes = ends[0].unionByName(ends[1]).select("alarm", turns.alias("c")).groupBy("alarm", F.col("c.at").alias("changed_at"))
+    return changes.agg(F.count("*").alias("n"), F.min("c.state").alias("state")).where("n = 1").select("alarm", "state", "changed_at")
+
+
 def sla_report(outcomes: DataFrame, limit_seconds: float = 120.0) -> DataFrame:
     """Completed erasures within the time limit (the limit itself passes), as a share."""
     done = outcomes.where((F.col("status") == COMPLETED) & F.col("duration_seconds").isNotNull())

@@ -309,6 +309,13 @@ def file_submissions(spark: SparkSession, ledger_root: str, submissions: DataFra
     append_ledger(spark, ledger_root, new, FD.APPROVED, f"submissions-{uuid.uuid4().hex[:12]}")
 
 
+def file_for_approval(spark: SparkSession, ledger_root: str, requests: DataFrame) -> None:
+    """Add requests to the ledger as pending; known request ids are left out, whatever became of them."""
+    if FileSystem(spark).exists(ledger_root):
+        requests = requests.join(ledger_state(spark, ledger_root).select("request_id"), "request_id", "left_anti")
+    append_ledger(spark, ledger_root, requests, FD.PENDING, f"for-approval-{uuid.uuid4().hex[:12]}")
+
+
 def erase_open_requests(spark: SparkSession, stores: Stores, attempts: int | None = None) -> DataFrame:
     """Erase every open request of the ledger and report all requests with their results so far.
 

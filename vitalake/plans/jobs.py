@@ -18,22 +18,27 @@ from pyspark.sql import types as T
 from vitalake import schemas
 from vitalake.functions.hashing import is_pseudonym, require_salt
 from vitalake.functions.timeparts import date_parts, instant_literal, utc_date
+from vitalake.operators import episodes as EP
 from vitalake.operators import erasure as E
 from vitalake.operators import feed as FD
 from vitalake.operators import monitoring as MON
 from vitalake.operators import quality as Q
 from vitalake.operators import readings as R
 from vitalake.operators import reports as RP
+from vitalake.operators import spellings as SP
 from vitalake.operators import warehouse as W
 from vitalake.plans import curate as CU
 from vitalake.plans import day_index as DI
 from vitalake.plans import erase as ER
 from vitalake.plans import export as EX
 from vitalake.plans import hide as HD
+from vitalake.plans import keys as KY
+from vitalake.plans import ordering as OR
 from vitalake.plans import rekey as RK
 from vitalake.plans import release as RL
 from vitalake.plans import rounds as RD
 from vitalake.plans import swap as SW
+from vitalake.plans import turnover as TO
 from vitalake.plans import upkeep as UP
 from vitalake.session import work_dir
 from vitalake.sources import lake as LK
@@ -340,6 +345,11 @@ def erasure_window_stats(spark: SparkSession, root: str) -> DataFrame:
     return MON.window_stats(outcomes(spark, root))
 
 
+def alarm_changes(spark: SparkSession, root: str) -> DataFrame:
+    """When each erasure alarm starts and when it clears, one row per change."""
+    return MON.alarm_changes(outcomes(spark, root))
+
+
 def sla_report(spark: SparkSession, root: str) -> DataFrame:
     """Share of completed erasures within 120 seconds."""
     return MON.sla_report(outcomes(spark, root))
@@ -692,6 +702,43 @@ def release_quarantine(spark: SparkSession, root: str, minimum: float = 0, maxim
     return RL.release_quarantine(spark, sinks, clock, minimum, maximum)
 
 
+def find_other_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Pseudonyms of other spellings of submitted patient ids, filed in the request ledger for approval."""
+    subs = TB.submissions_table(spark, table(root, "erasure_submissions"))
+    found = SP.other_spellings(subs, R.readings(parsed_lines(spark, root)), TABLE_SALT)
+    stored = f"{work_dir(spark, 'other_spellings')}/found"
+    found.write.parquet(stored)
+    found = TB.read_parquet(spark, stored)
+    ER.file_for_approval(spark, f"{work_dir(spark, 'spellings_ledger')}/ledger", SP.as_requests(found, subs))
+    return found
+
+
+def shred_patient_keys(spark: SparkSession, root: str, master: bytes | None = None) -> DataFrame:
+    """Raw lines under a key per patient, and what can still be read of them once requested patients' keys are deleted."""
+    base, master = work_dir(spark, "patient_keys"), master or os.urandom(32)
+    sealed, keys = f"{base}/lines", f"{base}/keys"
+    raw = R.readings(parsed_lines(spark, root))
+    KY.seal_lines(spark, raw, sealed, keys, master, TABLE_SALT)
+    KY.shred(spark, requests(spark, root), keys)
+    return KY.open_lines(spark, sealed, keys, master)
+
+
+# --- patients ------------------------------------------------------------------------------
+
+
+def low_oxygen_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a patient's oxygen saturation stayed below 95 over at least two readings."""
+    return EP.low_episodes(curated(spark, root))
+
+
+def patient_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Patients seen, gained and lost in each month of the lake, from stored summaries of its days."""
+    summaries = f"{work_dir(spark, 'turnover')}/summaries"
+    lake = [df.select(E.HASH, *TO.PARTS) for df in (curated(spark, root), curated_rows(spark, root))]
+    TO.summarize_days(spark, lake[0].unionByName(lake[1]), summaries)
+    return TO.monthly_turnover(spark, summaries)
+
+
 # --- upkeep ---------------------------------------------------------------------------------
 
 
@@ -761,6 +808,11 @@ def cluster_warehouse(spark: SparkSession, root: str, buckets: int = 16) -> Data
     return stored.select("record_id", "patient_id_hash", "timestamp", "bucket")
 
 
+def order_warehouse_for_two_filters(spark: SparkSession, root: str) -> DataFrame:
+    """Store the warehouse in blocks by time and pseudonym; rows and ranges of each block."""
+    return OR.block_ranges(OR.store_in_blocks(warehouse(spark, root), f"{work_dir(spark, 'two_filters')}/warehouse"))
+
+
 def encrypt_identifiers(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
     """Quarantined readings' raw ids encrypted with a 32-byte key, and decrypted back."""
     key = key or os.urandom(32)
