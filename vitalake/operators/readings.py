@@ -122,8 +122,8 @@ def quarantined_readings(df: DataFrame) -> DataFrame:
     return with_validation(df).where(~F.col("is_valid"))
 
 
-def curated_rows(valid: DataFrame, processed_at: Column) -> DataFrame:
-    """Curated lake rows: no raw id, integer heart rate, processing time stamped."""
+def curated_rows(valid: DataFrame, processed_at: Column, *more: Column) -> DataFrame:
+    """Curated lake rows: no raw id, integer heart rate, processing time stamped; ``more`` columns follow."""
     return valid.select(
         "record_id",
         "patient_id_hash",
@@ -141,6 +141,7 @@ def curated_rows(valid: DataFrame, processed_at: Column) -> DataFrame:
         "year",
         "month",
         "day",
+        *more,
     )
 
 

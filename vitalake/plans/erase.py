@@ -38,7 +38,8 @@ RESULT_SCHEMA = (
 @dataclass
 class Stores:
     """Folders an erasure batch works on. ``extra_lake`` holds further copies laid out
-    like the lake (an archive, for one) that must be erased too."""
+    like the lake (an archive, for one) that must be erased too. ``lake_schema`` names all
+    columns of the lake, also those added later, so that a rewrite keeps them."""
 
     curated: str
     warehouse: str
@@ -49,6 +50,7 @@ class Stores:
     extra_lake: list[str] = field(default_factory=list)
     raw: str | None = None
     raw_salt: str | None = None
+    lake_schema: T.StructType = field(default_factory=lambda: schemas.CURATED)
 
 
 def raw_keyed(salt: str):
@@ -167,7 +169,7 @@ def run_erasure(
 
     # One discovery scan per store, materialized before any rewrite: it gives the
     # per-request counts and the partitions to rewrite, and a replayed batch reuses it.
-    stores_in_use = {f"lake{i}": (r, schemas.CURATED, None) for i, r in enumerate([stores.curated, *stores.extra_lake])}
+    stores_in_use = {f"lake{i}": (r, stores.lake_schema, None) for i, r in enumerate([stores.curated, *stores.extra_lake])}
     stores_in_use["warehouse"] = (stores.warehouse, schemas.WAREHOUSE, None)
     if stores.quarantine:
         stores_in_use["quarantine"] = (stores.quarantine, schemas.QUARANTINE, None)
@@ -316,6 +318,17 @@ def file_for_approval(spark: SparkSession, ledger_root: str, requests: DataFrame
     append_ledger(spark, ledger_root, requests, FD.PENDING, f"for-approval-{uuid.uuid4().hex[:12]}")
 
 
+def open_requests(spark: SparkSession, stores: Stores, attempts: int | None = None, statuses: tuple = OPEN) -> DataFrame:
+    """Requests of the ledger in one of ``statuses`` that can be carried out and failed fewer than ``attempts`` times."""
+    usable = (F.length("request_id") > 0) & F.col(HASH).isNotNull()
+    found = ledger_state(spark, stores.ledger).where(usable & F.col("status").isin(*statuses))
+    if attempts is None:
+        return found
+    events = spark.read.schema("request_id string, status string, batch string").parquet(stores.ledger)
+    failures = events.where(F.col("status") == FD.FAILED).groupBy("request_id").agg(F.count("*").alias("n"))
+    return found.join(failures.where(F.col("n") >= attempts), "request_id", "left_anti")
+
+
 def erase_open_requests(spark: SparkSession, stores: Stores, attempts: int | None = None) -> DataFrame:
     """Erase every open request of the ledger and report all requests with their results so far.
 
@@ -325,15 +338,7 @@ def erase_open_requests(spark: SparkSession, stores: Stores, attempts: int | Non
     a pseudonym to be carried out; others stay as they are, with zeros.
     """
     fs, note = FileSystem(spark), f"{stores.results.rstrip('/')}.open"
-
-    def due() -> DataFrame:
-        usable = (F.length("request_id") > 0) & F.col(HASH).isNotNull()
-        found = ledger_state(spark, stores.ledger).where(usable & F.col("status").isin(*OPEN))
-        if attempts is None:
-            return found
-        events = spark.read.schema("request_id string, status string, batch string").parquet(stores.ledger)
-        failures = events.where(F.col("status") == FD.FAILED).groupBy("request_id").agg(F.count("*").alias("n"))
-        return found.join(failures.where(F.col("n") >= attempts), "request_id", "left_anti")
+    due = lambda: open_requests(spark, stores, attempts)
 
     def run(batch: str) -> None:
         run_erasure(spark, due(), stores, batch=batch)

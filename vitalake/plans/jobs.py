@@ -27,6 +27,7 @@ from vitalake.operators import readings as R
 from vitalake.operators import reports as RP
 from vitalake.operators import spellings as SP
 from vitalake.operators import warehouse as W
+from vitalake.plans import backfill as BF
 from vitalake.plans import curate as CU
 from vitalake.plans import day_index as DI
 from vitalake.plans import erase as ER
@@ -702,6 +703,16 @@ def release_quarantine(spark: SparkSession, root: str, minimum: float = 0, maxim
     return RL.release_quarantine(spark, sinks, clock, minimum, maximum)
 
 
+def backfill_respiratory_rate(spark: SparkSession, root: str) -> DataFrame:
+    """The lake with the respiratory rate that some devices send, filled in from the raw lines; erased patients stay erased."""
+    field = "respiratory_rate"
+    lake = curated(spark, root).unionByName(curated_rows(spark, root))
+    kept = lake.join(E.requested_hashes(requests(spark, root)), E.HASH, "left_anti")
+    stored = LK.import_table(kept.select(*schemas.CURATED_COLUMNS), f"{work_dir(spark, 'backfill')}/curated")
+    BF.backfill_field(spark, stored, parsed_lines(spark, root), field, f"$.data.{field}", TABLE_SALT)
+    return TB.read_parquet(spark, stored, BF.lake_schema(field)).select(*schemas.CURATED_COLUMNS, field)
+
+
 def find_other_spellings(spark: SparkSession, root: str) -> DataFrame:
     """Pseudonyms of other spellings of submitted patient ids, filed in the request ledger for approval."""
     subs = TB.submissions_table(spark, table(root, "erasure_submissions"))
