@@ -1,4 +1,4 @@
-"""Streaming landing: byte-identical landed lines, dead-letter layout, restart without loss or repeats."""
+"""Streams: byte-identical landed lines, restarts without loss or repeats, retried and credited erasures."""
 
 from __future__ import annotations
 
@@ -6,9 +6,19 @@ import datetime as dt
 import json
 import os
 
-from vitalake.schemas import LANDED_LINE
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
+from tests.conftest import rows
+from tests.test_erasure import H1, H2, make_lake
+from tests.test_feed import event, req
+from vitalake.functions.hashing import pseudonym
+from vitalake.plans import erase, jobs, swap
+from vitalake.plans.curate import Sinks
+from vitalake.schemas import CURATED, FEED, LANDED_LINE, WAREHOUSE
 from vitalake.sources.tables import landed_text
-from vitalake.streaming import landing
+from vitalake.streaming import curation, erasure, landing
 
 
 def lines(day, texts, start=0):
@@ -48,3 +58,67 @@ def test_landing_stream_is_exact_and_restartable(spark, scratch):
     assert counts == {"05": (2, 1, 2), "06": (1, 1, 0)}
     dead_dirs = {d for d in os.listdir(f"{scratch}/dead".replace("file:", "")) if d.startswith("error_type=")}
     assert dead_dirs == {"error_type=trailing_content", "error_type=malformed_json"}
+
+
+# A landed reading made up for these tests.
+READING = {"timestamp": "2024-01-05T10:00:00Z", "data": {"heart_rate": 70}}
+
+
+def test_a_batch_replayed_after_an_erasure_adds_nothing_twice(spark, scratch):
+    src, sinks = f"{scratch}/src", Sinks.under(f"{scratch}/sinks")
+
+    def land(n, *patients):
+        texts = [json.dumps(READING | {"record_id": f"{p}-{n}", "patient_id": p}) for p in patients]
+        spark.createDataFrame(lines("05", texts, start=n * 10), LANDED_LINE).coalesce(1).write.mode("append").parquet(src)
+
+    def run():
+        stream = spark.readStream.schema(LANDED_LINE).parquet(src)
+        curation.curate_stream(stream, sinks, f"{scratch}/counts", f"{scratch}/ck", jobs.TABLE_SALT, F.current_timestamp(), trigger={"availableNow": True}).awaitTermination()
+
+    land(1, "goes", "stays")
+    run()
+    land(2, "stays")
+    whole = swap._finish
+
+    def stop_in_lake(session, fs, folders, journal):
+        if folders.root == sinks.curated:
+            raise OSError("made to fail")
+        whole(session, fs, folders, journal)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(swap, "_finish", stop_in_lake)
+        with pytest.raises(StreamingQueryException):
+            run()
+    goes = spark.range(1).select(pseudonym(F.lit("goes"), jobs.TABLE_SALT).alias("patient_id_hash"))
+    for root, schema in ((sinks.curated, CURATED), (sinks.warehouse, WAREHOUSE)):
+        swap.rewrite_without(spark, root, schema, goes)
+    land(3, "new")
+    run()
+    for root in (sinks.curated, sinks.warehouse):
+        assert rows(spark.read.parquet(root), "record_id") == [("new-3",), ("stays-1",), ("stays-2",)]
+    assert [r["total_records"] for r in curation.stream_day_counts(spark, f"{scratch}/counts").collect()] == [4]
+
+
+def test_failed_erasures_are_retried_and_credited_to_the_earliest_request(spark, scratch):
+    base, src = f"{scratch}/stores", f"{scratch}/feed"
+    lake = make_lake(spark, f"{base}/curated")
+    stores = erase.Stores(lake, f"{base}/warehouse", f"{base}/ledger", f"{base}/results", f"{base}/metrics")
+
+    def ask(seq, request_id, patient, day):
+        text = event(seq, "INSERT", req(request_id, patient, "APPROVED", f"2024-02-{day:02d}T00:00:00Z"))
+        spark.createDataFrame([(seq, dt.datetime(2024, 2, 20), text)], FEED).coalesce(1).write.mode("append").parquet(src)
+
+    def run():
+        stream = spark.readStream.schema(FEED).parquet(src)
+        erasure.erasure_stream(stream, stores, f"{scratch}/ck", trigger={"availableNow": True}).awaitTermination()
+        return rows(erasure.stream_results(spark, stores), "request_id", "status", "curated_rows_deleted")
+
+    ask(1, "late", H1, 9)
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(swap, "rewrite_without", lambda *a, **k: 1 / 0)
+        assert run() == [("late", "FAILED", 0)]
+    ask(2, "early", H1, 3)
+    ask(3, "other", H2, 4)
+    assert run() == [("early", "COMPLETED", 3), ("late", "COMPLETED", 0), ("other", "COMPLETED", 3)]
+    ask(4, "first", H2, 1)
+    assert run() == [("early", "COMPLETED", 3), ("first", "COMPLETED", 3), ("late", "COMPLETED", 0), ("other", "COMPLETED", 0)]

@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from vitalake import schemas
+from vitalake.operators import reports
 from vitalake.plans import erase as ER
 from vitalake.plans import jobs
 from vitalake.plans import upkeep as UP
 from vitalake.sources import tables as TB
-from vitalake.sources.lake import import_table
+from vitalake.sources.lake import FileSystem, import_table
 
 TS = dt.datetime(2024, 1, 1)
 
@@ -84,9 +85,13 @@ def test_encryption_round_trip(spark, small):
     assert joined.where(F.col("patient_id").isNull() & F.col("patient_id_encrypted").isNotNull()).count() == 0
 
 
-def test_partition_file_sizes(spark, small):
-    df = jobs.partition_file_sizes(spark, small)
-    totals = {r["table_name"]: r["rows"] for r in df.groupBy("table_name").agg(F.sum("rows").alias("rows")).collect()}
-    assert totals == {"curated_vitals": jobs.curated(spark, small).count(), "warehouse_vitals": jobs.warehouse(spark, small).count()}
-    assert df.where("files < 1 OR bytes <= 0").count() == 0
-    assert df.select("table_name", "year", "month", "day").distinct().count() == df.count()
+def test_file_sizes_show_small_files(spark, small, scratch):
+    lake = jobs.curated(spark, small)
+    lake.repartition(8).write.partitionBy("year", "month", "day").parquet(f"{scratch}/lake")
+    folders = {"/".join(p.rsplit("/", 4)[1:4]): 0 for p in FileSystem(spark).glob(f"{scratch}/lake/*/*/*/part-*")}
+    for path in FileSystem(spark).glob(f"{scratch}/lake/*/*/*/part-*"):
+        folders["/".join(path.rsplit("/", 4)[1:4])] += 1
+    found = reports.file_sizes(TB.read_parquet(spark, f"{scratch}/lake", schemas.CURATED)).collect()
+    assert {f"year={r['year']}/month={r['month']}/day={r['day']}": r["files"] for r in found} == folders
+    assert max(folders.values()) > 1 and min(r["bytes"] for r in found) > 0
+    assert sum(r["rows"] for r in found) == lake.count()

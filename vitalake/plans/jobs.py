@@ -797,20 +797,6 @@ def register_curated_catalog(spark: SparkSession, root: str) -> DataFrame:
     return RP.rows_per_partition(registered)
 
 
-def partition_file_sizes(spark: SparkSession, root: str) -> DataFrame:
-    """Files, bytes and rows per day partition of the lake and warehouse as this library stores them."""
-    base = work_dir(spark, "file_sizes")
-    out = None
-    for name, df, schema in [
-        ("curated_vitals", curated(spark, root), schemas.CURATED),
-        ("warehouse_vitals", warehouse(spark, root), schemas.WAREHOUSE),
-    ]:
-        stored = TB.read_parquet(spark, LK.import_table(df, f"{base}/{name}"), schema)
-        stats = RP.file_sizes(stored).select(F.lit(name).alias("table_name"), "*")
-        out = stats if out is None else out.unionByName(stats)
-    return out
-
-
 def cluster_warehouse(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
     """Store the warehouse bucketed by pseudonym and sorted by time; rows with their bucket."""
     base = work_dir(spark, "cluster")

@@ -11,9 +11,12 @@ surviving rows untouched. A rewrite therefore works on whole partition folders:
    folder in (a partition with no survivors is simply left out);
 4. delete backups and staging, refresh Spark's file listing, mark the journal done.
 
+Rows can also be added to partitions without rewriting them: their files are
+staged and noted in the journal, then moved in.
+
 A crash anywhere leaves the journal behind. The next run on the same table
-first rolls every journal in state ``swapping`` forward and discards staging
-of journals that never reached it. This assumes one writer per table and
+first rolls every journal in state ``swapping`` or ``adding`` forward and
+discards staging of journals that never reached it. This assumes one writer per table and
 atomic folder renames (HDFS, local disk); object stores need a table format.
 """
 
@@ -78,6 +81,9 @@ def recover(spark: SparkSession, root: str) -> list[str]:
         if journal["state"] == "swapping":
             _swap(fs, folders, journal["partitions"])
             _finish(spark, fs, folders, journal)
+        elif journal["state"] == "adding":
+            _move_in(fs, folders)
+            _finish(spark, fs, folders, journal)
         elif journal["state"] == "staging":
             fs.delete(folders.staging)
             fs.delete(folders.journal)
@@ -124,6 +130,36 @@ def _finish(spark: SparkSession, fs: FileSystem, folders: SwapFolders, journal:
     spark.catalog.refreshByPath(folders.root)
 
 
+def _move_in(fs: FileSystem, folders: SwapFolders) -> None:
+    """Move the staged files that are left into their partitions, under names that tell the run."""
+
+    def move(path: str) -> None:
+        *_, year, month, day, name = path.split("/")
+        fs.rename(path, f"{folders.root.rstrip('/')}/{year}/{month}/{day}/{folders.run_id}-{name}")
+
+    in_parallel(move, fs.glob(f"{folders.staging}/*/*/*/part-*"))
+
+
+def add_rows(spark: SparkSession, root: str, schema, rows: DataFrame, run_id: str) -> None:
+    """Add ``rows`` to the day partitions they belong to, all or none of them, and only once for each ``run_id``.
+
+    Whatever broke off is completed by ``recover``, which every job calls before it changes the
+    table. So files of a half-added run are never rewritten by another job and then added again.
+    """
+    recover(spark, root)
+    if is_done(spark, root, run_id):
+        return
+    fs, folders = FileSystem(spark), SwapFolders(root, run_id)
+    fs.mkdirs(root)
+    journal = {"run_id": run_id, "state": "staging", "partitions": []}
+    fs.replace_text(folders.journal, json.dumps(journal))
+    lake_writer(rows.select(*schema.fieldNames()), PARTS).mode("overwrite").save(folders.staging)
+    journal["state"] = "adding"
+    fs.replace_text(folders.journal, json.dumps(journal))
+    _move_in(fs, folders)
+    _finish(spark, fs, folders, journal)
+
+
 def rewrite_without(
     spark: SparkSession,
     root: str,

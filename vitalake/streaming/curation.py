@@ -1,19 +1,22 @@
 """Incremental curation: each micro-batch of landed lines goes through the same
 row-by-row curation as the daily job and is added to the touched days of all
-sinks under batch-named files. A replayed batch replaces its own files, so the
-sinks end exactly as one batch run over all days would leave them.
+sinks. Each sink takes a batch once and as a whole, so the sinks end exactly as
+one batch run over all days would leave them, also if a batch broke off half-way
+and an erasure rewrote its days before the replay.
 
-An erasure may rewrite a day between two batches. So the stream notes, beside
-the warehouse, which days it has taken over from earlier bulk loads, which are
-cleared only then, and which batches are complete, which a replay leaves alone."""
+The stream notes, beside the warehouse, which days it has taken over from
+earlier bulk loads; they are cleared only then."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vitalake import schemas
 from vitalake.functions.hashing import require_salt
 from vitalake.functions.numeric import percentage
 from vitalake.operators import reports as RP
@@ -43,31 +46,31 @@ def curate_stream(
     notes = f"{sinks.warehouse.rstrip('/')}.stream"
 
     def curate_batch(batch: DataFrame, batch_id: int) -> None:
-        fs = FileSystem(batch.sparkSession)
-        if fs.exists(f"{notes}/batches/{batch_id}"):
-            return
+        spark = batch.sparkSession
+        fs = FileSystem(spark)
+        # Batch numbers start again with a new checkpoint, so the stream's own id goes with them.
+        stream = json.loads(fs.read_text(f"{checkpoint.rstrip('/')}/metadata"))["id"]
+        run_id = f"batch-{stream}-{batch_id:010d}"
         classified = classify(spread(batch), salt).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for root in (sinks.curated, sinks.quarantine, sinks.warehouse):
-                swap.recover(batch.sparkSession, root)
+            swap.recover(spark, sinks.warehouse)
             f = sink_frames(classified, clock, requests)
             # The stream owns every day it touches: rows an earlier bulk load put there go.
             touched = [tuple(r) for r in batch.select(*PARTS).distinct().collect()]
             new_days = [d for d in touched if not fs.exists(f"{notes}/days/{'-'.join(d)}")]
-            drop_foreign_files(batch.sparkSession, sinks.warehouse, new_days)
+            drop_foreign_files(spark, sinks.warehouse, new_days)
             for day in new_days:
                 fs.write_text(f"{notes}/days/{'-'.join(day)}", "")
             writes = [
-                lambda: write_batch_files(f.curated, sinks.curated, batch_id, PARTS),
-                lambda: write_batch_files(f.quarantine, sinks.quarantine, batch_id, PARTS),
-                lambda: write_batch_files(f.accepted, sinks.warehouse, batch_id, PARTS),
+                lambda: swap.add_rows(spark, sinks.curated, schemas.CURATED, f.curated, run_id),
+                lambda: swap.add_rows(spark, sinks.quarantine, schemas.QUARANTINE, f.quarantine, run_id),
+                lambda: swap.add_rows(spark, sinks.warehouse, schemas.WAREHOUSE, f.accepted, run_id),
                 lambda: write_batch_files(f.rejected, sinks.warehouse_rejects, batch_id, PARTS),
                 lambda: write_batch_files(f.dead, sinks.dead_letters, batch_id, ["error_type", *PARTS]),
                 lambda: RP.day_counts(classified).write.mode("overwrite").parquet(f"{counts_root}/batch_id={batch_id}"),
             ]
             # Independent sinks: their jobs and file moves run side by side.
             in_parallel(lambda write: write(), writes)
-            fs.write_text(f"{notes}/batches/{batch_id}", "")
         finally:
             classified.unpersist()
 
