@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD_TEXTS
 from vitalake.llm import personal_data as P
+from vitalake.llm.queries import personal_data_spans
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -42,6 +43,14 @@ def test_base_spans_equal_the_patterns(docs):
         assert [(s["start"], s["kind"], s["end"]) for s in row["spans"] if s["base"]] == expected(texts[row["doc_id"]] or "")
 
 
+def test_counts_by_kind_follow_the_patterns(docs, spark, tmp_path):
+    texts = ["+1 555 010 9999", "1.2.3.4 and 5.6.7.8", "a@b.co or c@d.co, 4111 1111 1111 1111, 1.2.3.4", "none", None]
+    docs(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    for row in personal_data_spans(spark, str(tmp_path)).collect():
+        kinds = [kind for _, kind, _ in expected(texts[row["doc_id"]] or "")]
+        assert [row[f"n_{name}"] for name in P.KINDS] == [kinds.count(i) for i in range(len(P.KINDS))]
+
+
 def test_labelers_add_spans_and_redaction_replaces_them(docs):
     texts = [f"mail jo{i}@example.com or call +1 (555) 010-{i:04d} now" for i in range(60)]
     texts += ["contact jo [at] example [dot] com please", "phone (555) 010-7777 today", "version 1.2.3.999 and 1234567", None]

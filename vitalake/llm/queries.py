@@ -65,7 +65,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts by kind, all spans, and a digest of the pattern-based ones."""
     found = personal_data.find_personal_data(documents(spark, folder))
     base = F.filter("spans", lambda s: s["base"])
-    counts = {f"n_{kind}": F.size(F.filter(base, lambda s, i=i: s["kind"] == i)).cast("long") for i, kind in enumerate(personal_data.KINDS)}
+    # A second parameter of the filter's function would be the position in the array.
+    number = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long")
+    counts = {f"n_{kind}": number(i) for i, kind in enumerate(personal_data.KINDS)}
     digest = F.sha2(personal_data.listed(base), 256)
     return found.select("doc_id", *(c.alias(n) for n, c in counts.items()), digest.alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
 
