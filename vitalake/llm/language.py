@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.llm.common import kept
+from vitalake.llm.common import forget
 
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -217,7 +217,7 @@ def language(text: Column, model: Model) -> Column:
 
     @F.pandas_udf("lang string, score double, familiar double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        kept.cache_clear()
+        forget()
         names, scores, known, block, size = [], [], [], [], 0
         for i, text in enumerate(texts):
             block.append(text)
