@@ -23,7 +23,7 @@ from vitalake.llm.common import kept, text_or_empty
 SPACE = "▁"
 SPACED_WORD = re.compile(" +[^ ]*")
 #: Characters of text handled at once, and words remembered, by one Python worker.
-BLOCK_CHARS, MEMORY_WORDS = 4_000_000, 600_000
+BLOCK_CHARS, MEMORY_WORDS = 1_000_000, 600_000
 
 
 def read_model(path: str) -> bytes:
