@@ -150,3 +150,10 @@ def test_known_ids_are_not_broadcast(spark, capsys):
     rekey.with_rekeyed(table, ids(spark, "ada", "bob"), NEW).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_small_files_hold_small_filters(spark, tmp_path):
+    rows = spark.range(10).selectExpr("sha2(string(id), 256) AS patient_id_hash", "'2024' AS year", "'01' AS month", "'02' AS day")
+    import_table(rows, f"{tmp_path}/table")
+    files = list(tmp_path.glob("table/*/*/*/part-*"))
+    assert files and all(f.stat().st_size < 200_000 for f in files)
