@@ -41,5 +41,11 @@ def test_ids_equal_the_library_and_decode_to_the_text(docs, model, library):
         assert got[i]["restored"] == ("▁" not in (text or ""))
 
 
+def test_each_text_is_encoded_once(docs, model, capsys):
+    pieces.encode_documents(docs(["a"]), model).explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "ArrowEvalPython" in line]
+    assert len(steps) == 1 and steps[0].count("coalesce(text") == 1
+
+
 def test_empty_table(docs, model):
     assert pieces.encode_documents(docs(["a"]).where("false"), model).count() == 0

@@ -286,16 +286,24 @@ def _piece_bytes(model: bytes) -> list[bytes]:
     return [bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else known(i).replace(SPACE, " ").encode() for i in range(len(sp))]
 
 
+def _lists(flat: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(flat, pa.int32()))
+
+
+def _text_of(ids: np.ndarray, pieces: list[bytes]) -> str:
+    text = b"".join(map(pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")
+    return text[1:] if text[:1] == " " else text
+
+
 def encode(text: Column, model: bytes) -> Column:
     """Token ids of a text, as the SentencePiece library gives them; a null or empty text has none."""
 
     @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = kept(_Encoder, model)
-        done = [encoder.encode(block) for block in _blocks(texts)]
-        counts = np.concatenate([c for _, c in done]) if done else np.empty(0, np.int64)
-        flat = np.concatenate([f for f, _ in done]) if done else np.empty(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(flat, pa.int32()))
+        for texts in batches:
+            for block in _blocks(texts):
+                yield _lists(*encoder.encode(block))
 
     return ids(F.coalesce(text, F.lit("")))
 
@@ -306,13 +314,30 @@ def decode(ids: Column, model: bytes) -> Column:
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
         pieces = _piece_bytes(model)
-        found = (None if x is None else b"".join(map(pieces.__getitem__, x.values.to_numpy(zero_copy_only=False).tolist())) for x in lists)
-        whole = (None if x is None else x.decode("utf-8", "replace") for x in found)
-        return pa.array([x if x is None else x[1:] if x[:1] == " " else x for x in whole], pa.string())
+        return pa.array([None if x is None else _text_of(x.values.to_numpy(zero_copy_only=False), pieces) for x in lists], pa.string())
 
     return text(ids)
 
 
+def encode_and_decode(text: Column, model: bytes) -> Column:
+    """``token_ids`` as ``encode`` gives them, and ``restored``: whether decoding them gives the text again.
+
+    Each text is encoded once, and only a block of texts is held with its ids at a time.
+    """
+
+    @F.arrow_udf("struct<token_ids: array<int>, restored: boolean>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, pieces = kept(_Encoder, model), _piece_bytes(model)
+        for texts in batches:
+            for block in _blocks(texts):
+                flat, counts = encoder.encode(block)
+                ends = np.cumsum(counts)
+                restored = [_text_of(flat[end - n : end], pieces) == t for t, n, end in zip(block, counts.tolist(), ends.tolist(), strict=True)]
+                yield pa.StructArray.from_arrays([_lists(flat, counts), pa.array(restored, pa.bool_())], ["token_ids", "restored"])
+
+    return coded(F.coalesce(text, F.lit("")))
+
+
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``restored`` to every row.
 
@@ -321,5 +346,6 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     A null text counts as empty and has no ids. Existing columns of these names
     are replaced; an empty table stays empty.
     """
-    coded = docs.withColumn("token_ids", encode(F.col("text"), model))
-    return coded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "restored": decode(F.col("token_ids"), model) == text_or_empty()})
+    coded = docs.withColumn("_coded", encode_and_decode(F.col("text"), model))
+    ids = F.col("_coded.token_ids")
+    return coded.withColumns({"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "restored": F.col("_coded.restored")}).drop("_coded")
