@@ -136,3 +136,22 @@ def test_dead_letter_job_matches_day_counts(spark, small):
         key = (r["year"], r["month"], r["day"])
         got[key] = got.get(key, 0) + 1
     assert got == expected
+
+
+def test_lines_are_parsed_once(spark):
+    """Parsing dominates the time of a curation, so filters and fields must not repeat it."""
+    r = R.readings(lines_frame(spark, [reading(70)])).where("heart_rate > 0").select("record_id", "heart_rate", "source")
+    plan = r._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(") == 1
+    assert [tuple(x) for x in r.collect()] == [("rec-1", 70.0, "ward-7")]
+
+
+def test_members_of_other_types(spark):
+    texts = [
+        json.dumps({"record_id": 5, "data": [1], "metadata": None}),
+        json.dumps({"record_id": "a", "data": {"heart_rate": "7", "temperature_celsius": "x"}, "metadata": {"is_test": 1}}),
+        '{"record_id": "a", "record_id": "b", "Data": {"heart_rate": 70}}',
+    ]
+    r = R.readings(lines_frame(spark, texts)).orderBy("line_no")
+    got = [tuple(x) for x in r.select("record_id", "heart_rate", "temperature_celsius", "is_test").collect()]
+    assert got == [(None, None, None, None), ("a", 7.0, None, None), ("b", None, None, None)]

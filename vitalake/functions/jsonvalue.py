@@ -2,7 +2,7 @@
 
 ``try_parse_json`` reads the first JSON value of a text and ignores anything
 after it, so on its own it cannot tell ``{"a":1}`` from ``{"a":1}{"b":2}``.
-``single_object`` therefore parses the text inside a two-element array whose
+``parse_whole`` therefore parses the text inside a two-element array whose
 second element is an end marker: the marker only comes back when the parser
 consumed the whole text as exactly one value.
 """
@@ -22,13 +22,25 @@ NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
+def parse_whole(text: Column) -> Column:
+    """VARIANT array of ``text`` and the end marker, for ``object_of``; parsing costs most, so do it once."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _END_MARK_JSON + "]")))
+
+
+def object_of(parsed: Column, text: Column, kind: str = "variant") -> Column:
+    """The object in ``parse_whole(text)`` as type ``kind``, when the text is exactly one JSON object.
+
+    In a struct type, members that are missing or don't fit are null.
+    """
+    whole = (F.variant_get(parsed, "$[1]", "string") == F.lit(_END_MARK)) & F.variant_get(
+        parsed, "$[2]", "variant"
+    ).isNull()
+    return F.when(whole & text.startswith("{"), F.try_variant_get(parsed, "$[0]", kind))
+
+
 def single_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object with nothing after it."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _END_MARK_JSON + "]")))
-    whole = (F.variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK)) & F.variant_get(
-        wrapped, "$[2]", "variant"
-    ).isNull()
-    return F.when(whole & text.startswith("{"), F.variant_get(wrapped, "$[0]", "variant"))
+    return object_of(parse_whole(text), text)
 
 
 def json_error(text: Column) -> Column:
@@ -42,8 +54,8 @@ def json_error(text: Column) -> Column:
 
 
 def member(obj: Column, path: str) -> Column:
-    """The VARIANT at ``path`` (e.g. ``$.data.heart_rate``), null when missing."""
-    return F.variant_get(obj, path, "variant")
+    """The VARIANT at ``path`` (e.g. ``$.data.heart_rate``, or ``$`` for all of it), null when missing."""
+    return obj if path == "$" else F.variant_get(obj, path, "variant")
 
 
 def value_type(value: Column) -> Column:
@@ -64,31 +76,31 @@ def json_type(value: Column) -> Column:
     )
 
 
-def json_text(obj: Column, path: str) -> Column:
+def json_text(obj: Column, path: str = "$") -> Column:
     """A JSON string kept exactly; numbers, booleans, null or missing give null."""
     v = member(obj, path)
     return F.when(value_type(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
-def json_number(obj: Column, path: str) -> Column:
+def json_number(obj: Column, path: str = "$") -> Column:
     """A JSON number as double; anything else gives null."""
     v = member(obj, path)
     return F.when(value_type(v).rlike(NUMBER_TYPES), F.try_variant_get(v, "$", "double"))
 
 
-def json_integer(obj: Column, path: str) -> Column:
+def json_integer(obj: Column, path: str = "$") -> Column:
     """An integral JSON number (no fraction or exponent) as int; else null."""
     v = member(obj, path)
     return F.when(value_type(v).rlike(INTEGER_TYPES), F.try_variant_get(v, "$", "int"))
 
 
-def json_boolean(obj: Column, path: str) -> Column:
+def json_boolean(obj: Column, path: str = "$") -> Column:
     """A JSON boolean; anything else gives null."""
     v = member(obj, path)
     return F.when(value_type(v) == "BOOLEAN", F.variant_get(v, "$", "boolean"))
 
 
-def json_lenient_number(obj: Column, path: str) -> Column:
+def json_lenient_number(obj: Column, path: str = "$") -> Column:
     """A JSON number, or a string whose trimmed text is a decimal number, as double."""
     v = member(obj, path)
     t = value_type(v)

@@ -1,8 +1,8 @@
 """From landed lines to readings: parse, pseudonymize, validate, split.
 
 A landed line is blank, a reading (exactly one JSON object) or a dead letter
-(anything else). ``classify_lines`` parses each line once. Its output comes
-from a generator (``inline``), which Catalyst does not push filters through,
+(anything else). ``classify_lines`` parses each line once. The parsed line comes
+from a generator (``explode``), which Catalyst does not push filters through,
 so a later ``where(kind == 'reading')`` does not parse the line a second time.
 """
 
@@ -22,6 +22,14 @@ LINE_COLUMNS = ["delivery_file", "line_no", "arrived_at", "year", "month", "day"
 
 BLANK, READING, DEAD_LETTER = "blank", "reading", "dead_letter"
 
+# The members of a reading that are used, each as the JSON value it holds.
+FIELDS = (
+    "struct<record_id variant, patient_id variant, timestamp variant, event_type variant, "
+    "data struct<heart_rate variant, blood_pressure_systolic variant, blood_pressure_diastolic variant, "
+    "temperature_celsius variant, oxygen_saturation variant>, "
+    "metadata struct<source variant, version variant, is_test variant>>"
+)
+
 MISSING_HEART_RATE = "missing_heart_rate"
 BELOW_MINIMUM = "heart_rate_below_minimum"
 ABOVE_MAXIMUM = "heart_rate_above_maximum"
@@ -39,33 +47,36 @@ def classify_lines(lines: DataFrame, keep_object: bool = False) -> DataFrame:
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     base = list(lines.columns)
     stripped = lines.select(*base, strip_ws(F.col("line")).alias("_text"))
-    # The parsed object leaves through a generator, so that no field or filter above parses the
-    # text again, while Spark still drops the fields that a query doesn't use.
-    parsed = stripped.select("*", F.explode(F.array(J.single_object(F.col("_text")))).alias("_obj"))
+    # The parsed text leaves through a generator, and so do its fields, so that no field or filter
+    # above parses the text or searches the object again.
+    parsed = stripped.select("*", F.explode(F.array(J.parse_whole(F.col("_text")))).alias("_json"))
+    found = J.object_of(F.col("_json"), F.col("_text"), FIELDS)
+    parsed = parsed.select("*", F.explode(F.array(found)).alias("_obj"))
     o = F.col("_obj")
     kind = F.when(F.length("_text") == 0, F.lit(BLANK)).when(o.isNotNull(), F.lit(READING)).otherwise(
         F.lit(DEAD_LETTER)
     )
-    timestamp_text = J.json_text(o, "$.timestamp")
+    timestamp_text = J.json_text(o["timestamp"])
+    data, metadata = o["data"], o["metadata"]
     fields = [
         kind.alias("kind"),
         F.when(kind == DEAD_LETTER, J.json_error(F.col("_text"))).alias("error_type"),
-        J.json_text(o, "$.record_id").alias("record_id"),
-        J.json_text(o, "$.patient_id").alias("patient_id"),
+        J.json_text(o["record_id"]).alias("record_id"),
+        J.json_text(o["patient_id"]).alias("patient_id"),
         timestamp_text.alias("timestamp_text"),
         iso_instant(timestamp_text).alias("timestamp"),
-        J.json_text(o, "$.event_type").alias("event_type"),
-        J.json_lenient_number(o, "$.data.heart_rate").alias("heart_rate"),
-        J.json_integer(o, "$.data.blood_pressure_systolic").alias("blood_pressure_systolic"),
-        J.json_integer(o, "$.data.blood_pressure_diastolic").alias("blood_pressure_diastolic"),
-        J.json_number(o, "$.data.temperature_celsius").alias("temperature_celsius"),
-        J.json_number(o, "$.data.oxygen_saturation").alias("oxygen_saturation"),
-        J.json_text(o, "$.metadata.source").alias("source"),
-        J.json_text(o, "$.metadata.version").alias("version"),
-        J.json_boolean(o, "$.metadata.is_test").alias("is_test"),
+        J.json_text(o["event_type"]).alias("event_type"),
+        J.json_lenient_number(data["heart_rate"]).alias("heart_rate"),
+        J.json_integer(data["blood_pressure_systolic"]).alias("blood_pressure_systolic"),
+        J.json_integer(data["blood_pressure_diastolic"]).alias("blood_pressure_diastolic"),
+        J.json_number(data["temperature_celsius"]).alias("temperature_celsius"),
+        J.json_number(data["oxygen_saturation"]).alias("oxygen_saturation"),
+        J.json_text(metadata["source"]).alias("source"),
+        J.json_text(metadata["version"]).alias("version"),
+        J.json_boolean(metadata["is_test"]).alias("is_test"),
     ]
     if keep_object:
-        fields.append(o.alias("json"))
+        fields.append(J.object_of(F.col("_json"), F.col("_text")).alias("json"))
     return parsed.select(*base, *fields)
 
 
