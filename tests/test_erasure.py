@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -236,3 +237,21 @@ def test_next_run_finishes_an_interrupted_rewrite_first(spark, scratch, monkeypa
     done = ER.run_erasure(spark, requests(spark, [("r2", H2, TS)]), stores).first()
     left = spark.read.schema(schemas.CURATED).parquet(lake).where(F.col("patient_id_hash").isin(H1, H2)).count()
     assert done["status"] == "COMPLETED" and left == 0 and done["curated_rows_deleted"] >= before
+
+
+def test_survivors_go_back_without_a_shuffle(spark, scratch, monkeypatch):
+    root = make_lake(spark, f"{scratch}/lake")
+    monkeypatch.setattr(SW, "lake_writer", None)  # the writer that deals rows to days
+    many = requests(spark, [("r", H1, TS)] + [(f"r{i}", f"{i:064x}", TS) for i in range(20)])
+    for asked in (requests(spark, [("r1", H2, TS)]), many):  # a literal list, and a broadcast table
+        SW.rewrite_without(spark, root, schemas.CURATED, asked)
+    assert sorted(r["record_id"] for r in spark.read.schema(schemas.CURATED).parquet(root).collect()) == ["b3", "b4"]
+    assert all(pq.ParquetFile(f).metadata.row_group(0).column(0).compression == "ZSTD" for f in listing(root))
+
+
+def test_rewrite_merges_a_day_in_many_files(spark, scratch):
+    root = f"{scratch}/lake"
+    for _ in range(SW.FILES_PER_DAY + 1):
+        spark.createDataFrame(lake_rows(), schemas.CURATED).where("day = '02'").coalesce(1).write.mode("append").partitionBy(*SW.PARTS).parquet(root)
+    (part,) = SW.rewrite_without(spark, root, schemas.CURATED, requests(spark, [("r1", H1, TS)]))
+    assert (part["files_before"], part["files_after"], part["rows_after"]) == (SW.FILES_PER_DAY + 1, 1, 3 * (SW.FILES_PER_DAY + 1))

@@ -32,7 +32,8 @@ class RequestedKeys:
     they are a literal list: the scan receives them as an IN filter, and row
     groups whose statistics, dictionary or bloom filter exclude every one of
     them are skipped. Larger sets are a table joined against, broadcast only
-    after its row count has been checked.
+    after its row count has been checked. ``in_place`` tells that flagging moves
+    no rows of the table between tasks.
     """
 
     def __init__(self, hashes: DataFrame, column: str = HASH):
@@ -43,10 +44,12 @@ class RequestedKeys:
         if len(few) <= threshold:
             self.values = sorted(r[0] for r in few)
             self.table = None
+            self.in_place = True
         else:
             self.values = None
             keys = hashes.select(F.col(first).alias("_requested")).where("_requested IS NOT NULL").distinct()
-            self.table = bounded_broadcast(keys)
+            self.in_place = keys.count() <= BROADCAST_ROW_LIMIT
+            self.table = F.broadcast(keys) if self.in_place else keys
 
     def select(self, table: DataFrame, column: str = HASH) -> DataFrame:
         """Rows of ``table`` whose pseudonym is requested (exact match; null never matches)."""

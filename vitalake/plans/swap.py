@@ -31,10 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.operators.erasure import RequestedKeys, in_days
-from vitalake.sources.lake import FileSystem, in_parallel, lake_writer
+from vitalake.sources.lake import FileSystem, in_parallel, lake_writer, stored_order_writer
 
 PARTS = ["year", "month", "day"]
 
+# A day in more files than this is dealt anew when it is rewritten, which merges them.
+FILES_PER_DAY = 4
+
 
 @dataclass
 class SwapFolders:
@@ -217,7 +220,11 @@ def rewrite_without(
     hit_days = [tuple(r[c] for c in PARTS) for r in stats]
     fs.replace_text(folders.journal, json.dumps({"run_id": folders.run_id, "state": "staging", "partitions": []}))
     survivors = flagged.where(in_days(hit_days) & ~F.col("_hit")).select(*schema.fieldNames())
-    lake_writer(survivors, PARTS).mode("overwrite").save(folders.staging)
+    # Rows read from their day's files need no shuffle to be written by day again, unless the day
+    # is in so many files that they are better merged.
+    tidy = all(r["files_before"] <= FILES_PER_DAY for r in stats)
+    writer = stored_order_writer if tidy and keys.in_place and not key_of else lake_writer
+    writer(survivors, PARTS).mode("overwrite").save(folders.staging)
     staged_counts = {}
     if fs.exists(folders.staging):
         staged = spark.read.schema(schema).parquet(folders.staging)
