@@ -60,3 +60,18 @@ def test_each_request_has_its_own_folder(spark, scratch):
 def test_export_without_matches_is_empty(spark, scratch):
     asked = spark.createDataFrame([], "request_id string, patient_id_hash string")
     assert export_readings({"one": lake(spark, ["a"])}, asked, f"{scratch}/export").count() == 0
+
+
+def test_folders_of_many_requests_are_listed_together(spark, scratch):
+    people = [f"p{i}" for i in range(40)]
+    asked = spark.createDataFrame([(f"r-{p}", p) for p in people], "request_id string, patient_id_hash string")
+    spark.sparkContext.setJobGroup("export-of-many", "export")
+    try:
+        out = export_readings({"one": lake(spark, people)}, asked, f"{scratch}/many")
+        assert {r[0] for r in out.select("request_id").collect()} == {f"r-{p}" for p in people}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("export-of-many") for s in tracker.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert tasks and max(tasks) < len(people)  # not a task for each folder

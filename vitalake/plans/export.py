@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake import schemas
+from vitalake.sources.tables import read_many_folders
 
 HASH = "patient_id_hash"
 READING_TYPES = {f.name: f.dataType for f in schemas.CURATED.fields} | {"heart_rate": "double"}
@@ -31,4 +32,4 @@ def export_readings(stores: dict[str, DataFrame], requests: DataFrame, root: str
     # All rows of a request go to one task, unless they are too many for it.
     dealt = found.withColumn("request", F.col("request_id")).hint("rebalance", "request")
     dealt.write.mode("errorifexists").partitionBy("request").parquet(root)
-    return found.sparkSession.read.schema(found.schema).parquet(root).select(*found.columns)
+    return read_many_folders(found.sparkSession, root, found.schema).select(*found.columns)
