@@ -46,7 +46,10 @@ def classify_lines(lines: DataFrame, keep_object: bool = False) -> DataFrame:
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     base = list(lines.columns)
-    stripped = lines.select(*base, strip_ws(F.col("line")).alias("_text"))
+    line = F.col("line")
+    # Most lines are an object without white space around it, and need no search for any.
+    text = F.when(line.startswith("{") & line.endswith("}"), line).otherwise(strip_ws(line))
+    stripped = lines.select(*base, text.alias("_text"))
     # The parsed text leaves through a generator, and so do its fields, so that no field or filter
     # above parses the text or searches the object again.
     parsed = stripped.select("*", F.explode(F.array(J.parse_whole(F.col("_text")))).alias("_json"))
